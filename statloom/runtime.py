@@ -39,3 +39,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return a DataFrame reading it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the UDFs of ``module_name`` by value so Python workers need not import this package.
+
+    Installing the package on every executor works as well; this keeps jobs runnable where the
+    package is only on the driver's path, as in notebooks and local runs.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
