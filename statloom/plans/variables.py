@@ -312,7 +312,7 @@ def variable_ids(stat_vars: DataFrame) -> DataFrame:
     return rows.select(
         "node",
         F.coalesce(legacy, generated).alias("variable"),
-        pvs        ).alias("pvs"),
+        pvs.alias("pvs"),
     )
 
 
