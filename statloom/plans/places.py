@@ -315,3 +315,156 @@ SELECT DISTINCT * FROM (
   WHERE a.alias IS NOT NULL AND a.alias <> '')
 """
 )
+
+
+# Suffixes dropped from candidate names when resolving a county name within its state.
+COUNTY_SUFFIXES = [" County", " county", " Co.", " Parish", " District"]
+
+
+def resolve_scoped_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County names resolved within their first parent, by suffix variants and alternative names.
+
+    Queries and candidate variants are reduced to match keys and joined on (parent, key); the
+    resolution is the smallest matching place id, with the number of distinct matching places.
+    """
+    from statloom.functions.names import match_key
+
+    places = _places(spark, data_dir)
+    counties = places.filter(F.col("place_type") == "County").select(
+        F.trim(F.element_at(F.split("contained_in", ","), 1)).alias("parent"),
+        F.upper(F.regexp_replace("name", " County", "")).alias("query"),
+    ).distinct()
+    names = places.select(
+        "place_id", F.explode(F.array_distinct(F.concat(F.array("name"), F.coalesce("alt_names", F.array().cast("array<string>"))))).alias("n")
+    ).filter(F.col("n").isNotNull())
+    variants = names.select(
+        "place_id",
+        F.explode(
+            F.array_distinct(
+                F.concat(
+                    F.array("n"),
+                    F.filter(
+                        F.array(*[F.when(F.col("n").endswith(s), F.expr(f"substring(n, 1, length(n) - {len(s)})")) for s in COUNTY_SUFFIXES]),
+                        lambda v: v.isNotNull(),
+                    ),
+                )
+            )
+        ).alias("variant"),
+    )
+    texts = variants.select("variant").unionByName(counties.select(F.col("query").alias("variant"))).distinct().withColumn(
+        "key", match_key("variant")
+    )
+    edges = containment_edges(places).select(F.col("child").alias("place_id"), "parent")
+    cand = variants.join(texts, "variant").join(edges, "place_id").select("parent", "key", "place_id").distinct()
+    q = counties.join(texts.withColumnRenamed("variant", "query"), "query")
+    return q.join(cand, ["parent", "key"], "left").groupBy("parent", "query").agg(
+        F.min("place_id").alias("place_id"), F.count_distinct("place_id").alias("matches")
+    )
+
+
+def closest_name_match(spark: SparkSession, data_dir: str, threshold: float = 0.90) -> DataFrame:
+    """Each county's closest other gazetteer name within its state, kept at similarity >= threshold.
+
+    Names are compared by difflib's ratio on match keys. Candidate pairs come from the exact
+    prefix filter of the similarity join, so no state compares all of its names pairwise.
+    """
+    from statloom.functions.names import match_key
+    from statloom.operators.similarity import similar_pairs
+
+    places = _places(spark, data_dir)
+    state_of = places.select("place_id", F.trim(F.element_at(F.split("contained_in", ","), 1)).alias("state"), "place_type")
+    names = places.select(
+        "place_id",
+        F.explode(F.array_distinct(F.concat(F.array("name"), F.coalesce("alt_names", F.array().cast("array<string>"))))).alias("name"),
+    ).filter(F.col("name").isNotNull())
+    keyed = names.join(state_of.select("place_id", "state").distinct(), "place_id").withColumn("text", match_key("name")).filter(
+        F.col("text") != ""
+    )
+    items = keyed.select(F.concat_ws("|", "place_id", "text").alias("id"), F.col("state").alias("block"), "text", "place_id", "name")
+    pairs = similar_pairs(items.select("id", "block", "text"), threshold)
+    meta = items.select("id", "place_id", "name")
+    both = pairs.select(F.col("id_a").alias("q"), F.col("id_b").alias("c"), "ratio").unionByName(
+        pairs.select(F.col("id_b").alias("q"), F.col("id_a").alias("c"), "ratio")
+    )
+    m = (
+        both.join(meta.toDF("q", "q_place", "q_name"), "q")
+        .join(meta.toDF("c", "c_place", "c_name"), "c")
+        .filter(F.col("q_place") != F.col("c_place"))
+    )
+    counties = places.filter(F.col("place_type") == "County").select(F.col("place_id").alias("q_place"), F.col("name").alias("q_name")).distinct()
+    best = m.join(counties, ["q_place", "q_name"], "left_semi").groupBy("q_place", "q_name").agg(
+        F.max_by(F.struct("c_place", "c_name", "ratio"), F.struct("ratio", F.col("c_place"))).alias("b")
+    )
+    return counties.join(best, ["q_place", "q_name"], "left").select(
+        F.col("q_place").alias("place_id"),
+        F.col("q_name").alias("name"),
+        F.col("b.c_place").alias("match_place_id"),
+        F.col("b.c_name").alias("match_name"),
+        F.col("b.ratio").alias("similarity"),
+    )
+
+
+def region_boxes(places: DataFrame, closure: DataFrame, region_type: str = "State") -> DataFrame:
+    """Outline of each region as the box around its descendants' coordinates, as a closed ring."""
+    pts = places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        F.col("place_id").alias("place"), "latitude", "longitude"
+    ).distinct()
+    regions = _typed(places, [region_type]).withColumnRenamed("place_id", "ancestor")
+    boxes = (
+        closure.join(regions, "ancestor", "left_semi")
+        .join(pts, "place")
+        .groupBy(F.col("ancestor").alias("region"))
+        .agg(
+            F.min("longitude").alias("w"), F.min("latitude").alias("s"),
+            F.max("longitude").alias("e"), F.max("latitude").alias("n"),
+        )
+    )
+    ring = F.array(
+        F.array("w", "s"), F.array("e", "s"), F.array("e", "n"), F.array("w", "n"), F.array("w", "s")
+    )
+    return boxes.withColumn("ring", ring)
+
+
+def point_in_ring(lng, lat, ring) -> F.Column:
+    """Even-odd ray casting over a closed ring of [lng, lat] vertices; boundary points are outside."""
+    edges = F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring) - 1).alias("b"))
+
+    def crossing(acc, e):
+        ax, ay = e["a"][0], e["a"][1]
+        bx, by = e["b"][0], e["b"][1]
+        straddles = (ay > lat) != (by > lat)
+        x_at = ax + (lat - ay) * (bx - ax) / (by - ay)
+        return F.when(straddles & (lng < x_at), ~acc).otherwise(acc)
+
+    def on_edge(e):
+        ax, ay = e["a"][0], e["a"][1]
+        bx, by = e["b"][0], e["b"][1]
+        cross = (bx - ax) * (lat - ay) - (by - ay) * (lng - ax)
+        within = (lng >= F.least(ax, bx)) & (lng <= F.greatest(ax, bx)) & (lat >= F.least(ay, by)) & (lat <= F.greatest(ay, by))
+        return (F.abs(cross) < F.lit(1e-12)) & within
+
+    return F.aggregate(edges, F.lit(False), crossing) & ~F.exists(edges, on_edge)
+
+
+def points_in_places(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
+    """Attach to every coordinate in the gazetteer the smallest region outline strictly containing it.
+
+    Region outlines and points are both covered by 1-degree cells and joined on the cell (an equi
+    join instead of a nested loop); the exact ray-casting test then runs only on the candidates.
+    """
+    places = _places(spark, data_dir)
+    boxes = region_boxes(places, place_closure(spark, data_dir), region_type)
+    cover = boxes.select(
+        "region", "ring", ((F.col("e") - F.col("w")) * (F.col("n") - F.col("s"))).alias("area"),
+        F.explode(F.sequence(F.floor("s").cast("int"), F.floor("n").cast("int"))).alias("cy"), "w", "e",
+    ).select("region", "ring", "area", "cy", F.explode(F.sequence(F.floor("w").cast("int"), F.floor("e").cast("int"))).alias("cx"))
+    pts = places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "place_id", "latitude", "longitude"
+    ).distinct().withColumn("cy", F.floor("latitude").cast("int")).withColumn("cx", F.floor("longitude").cast("int"))
+    hits = pts.join(cover, ["cy", "cx"]).filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
+    best = hits.groupBy("place_id", "latitude", "longitude").agg(
+        F.min_by("region", F.struct("area", "region")).alias("region"), F.count(F.lit(1)).alias("containing_regions")
+    )
+    return pts.drop("cy", "cx").join(best, ["place_id", "latitude", "longitude"], "left").select(
+        "place_id", "latitude", "longitude", "region", F.coalesce("containing_regions", F.lit(0)).alias("containing_regions")
+    )
