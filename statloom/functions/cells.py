@@ -8,11 +8,13 @@ walk of the S2 definition, which is done by a vectorised NumPy kernel in a panda
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from statloom.runtime import ship_by_value
 
@@ -106,9 +108,9 @@ def hex_to_cell(text: Column) -> Column:
     """Parse ``0x`` plus 16 hex digits as the signed long with the same 64 bits."""
     digits = F.regexp_replace(F.lower(F.trim(text)), "^0x", "")
     unsigned = F.conv(digits, 16, 10).cast("decimal(20,0)")
-    signed = F.when(unsigned >= F.lit(2**63).cast("decimal(20,0)"), unsigned - F.lit(2**64).cast("decimal(20,0)")).otherwise(
-        unsigned
-    )
+    two63 = F.lit(Decimal(2**63)).cast("decimal(20,0)")
+    two64 = F.lit(Decimal(2**64)).cast("decimal(20,0)")
+    signed = F.when(unsigned >= two63, unsigned - two64).otherwise(unsigned)
     return F.when(digits.rlike("^[0-9a-f]{1,16}$"), signed.cast("long"))
 
 
@@ -132,3 +134,124 @@ def degree_grid_id(lat: Column, lng: Column, degrees: int = 1) -> Column:
 def floor_box_id(lat: Column, lng: Column) -> Column:
     """``<floor(lat)>_<floor(lng)>``: the 1-degree box of a coordinate."""
     return F.concat(F.floor(lat).cast("string"), F.lit("_"), F.floor(lng).cast("string"))
+
+
+# Inverse of the Hilbert table: the (i bit, j bit) quadrant at each position, per orientation.
+_POS_TO_IJ = np.zeros((4, 4), dtype=np.int64)
+for _o in range(4):
+    for _ij in range(4):
+        _POS_TO_IJ[_o, _IJ_TO_POS[_o, _ij]] = _ij
+
+
+def cell_face_ij(ids: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Face and (i, j) grid coordinates, at ``level``, of S2 ids given as int64 bit patterns."""
+    u = np.asarray(ids, dtype=np.int64).view(np.uint64)
+    face = (u >> np.uint64(61)).astype(np.int64)
+    orientation = face & _SWAP
+    i = np.zeros(u.shape, dtype=np.int64)
+    j = np.zeros(u.shape, dtype=np.int64)
+    for k in range(level):
+        pos = ((u >> np.uint64(59 - 2 * k)) & np.uint64(3)).astype(np.int64)
+        ij = _POS_TO_IJ[orientation, pos]
+        i = (i << 1) | (ij >> 1)
+        j = (j << 1) | (ij & 1)
+        orientation = orientation ^ _POS_TO_ORIENTATION[pos]
+    return face, i, j
+
+
+def face_ij_to_cell(face: np.ndarray, i: np.ndarray, j: np.ndarray, level: int) -> np.ndarray:
+    """S2 ids (int64 bit patterns) of the level-``level`` cells at (face, i, j)."""
+    face = np.asarray(face, dtype=np.int64)
+    orientation = face & _SWAP
+    pos = np.zeros(face.shape, dtype=np.uint64)
+    for bit in range(level - 1, -1, -1):
+        ij = (((i >> bit) & 1) << 1) | ((j >> bit) & 1)
+        p = _IJ_TO_POS[orientation, ij]
+        pos = (pos << np.uint64(2)) | p.astype(np.uint64)
+        orientation = orientation ^ _POS_TO_ORIENTATION[p]
+    shift = np.uint64(61 - 2 * level)
+    ids = (face.astype(np.uint64) << np.uint64(61)) | (pos << shift) | (np.uint64(1) << np.uint64(60 - 2 * level))
+    return ids.view(np.int64)
+
+
+def _st_to_uv(s: np.ndarray) -> np.ndarray:
+    return np.where(s >= 0.5, (4 * s * s - 1) / 3, (1 - 4 * (1 - s) * (1 - s)) / 3)
+
+
+def face_st_to_latlng(face: np.ndarray, s: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Degrees of the points at face coordinates (s, t) in [0, 1]."""
+    u, v = _st_to_uv(s), _st_to_uv(t)
+    x = np.empty_like(u)
+    y = np.empty_like(u)
+    z = np.empty_like(u)
+    table = [
+        (1, u, v), (-u, 1, v), (-u, -v, 1), (-1, -v, -u), (v, -1, -u), (v, u, -1),
+    ]
+    for f, (xx, yy, zz) in enumerate(table):
+        m = face == f
+        x[m] = np.broadcast_to(xx, u.shape)[m]
+        y[m] = np.broadcast_to(yy, u.shape)[m]
+        z[m] = np.broadcast_to(zz, u.shape)[m]
+    lat = np.degrees(np.arctan2(z, np.hypot(x, y)))
+    lng = np.degrees(np.arctan2(y, x))
+    return lat, lng
+
+
+@F.pandas_udf(StructType([StructField("lat", DoubleType()), StructField("lng", DoubleType())]))
+def s2_center(cell: pd.Series, level: pd.Series) -> pd.DataFrame:
+    lat = np.full(len(cell), np.nan)
+    lng = np.full(len(cell), np.nan)
+    for lv in np.unique(level.to_numpy()):
+        m = level.to_numpy() == lv
+        face, i, j = cell_face_ij(cell.to_numpy()[m], int(lv))
+        size = float(1 << int(lv))
+        la, ln = face_st_to_latlng(face, (i + 0.5) / size, (j + 0.5) / size)
+        lat[m], lng[m] = la, ln
+    return pd.DataFrame({"lat": lat, "lng": lng})
+
+
+@F.pandas_udf(ArrayType(ArrayType(DoubleType())))
+def s2_outline(cell: pd.Series, level: pd.Series) -> pd.Series:
+    """Closed ring of [lng, lat] corners of each cell."""
+    out = []
+    for c, lv in zip(cell.to_numpy(), level.to_numpy()):
+        face, i, j = cell_face_ij(np.array([c]), int(lv))
+        size = float(1 << int(lv))
+        si = np.array([i[0], i[0] + 1, i[0] + 1, i[0], i[0]]) / size
+        tj = np.array([j[0], j[0], j[0] + 1, j[0] + 1, j[0]]) / size
+        la, ln = face_st_to_latlng(np.full(5, face[0]), si, tj)
+        out.append([[float(a), float(b)] for a, b in zip(ln, la)])
+    return pd.Series(out)
+
+
+def spherical_ring_area_km2(ring: list[list[float]], radius_km: float = 6371.0088) -> float:
+    """Area of a small closed ring of [lng, lat] degrees on the sphere (projected shoelace)."""
+    lng = np.radians([p[0] for p in ring])
+    lat = np.radians([p[1] for p in ring])
+    lat0 = float(np.mean(lat[:-1]))
+    x = lng * np.cos(lat0)
+    return float(abs(np.dot(x[:-1], lat[1:]) - np.dot(x[1:], lat[:-1])) / 2 * radius_km**2)
+
+
+@F.pandas_udf(DoubleType())
+def ring_area_km2(ring: pd.Series) -> pd.Series:
+    return pd.Series([spherical_ring_area_km2(list(r)) if r is not None else np.nan for r in ring], dtype=float)
+
+
+@F.pandas_udf(ArrayType(StructType([StructField("cell", LongType()), StructField("hops", IntegerType())])))
+def s2_neighbourhood(cell: pd.Series, level: pd.Series, hops: pd.Series) -> pd.Series:
+    """Cells within ``hops`` steps (king moves on the face grid) of each cell, the cell included.
+
+    Neighbours are taken on the cell's own face; cells across a face edge are not reached.
+    """
+    out = []
+    for c, lv, h in zip(cell.to_numpy(), level.to_numpy(), hops.to_numpy()):
+        lv, h = int(lv), int(h)
+        face, i, j = cell_face_ij(np.array([c]), lv)
+        di, dj = np.meshgrid(np.arange(-h, h + 1), np.arange(-h, h + 1), indexing="ij")
+        ni, nj = i[0] + di.ravel(), j[0] + dj.ravel()
+        ok = (ni >= 0) & (nj >= 0) & (ni < (1 << lv)) & (nj < (1 << lv))
+        ids = face_ij_to_cell(np.full(ok.sum(), face[0]), ni[ok], nj[ok], lv)
+        steps = np.maximum(np.abs(di.ravel()[ok]), np.abs(dj.ravel()[ok]))
+        out.append([{"cell": int(a), "hops": int(b)} for a, b in zip(ids, steps)])
+    return pd.Series(out)

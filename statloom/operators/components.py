@@ -14,21 +14,31 @@ from pyspark.sql import functions as F
 from statloom.runtime import cut_lineage
 
 
-def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 100) -> DataFrame:
+def min_label_components(
+    edges: DataFrame, labels: DataFrame, max_rounds: int = 100, labels_are_nodes: bool = False
+) -> DataFrame:
     """Propagate the minimum ``label`` of (node, label) across (node, key) edges.
 
     Nodes without edges keep their own label. Returns (node, label) where label is the smallest
-    initial label in the node's component.
+    initial label in the node's component. When every label is itself a node id, each round also
+    jumps to the label's own label, which shortens long chains to a logarithmic number of rounds.
     """
     edges = cut_lineage(edges.select("node", "key").distinct())
     current = cut_lineage(labels.select("node", "label"))
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         key_min = edges.join(current, "node").groupBy("key").agg(F.min("label").alias("kl"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
         updated = (
             current.join(node_min, "node", "left")
             .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
         )
+        if labels_are_nodes:
+            hop = updated.select(F.col("node").alias("label"), F.col("label").alias("ll"))
+            updated = updated.join(hop, "label", "left").select(
+                "node",
+                F.least("label", F.coalesce("ll", "label")).alias("label"),
+                (F.col("changed") | F.coalesce(F.col("ll") < F.col("label"), F.lit(False))).alias("changed"),
+            )
         updated = cut_lineage(updated)
         if updated.filter(F.col("changed")).isEmpty():
             return updated.select("node", "label")
