@@ -135,3 +135,25 @@ def event_place_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dissolve_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.dissolve_footprints(event_members(spark, data_dir))
+
+
+def last_report_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per received cell id and day, the latest non-null value of each measure by arrival.
+
+    ``max_by`` skips rows whose ordering value is null, so ordering by arrival only where the
+    measure is present gives each measure's last report in one partial aggregation.
+    """
+    d = _detections(spark, data_dir)
+
+    def last(c: str):
+        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("received_at", "det_id"))).alias(c)
+
+    return d.groupBy("s2_cell_id", "date").agg(last("area"), last("water"))
+
+
+LAST_REPORT_PER_DAY_SQL = """
+SELECT s2_cell_id, date,
+  arg_max(area, (received_at, det_id)) FILTER (WHERE area IS NOT NULL) AS area,
+  arg_max(water, (received_at, det_id)) FILTER (WHERE water IS NOT NULL) AS water
+FROM detections GROUP BY 1, 2
+"""

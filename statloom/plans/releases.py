@@ -319,3 +319,33 @@ def render_observations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = StructType([f for f in OBSERVATION_SCHEMA.fields if f.name in columns])
     back = observations_csv.read_observations_csv(spark, folder, schema)
     return back.select("variable", "place", "date", "value")
+
+
+def derive_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO period, first and last day covered and day count of every distinct observation date."""
+    from statloom.functions.dates import period_struct
+
+    dates = (
+        read_table(spark, data_dir, "obs_records")
+        .select(F.trim("observation_date").alias("date"))
+        .filter(F.col("date").isNotNull())
+        .distinct()
+    )
+    p = period_struct(F.col("date"))
+    return dates.select("date", p["period"].alias("period"), p["start_date"].alias("start_date"),
+                        p["end_date"].alias("end_date"), p["days"].alias("days"))
+
+
+DERIVE_PERIODS_SQL = r"""
+WITH d AS (SELECT DISTINCT trim(observation_date) AS date FROM obs_records WHERE observation_date IS NOT NULL),
+s AS (SELECT date,
+  CASE WHEN regexp_matches(date, '^[0-9]{4}$') THEN try_strptime(date || '-01-01', '%Y-%m-%d')
+       WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}$') THEN try_strptime(date || '-01', '%Y-%m-%d')
+       WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(date, '%Y-%m-%d') END::DATE AS start_date,
+  CASE WHEN regexp_matches(date, '^[0-9]{4}$') THEN 'P1Y' WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}$') THEN 'P1M'
+       WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN 'P1D' END AS p FROM d),
+e AS (SELECT date, CASE WHEN start_date IS NOT NULL THEN p END AS period, start_date,
+  CASE p WHEN 'P1Y' THEN (start_date + INTERVAL 1 YEAR - INTERVAL 1 DAY)::DATE
+         WHEN 'P1M' THEN last_day(start_date) WHEN 'P1D' THEN start_date END AS end_date FROM s)
+SELECT date, period, start_date, end_date, CAST(date_diff('day', start_date, end_date) + 1 AS INTEGER) AS days FROM e
+"""
