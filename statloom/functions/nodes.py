@@ -40,7 +40,7 @@ def quantity_parts(value: Column) -> Column:
     The tokens inside the brackets are lo, hi, unit, or unit, lo, hi; ``-`` marks an open end.
     """
     tokens = F.split(F.trim(F.regexp_extract(value, r"^\[(.*)\]$", 1)), r"\s+")
-    t0, t1, t2 = (F.element_at(tokens, i) for i in (1, 2, 3))
+    t0, t1, t2 = (F.try_element_at(tokens, F.lit(i)) for i in (1, 2, 3))
 
     def bound(t: Column) -> Column:
         return t.rlike(NUMBER_PATTERN) | (t == "-")

@@ -150,12 +150,12 @@ def sample_per_group(diff: DataFrame, k: int = 3) -> DataFrame:
     places = top_by_hash("place", k)
     dates = top_by_hash("date", 3)
     out = sizes.join(places, group, "left").join(dates, group, "left")
-    other = F.element_at(
+    other = F.try_element_at(
         F.filter(
-            F.coalesce(F.col("date_top"), F.array()),
+            F.coalesce(F.col("date_top"), F.array().cast("array<string>")),
             lambda d: (d != F.col("first_date")) & (d != F.col("last_date")),
         ),
-        1,
+        F.lit(1),
     )
     date_list = F.array_sort(
         F.array_distinct(F.filter(F.array(F.col("first_date"), F.col("last_date"), other), lambda d: d.isNotNull()))

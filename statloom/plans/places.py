@@ -331,7 +331,7 @@ def resolve_scoped_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     places = _places(spark, data_dir)
     counties = places.filter(F.col("place_type") == "County").select(
-        F.trim(F.element_at(F.split("contained_in", ","), 1)).alias("parent"),
+        F.trim(F.try_element_at(F.split("contained_in", ","), F.lit(1))).alias("parent"),
         F.upper(F.regexp_replace("name", " County", "")).alias("query"),
     ).distinct()
     names = places.select(
@@ -372,7 +372,7 @@ def closest_name_match(spark: SparkSession, data_dir: str, threshold: float = 0.
     from statloom.operators.similarity import similar_pairs
 
     places = _places(spark, data_dir)
-    state_of = places.select("place_id", F.trim(F.element_at(F.split("contained_in", ","), 1)).alias("state"), "place_type")
+    state_of = places.select("place_id", F.trim(F.try_element_at(F.split("contained_in", ","), F.lit(1))).alias("state"), "place_type")
     names = places.select(
         "place_id",
         F.explode(F.array_distinct(F.concat(F.array("name"), F.coalesce("alt_names", F.array().cast("array<string>"))))).alias("name"),

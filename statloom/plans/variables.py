@@ -348,7 +348,7 @@ def parse_node_text(records: DataFrame) -> DataFrame:
     """Triples of blank-line-separated records; position is the line index within its record."""
     lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda x: F.trim(x) != "")
     exploded = records.select(lines.alias("lines")).filter(F.size("lines") > 0).select(
-        F.trim(N.item_value(F.element_at("lines", 1))).alias("node"),
+        F.trim(N.item_value(F.try_element_at("lines", F.lit(1)))).alias("node"),
         F.posexplode("lines").alias("position", "line"),
     )
     return exploded.select(
