@@ -22,11 +22,14 @@ def _detections(spark, rows):
 
 
 def test_flood_scenario(spark):
-    # Five detections of 0.5 area each; cell ids are given as their leading hex digits.
+    # Made-up detections of 0.5 area each; cell ids are given as their leading hex digits.
+    # On face 4 at level 10: 89c259 is (40, 698), 89c257 (40, 697), 89c3ab (40, 695),
+    # 89c2f7 (39, 698), 89c2f9 (39, 697) and 89c39d (40, 690).
     rows = [
         ("0x89c259", "2022-10-01", 0.5),
         ("0x89c257", "2022-10-01", 0.5),
         ("0x89c3ab", "2022-10-02", 0.5),
+        ("0x89c39d", "2022-10-02", 0.5),
         ("0x89c2f7", "2022-11-01", 0.5),
         ("0x89c2f9", "2023-01-20", 0.5),
     ]
@@ -35,12 +38,17 @@ def test_flood_scenario(spark):
     a = by_cell["0x89c259"]
     assert by_cell["0x89c257"] == a
     assert by_cell["0x89c2f7"] == a
-    assert by_cell["0x89c3ab"] != a
-    assert by_cell["0x89c2f9"] not in (a, by_cell["0x89c3ab"])
+    # Two hops from 89c257: linked whatever the arrival order.
+    assert by_cell["0x89c3ab"] == a
+    # Five hops from 89c3ab and further from the rest: its own event.
+    assert by_cell["0x89c39d"] not in (a,)
+    # Next to the event's cells but 80 days after its last day: a new event.
+    assert by_cell["0x89c2f9"] not in (a, by_cell["0x89c39d"])
     summary = {r["event_id"]: r for r in summarize_events(members).collect()}
-    assert summary[a]["area"] == 1.5
+    assert summary[a]["area"] == 2.0
     assert summary[a]["observation_period"] == "P32D"
     assert a == "flood/2022-10-01_0x89c2570000000000"
+    assert by_cell["0x89c2f9"] == "flood/2023-01-20_0x89c2f90000000000"
 
 
 def test_packed_sheet_methods(spark):
