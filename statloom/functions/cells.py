@@ -238,20 +238,36 @@ def ring_area_km2(ring: pd.Series) -> pd.Series:
     return pd.Series([spherical_ring_area_km2(list(r)) if r is not None else np.nan for r in ring], dtype=float)
 
 
-@F.pandas_udf(ArrayType(StructType([StructField("cell", LongType()), StructField("hops", IntegerType())])))
-def s2_neighbourhood(cell: pd.Series, level: pd.Series, hops: pd.Series) -> pd.Series:
-    """Cells within ``hops`` steps (king moves on the face grid) of each cell, the cell included.
+FACE_IJ = StructType([StructField("face", IntegerType()), StructField("i", LongType()), StructField("j", LongType())])
 
-    Neighbours are taken on the cell's own face; cells across a face edge are not reached.
+
+@F.pandas_udf(FACE_IJ)
+def s2_face_ij(cell: pd.Series, level: pd.Series) -> pd.DataFrame:
+    """Face and (i, j) grid coordinates of each cell at its given level (vectorised per level)."""
+    face = np.zeros(len(cell), dtype=np.int32)
+    i = np.zeros(len(cell), dtype=np.int64)
+    j = np.zeros(len(cell), dtype=np.int64)
+    lv = level.to_numpy()
+    ids = cell.to_numpy()
+    for value in np.unique(lv):
+        m = lv == value
+        f, ii, jj = cell_face_ij(ids[m], int(value))
+        face[m], i[m], j[m] = f, ii, jj
+    return pd.DataFrame({"face": face, "i": i, "j": j})
+
+
+def grid_offsets(hops: int, half: bool = False) -> Column:
+    """Literal array of (di, dj, hops) steps within ``hops`` king moves, (0, 0) included.
+
+    With ``half`` only (0, 0) and the steps that come first in (di, dj) order are kept, so a
+    self-join over the offsets meets every unordered pair of distinct grid cells exactly once.
     """
-    out = []
-    for c, lv, h in zip(cell.to_numpy(), level.to_numpy(), hops.to_numpy()):
-        lv, h = int(lv), int(h)
-        face, i, j = cell_face_ij(np.array([c]), lv)
-        di, dj = np.meshgrid(np.arange(-h, h + 1), np.arange(-h, h + 1), indexing="ij")
-        ni, nj = i[0] + di.ravel(), j[0] + dj.ravel()
-        ok = (ni >= 0) & (nj >= 0) & (ni < (1 << lv)) & (nj < (1 << lv))
-        ids = face_ij_to_cell(np.full(ok.sum(), face[0]), ni[ok], nj[ok], lv)
-        steps = np.maximum(np.abs(di.ravel()[ok]), np.abs(dj.ravel()[ok]))
-        out.append([{"cell": int(a), "hops": int(b)} for a, b in zip(ids, steps)])
-    return pd.Series(out)
+    steps = [
+        (di, dj)
+        for di in range(-hops, hops + 1)
+        for dj in range(-hops, hops + 1)
+        if not half or (di, dj) == (0, 0) or di > 0 or (di == 0 and dj > 0)
+    ]
+    return F.array(
+        *[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"), F.lit(max(abs(di), abs(dj))).alias("hops")) for di, dj in steps]
+    )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from statloom.functions.cells import (
     cell_to_hex,
     clean_cell_text,
+    grid_offsets,
     hex_to_cell,
     ring_area_km2,
     s2_center,
     s2_level,
-    s2_neighbourhood,
+    s2_face_ij,
     s2_outline,
     s2_parent,
 )
@@ -85,23 +86,31 @@ def haversine_km(lat1, lng1, lat2, lng2):
 def cell_adjacency(spark: SparkSession, data_dir: str, hops: int = 2, level: int = 10) -> DataFrame:
     """Pairs of occupied cells within ``hops`` grid steps, with the centre distance.
 
-    Each cell expands to its own neighbourhood (at most (2 * hops + 1)^2 ids) and is equi-joined
-    with the occupied cells, so no pair of far-apart cells is ever formed.
+    Each cell is placed on its face grid once and expanded by half of its (2 * hops + 1)^2 grid
+    offsets in Spark expressions; the equi-join on (face, i, j) meets every pair of nearby cells
+    exactly once and never forms a pair of far-apart cells.
     """
-    cells = occupied_cells(spark, data_dir)
-    near = cells.select(
-        F.col("cell").alias("cell_a"),
-        F.col("cell_id").alias("id_a"),
-        F.explode(s2_neighbourhood(F.col("cell_id"), F.lit(level), F.lit(hops))).alias("nb"),
-    ).select("cell_a", "id_a", F.col("nb.cell").alias("id_b"), F.col("nb.hops").alias("hops"))
-    pairs = near.join(cells.select(F.col("cell").alias("cell_b"), F.col("cell_id").alias("id_b")), "id_b").filter(
-        F.col("cell_a") < F.col("cell_b")
+    cells = occupied_cells(spark, data_dir).filter(s2_level(F.col("cell_id")) == level)
+    placed = cells.select(
+        "cell", s2_face_ij(F.col("cell_id"), F.lit(level)).alias("g"), s2_center(F.col("cell_id"), F.lit(level)).alias("c")
+    ).select("cell", "g.face", "g.i", "g.j", "c")
+    near = placed.select("cell", "face", "i", "j", "c", F.explode(grid_offsets(hops, half=True)).alias("o")).filter(
+        F.col("o.hops") > 0
     )
-    ca = s2_center(F.col("id_a"), F.lit(level))
-    cb = s2_center(F.col("id_b"), F.lit(level))
-    located = pairs.select("cell_a", "cell_b", "hops", ca.alias("a"), cb.alias("b"))
-    return located.select(
-        "cell_a", "cell_b", "hops", haversine_km(F.col("a.lat"), F.col("a.lng"), F.col("b.lat"), F.col("b.lng")).alias("distance_km")
+    near = near.select(
+        F.col("cell").alias("cell_x"),
+        F.col("c").alias("cx"),
+        "face",
+        (F.col("i") + F.col("o.di")).alias("i"),
+        (F.col("j") + F.col("o.dj")).alias("j"),
+        F.col("o.hops").alias("hops"),
+    )
+    pairs = near.join(placed.select(F.col("cell").alias("cell_y"), F.col("c").alias("cy"), "face", "i", "j"), ["face", "i", "j"])
+    return pairs.select(
+        F.least("cell_x", "cell_y").alias("cell_a"),
+        F.greatest("cell_x", "cell_y").alias("cell_b"),
+        "hops",
+        haversine_km(F.col("cx.lat"), F.col("cx.lng"), F.col("cy.lat"), F.col("cy.lng")).alias("distance_km"),
     )
 
 

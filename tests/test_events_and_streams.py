@@ -93,3 +93,44 @@ def test_stream_dedupe_survives_restarts(spark):
     assert got == [("0xAA", 0), ("0xaa", 1), ("0xbb", 3), ("0xcc", 5)]
     sd.dedupe_keys(spark, landing, out, ckpt)
     assert sd.passed_keys(spark, out).count() == 4
+
+
+def test_cell_adjacency_equals_brute_force(spark, small_dir):
+    import itertools
+
+    import numpy as np
+
+    from statloom.functions.cells import cell_face_ij
+    from statloom.plans.events import cell_adjacency, occupied_cells
+
+    cells = [r["cell_id"] for r in occupied_cells(spark, small_dir).collect()]
+    face, i, j = cell_face_ij(np.array(cells, dtype=np.int64), 10)
+    hexes = [f"0x{c & (2**64 - 1):016x}" for c in cells]
+    want = set()
+    for a, b in itertools.combinations(range(len(cells)), 2):
+        steps = max(abs(int(i[a] - i[b])), abs(int(j[a] - j[b])))
+        if face[a] == face[b] and 0 < steps <= 2:
+            want.add((min(hexes[a], hexes[b]), max(hexes[a], hexes[b]), steps))
+    got = cell_adjacency(spark, small_dir).collect()
+    assert len(got) == len(want)
+    assert {(r["cell_a"], r["cell_b"], r["hops"]) for r in got} == want
+
+
+def test_grid_offsets_meet_the_known_neighbours(spark):
+    # The eight level-10 neighbours of the cell holding (10, 20), as published for S2.
+    import numpy as np
+
+    from statloom.functions.cells import cell_face_ij, face_ij_to_cell, s2_leaf_ids, s2_parent_ids
+
+    cell = s2_parent_ids(s2_leaf_ids(np.array([10.0]), np.array([20.0])), 10)
+    face, i, j = cell_face_ij(cell, 10)
+    got = {
+        f"0x{int(face_ij_to_cell(face, i + di, j + dj, 10)[0]) & (2**64 - 1):016x}"
+        for di in (-1, 0, 1)
+        for dj in (-1, 0, 1)
+        if (di, dj) != (0, 0)
+    }
+    assert got == {
+        "0x10d7e10000000000", "0x10d7d90000000000", "0x10d7df0000000000", "0x1128230000000000",
+        "0x11281f0000000000", "0x1128270000000000", "0x1128190000000000", "0x1128250000000000",
+    }
