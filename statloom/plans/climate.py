@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from statloom.functions.cells import degree_grid_id, floor_box_id, s2_cell, cell_to_hex
 from statloom.functions.spi import spi
+from statloom.operators import reshape as ro
+from statloom.operators.reshape import pivot_wide, unpivot_long
 from statloom.sources.tables import read_table
 
 BASELINE_YEARS = (2015, 2019)
@@ -288,3 +290,139 @@ def precipitation_index(spark: SparkSession, data_dir: str, scales: tuple[int, .
     return out.join(wide, ["grid_id", "month_start"], "left").select(
         "grid_id", F.date_format("month_start", "yyyy-MM").alias("month"), *[f"spi_{k}" for k in scales]
     )
+
+
+# --- reshaping and rule filters -------------------------------------------------------------------
+
+DAILY_MEASURES = ("tmax_c", "precip_mm", "pm25")
+QUARTER_LABELS = [f"{m}_q{q}" for m in DAILY_MEASURES for q in range(1, 5)]
+
+
+def pivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid point and year, the quarterly mean of each daily measure as one column per measure
+    and quarter (``tmax_c_q1`` ... ``pm25_q4``); missing days are skipped by the mean."""
+    g = _grid(spark, data_dir).select(
+        "grid_id", F.year("obs_day").alias("year"), F.quarter("obs_day").alias("quarter"), *DAILY_MEASURES
+    )
+    long = unpivot_long(g, ["grid_id", "year", "quarter"], DAILY_MEASURES)
+    label = F.concat(F.col("measure"), F.lit("_q"), F.col("quarter").cast("string"))
+    return pivot_wide(long, ["grid_id", "year"], label, QUARTER_LABELS, F.col("value"), F.avg)
+
+
+PIVOT_MEASURES_SQL = (
+    "SELECT grid_id, year(obs_day) AS year, "
+    + ", ".join(
+        f"avg(CASE WHEN quarter(obs_day) = {q} THEN {m} END) AS {m}_q{q}" for m in DAILY_MEASURES for q in range(1, 5)
+    )
+    + " FROM grid_daily GROUP BY 1, 2"
+)
+
+ANNUAL_MEASURES = ("precip_total_mm", "smoke_days", "hot_days")
+
+
+def annual_grid_measures(grid: DataFrame) -> DataFrame:
+    """Per grid point and year: total precipitation, days with pm25 above 35.5 and days above 35 C."""
+    return grid.groupBy("grid_id", F.year("obs_day").alias("year")).agg(
+        F.sum("precip_mm").alias("precip_total_mm"),
+        F.count_if(F.col("pm25") > 35.5).cast("double").alias("smoke_days"),
+        F.count_if(F.col("tmax_c") > 35).cast("double").alias("hot_days"),
+    )
+
+
+def swap_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual grid measures turned so that years become columns: one row per grid point and measure.
+
+    The year columns are the distinct years of the table, found by one pass over the date column
+    alone (a calendar's worth of values), so the pivot runs as a single aggregation.
+    """
+    g = _grid(spark, data_dir)
+    years = [r[0] for r in g.select(F.year("obs_day").alias("y")).distinct().orderBy("y").collect()]
+    return ro.swap_axes(annual_grid_measures(g), ["grid_id"], "year", ANNUAL_MEASURES, years)
+
+
+SWAP_AXES_SQL = """
+WITH a AS (SELECT grid_id, year(obs_day) AS year, sum(precip_mm) AS precip_total_mm,
+                  CAST(count(*) FILTER (WHERE pm25 > 35.5) AS DOUBLE) AS smoke_days,
+                  CAST(count(*) FILTER (WHERE tmax_c > 35) AS DOUBLE) AS hot_days
+           FROM grid_daily GROUP BY 1, 2),
+l AS (SELECT * FROM a UNPIVOT INCLUDE NULLS (v FOR measure IN (precip_total_mm, smoke_days, hot_days)))
+PIVOT l ON year USING sum(v) GROUP BY grid_id, measure
+"""
+
+GRID_RULES = {
+    "grid_id": {"regex": r"^-?[0-9]+\.[0-9]+_-?[0-9]+\.[0-9]+$"},
+    "tmax_c": {"min": -60.0, "max": 60.0},
+    "precip_mm": {"min": 0.0, "max": 500.0},
+    "pm25": {"min": 0.0, "max": 1000.0, "ignore": [999.0]},
+}
+
+
+def rule_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily grid rows that pass the plausibility rules of every measure; a missing value fails."""
+    return ro.rule_filter(_grid(spark, data_dir), GRID_RULES)
+
+
+RULE_FILTER_SQL = r"""
+SELECT * FROM grid_daily
+WHERE regexp_matches(grid_id, '^-?[0-9]+\.[0-9]+_-?[0-9]+\.[0-9]+$')
+  AND tmax_c BETWEEN -60 AND 60 AND precip_mm BETWEEN 0 AND 500
+  AND pm25 BETWEEN 0 AND 1000 AND pm25 <> 999
+"""
+
+COMPOSITE_WINDOW = ("2020-06-01", "2020-09-30")
+COMPOSITE_BOX = (-90.0, -180.0, 90.0, 180.0)
+
+
+def composite(
+    grid: DataFrame,
+    measure: str,
+    start: str,
+    end: str,
+    box: tuple[float, float, float, float],
+    threshold: float,
+    mask: DataFrame | None = None,
+) -> DataFrame:
+    """Reduce each grid point's ``measure`` over [start, end] inside ``box`` (south, west, north, east).
+
+    Gives min, max, mean, sum, first, last and count per point, and whether the mean reaches
+    ``threshold``. With ``mask`` (a table of ``grid_id``), points on the mask are dropped first.
+    """
+    s, w, n, e = box
+    g = grid.filter(
+        F.col("obs_day").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+        & F.col("latitude").between(s, n)
+        & F.col("longitude").between(w, e)
+        & F.col(measure).isNotNull()
+    )
+    if mask is not None:
+        g = g.join(mask.select("grid_id").distinct(), "grid_id", "left_anti")
+    v = F.col(measure)
+    return (
+        g.groupBy("grid_id")
+        .agg(
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+            F.avg(v).alias("mean"),
+            F.sum(v).alias("sum"),
+            F.min_by(v, "obs_day").alias("first"),
+            F.max_by(v, "obs_day").alias("last"),
+            F.count(v).alias("count"),
+        )
+        .withColumn("reaches_threshold", F.col("mean") >= threshold)
+    )
+
+
+def composite_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fire-season composite of fine particles per grid point, flagged where the mean reaches 12."""
+    return composite(_grid(spark, data_dir), "pm25", *COMPOSITE_WINDOW, COMPOSITE_BOX, 12.0)
+
+
+COMPOSITE_PIXELS_SQL = """
+SELECT grid_id, min(pm25) AS min, max(pm25) AS max, avg(pm25) AS mean, sum(pm25) AS sum,
+       arg_min(pm25, obs_day) AS first, arg_max(pm25, obs_day) AS last, count(pm25) AS count,
+       avg(pm25) >= 12 AS reaches_threshold
+FROM grid_daily
+WHERE obs_day BETWEEN DATE '2020-06-01' AND DATE '2020-09-30' AND pm25 IS NOT NULL
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY grid_id
+"""

@@ -18,6 +18,7 @@ from statloom.functions.cells import (
     s2_parent,
 )
 from statloom.operators import events as ev
+from statloom.operators.reshape import apply_masks
 from statloom.runtime import work_dir
 from statloom.sources.tables import read_table
 
@@ -166,3 +167,43 @@ SELECT s2_cell_id, date,
   arg_max(water, (received_at, det_id)) FILTER (WHERE water IS NOT NULL) AS water
 FROM detections GROUP BY 1, 2
 """
+
+
+def permanent_water_cells(detections: DataFrame) -> DataFrame:
+    """Cells detected in every year the table covers: standing water rather than flooding.
+
+    The number of years is one scalar aggregate; the per-cell year counts are a grouped distinct
+    count, which combines on the map side.
+    """
+    years = detections.agg(F.count_distinct("year")).first()[0]
+    return detections.groupBy("cell").agg(F.count_distinct("year").alias("years")).filter(F.col("years") == years)
+
+
+def mask_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections with permanent water masked out: every detection whose cell is wet in every year
+    of the table is dropped, the rest are kept whole."""
+    d = _detections(spark, data_dir).select(
+        "det_id",
+        clean_cell_text(F.col("s2_cell_id")).alias("cell"),
+        "date",
+        "area",
+        "water",
+        F.year(F.to_date("date")).alias("year"),
+    )
+    return apply_masks(d, "cell", ignore=permanent_water_cells(d)).drop("year")
+
+
+MASK_POINTS_SQL = """
+WITH d AS (SELECT det_id, rpad(lower(trim(s2_cell_id)), 18, '0') AS cell, date, area, water,
+                  year(CAST(date AS DATE)) AS year FROM detections),
+w AS (SELECT cell FROM d GROUP BY cell HAVING count(DISTINCT year) = (SELECT count(DISTINCT year) FROM d))
+SELECT det_id, cell, date, area, water FROM d WHERE cell NOT IN (SELECT cell FROM w)
+"""
+
+
+def event_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hazard event and day: cells detected that day, their summed area and the largest water count."""
+    members = event_members(spark, data_dir)
+    return members.groupBy("event_id", "day").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("area").alias("area"), F.max("water").alias("max_water")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from statloom.operators import diff as diffops
 from statloom.operators import release as rel
+from statloom.operators import reshape as ro
 from statloom.runtime import work_dir
 from statloom.sources import observations_csv, snapshot
 from statloom.sources.tables import read_table
@@ -349,3 +350,24 @@ e AS (SELECT date, CASE WHEN start_date IS NOT NULL THEN p END AS period, start_
          WHEN 'P1M' THEN last_day(start_date) WHEN 'P1D' THEN start_date END AS end_date FROM s)
 SELECT date, period, start_date, end_date, CAST(date_diff('day', start_date, end_date) + 1 AS INTEGER) AS days FROM e
 """
+
+
+PERIOD_CATEGORIES = ("P1Y", "P1M", "P3M")
+
+
+def split_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned current observations with the value routed to one column per observation period
+    (``value_P1Y``, ``value_P1M``, ``value_P3M``) and ``value_no_period`` for a missing period;
+    every row is kept and other periods leave all four columns null."""
+    obs = observations_of(spark, data_dir)
+    split = ro.split_by_category(obs, "period", "value", PERIOD_CATEGORIES, null_column="value_no_period")
+    return split.select(*rel.OBS_KEY, *[f"value_{p}" for p in PERIOD_CATEGORIES], "value_no_period")
+
+
+SPLIT_BY_CATEGORY_SQL = (
+    "WITH "
+    + clean_release_sql()
+    + " SELECT variable, place, date, method, unit, period, "
+    + ", ".join(f"CASE WHEN period = '{p}' THEN value END AS value_{p}" for p in PERIOD_CATEGORIES)
+    + ", CASE WHEN period IS NULL THEN value END AS value_no_period FROM clean"
+)

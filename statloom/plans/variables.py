@@ -364,3 +364,81 @@ def read_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "graph_nodes")
     render_node_text(_stat_vars(spark, data_dir)).write.mode("errorifexists").text(folder)
     return parse_node_text(spark.read.option("lineSep", "\n\n").text(folder))
+
+
+def raw_triples(stat_vars: DataFrame) -> DataFrame:
+    """(node, property, value) triples as written: population_type, type_of and constraint items,
+    trimmed but with their namespaces kept."""
+    fields = F.array(
+        F.struct(F.lit("population_type").alias("p"), F.col("population_type").alias("v")),
+        F.struct(F.lit("type_of").alias("p"), F.col("type_of").alias("v")),
+    )
+    items = F.transform(
+        F.coalesce(F.col("constraints"), F.array().cast("array<string>")),
+        lambda it: F.struct(N.item_property(it).alias("p"), N.item_value(it).alias("v")),
+    )
+    return (
+        stat_vars.select("node", F.explode(F.concat(fields, items)).alias("t"))
+        .select("node", F.trim(F.col("t.p")).alias("property"), F.trim(F.col("t.v")).alias("value"))
+        .filter(F.col("property").isNotNull() & F.col("value").isNotNull())
+    )
+
+
+def rewrite_triples(triples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Apply (kind, old, new) rules to triples: ``property`` renames a property, ``namespace``
+    renames the prefix before a value's colon, then ``value`` renames a whole value.
+
+    Rules are configuration of a few rows (one per old name, checked), joined by broadcast.
+    """
+    ns_pattern = r"^([A-Za-z]+):(.*)$"
+
+    def kind(k: str) -> DataFrame:
+        return F.broadcast(rules.filter(F.col("kind") == k).select(F.col("old").alias(f"{k}_old"), F.col("new").alias(f"{k}_new")))
+
+    t = triples.join(kind("property"), F.col("property") == F.col("property_old"), "left").select(
+        "node", F.coalesce("property_new", "property").alias("property"), "value"
+    )
+    ns = F.regexp_extract("value", ns_pattern, 1)
+    t = t.withColumn("_ns", F.when(ns != "", ns)).join(kind("namespace"), F.col("_ns") == F.col("namespace_old"), "left")
+    t = t.select(
+        "node",
+        "property",
+        F.when(F.col("namespace_new").isNotNull(), F.concat("namespace_new", F.lit(":"), F.regexp_extract("value", ns_pattern, 2)))
+        .otherwise(F.col("value"))
+        .alias("value"),
+    )
+    return t.join(kind("value"), F.col("value") == F.col("value_old"), "left").select(
+        "node", "property", F.coalesce("value_new", "value").alias("value")
+    )
+
+
+NODE_REWRITE_RULES = [
+    ("property", "population_type", "populationType"),
+    ("property", "type_of", "typeOf"),
+    ("namespace", "dcs", "dcid"),
+    ("value", '"True"', "True"),
+]
+
+
+def rewrite_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variable-node triples with properties, namespaces and values renamed by the rule list."""
+    rules = spark.createDataFrame(NODE_REWRITE_RULES, "kind string, old string, new string")
+    if rules.groupBy("kind", "old").count().filter(F.col("count") > 1).count():
+        raise ValueError("a rule renames the same name twice")
+    return rewrite_triples(raw_triples(_stat_vars(spark, data_dir)), rules).distinct()
+
+
+REWRITE_NODES_SQL = r"""
+WITH t AS (
+  SELECT node, 'population_type' AS property, population_type AS v FROM stat_vars
+  UNION ALL SELECT node, 'type_of', type_of FROM stat_vars
+  UNION ALL SELECT node, regexp_extract(it, '^\s*([^:]*?)\s*:\s*(.*?)\s*$', 1),
+                   regexp_extract(it, '^\s*([^:]*?)\s*:\s*(.*?)\s*$', 2)
+  FROM (SELECT node, unnest(constraints) AS it FROM stat_vars) WHERE contains(it, ':')),
+r AS (SELECT node, CASE trim(property) WHEN 'population_type' THEN 'populationType' WHEN 'type_of' THEN 'typeOf'
+                    ELSE trim(property) END AS property,
+             CASE WHEN regexp_extract(trim(v), '^([A-Za-z]+):(.*)$', 1) = 'dcs'
+                  THEN 'dcid:' || regexp_extract(trim(v), '^([A-Za-z]+):(.*)$', 2) ELSE trim(v) END AS value
+      FROM t WHERE v IS NOT NULL AND property IS NOT NULL)
+SELECT DISTINCT node, property, CASE WHEN value = '"True"' THEN 'True' ELSE value END AS value FROM r
+"""
