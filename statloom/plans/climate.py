@@ -426,3 +426,27 @@ WHERE obs_day BETWEEN DATE '2020-06-01' AND DATE '2020-09-30' AND pm25 IS NOT NU
   AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 GROUP BY grid_id
 """
+
+
+def zonal_mean(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
+    """Yearly mean of each daily grid measure over the grid points inside each region, nulls ignored.
+
+    Points are located once (one row per grid point, found by the 1-degree cover join) and the
+    located points are joined back to the daily rows on the grid id.
+    """
+    from statloom.plans.places import locate_points, state_boxes
+
+    g = _grid(spark, data_dir)
+    pts = g.select("grid_id", "latitude", "longitude").distinct()
+    located = locate_points(pts, state_boxes(spark, data_dir, region_type), ["grid_id", "latitude", "longitude"])
+    inside = located.filter(F.col("region").isNotNull()).select("grid_id", "region").distinct()
+    return (
+        g.join(inside, "grid_id")
+        .groupBy("region", F.year("obs_day").alias("year"))
+        .agg(
+            F.avg("tmax_c").alias("tmax_c"),
+            F.avg("precip_mm").alias("precip_mm"),
+            F.avg("pm25").alias("pm25"),
+            F.count_distinct("grid_id").alias("points"),
+        )
+    )

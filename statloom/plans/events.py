@@ -207,3 +207,64 @@ def event_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.groupBy("event_id", "day").agg(
         F.count(F.lit(1)).alias("cells"), F.sum("area").alias("area"), F.max("water").alias("max_water")
     )
+
+
+def _cell_regions(spark: SparkSession, data_dir: str, cells: DataFrame, level: int = 10) -> DataFrame:
+    """(cell_id, region): the smallest state outline strictly containing each cell's centre."""
+    from statloom.plans.places import locate_points, state_boxes
+
+    centres = cells.select("cell_id").distinct().select("cell_id", s2_center(F.col("cell_id"), F.lit(level)).alias("c")).select(
+        "cell_id", F.col("c.lat").alias("latitude"), F.col("c.lng").alias("longitude")
+    )
+    return locate_points(centres, state_boxes(spark, data_dir), ["cell_id"]).select("cell_id", "region")
+
+
+def overlay_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected area falling in each region and year: each detected cell counts once per day with
+    its largest area, and belongs to the region containing its centre."""
+    clean = ev.clean_detections(_detections(spark, data_dir))
+    days = ev.cell_days(clean)
+    regions = _cell_regions(spark, data_dir, days)
+    return (
+        days.join(regions.filter(F.col("region").isNotNull()), "cell_id")
+        .groupBy("region", F.year("day").alias("year"))
+        .agg(F.sum("area").alias("area"), F.count_distinct("cell_id").alias("cells"), F.count(F.lit(1)).alias("cell_days"))
+    )
+
+
+def name_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each hazard event after the region holding most of its area, listing that region's
+    ancestors nearest first; an event outside every region is named after its first cell."""
+    from statloom.plans.places import _places, place_closure
+
+    members = event_members(spark, data_dir)
+    per_cell = members.groupBy("event_id", "cell", "cell_id").agg(F.max("area").alias("area"))
+    regions = _cell_regions(spark, data_dir, per_cell)
+    by_region = (
+        per_cell.join(regions, "cell_id")
+        .filter(F.col("region").isNotNull())
+        .groupBy("event_id", "region")
+        .agg(F.sum("area").alias("area"))
+    )
+    best = by_region.groupBy("event_id").agg(
+        F.min_by("region", F.struct((-F.col("area")).alias("neg_area"), "region")).alias("place_id")
+    )
+    names = _places(spark, data_dir).groupBy("place_id").agg(F.min(F.trim("name")).alias("place_name"))
+    ancestors = (
+        place_closure(spark, data_dir)
+        .groupBy(F.col("place").alias("place_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("depth", "ancestor"))).alias("chain"))
+        .select("place_id", F.transform("chain", lambda x: x["ancestor"]).alias("ancestors"))
+    )
+    start = members.groupBy("event_id").agg(
+        F.min("day").alias("start_date"), F.min_by("cell", F.struct("day", "cell")).alias("start_cell")
+    )
+    named = start.join(best, "event_id", "left").join(names, "place_id", "left").join(ancestors, "place_id", "left")
+    where = F.coalesce(F.col("place_name"), F.concat(F.lit("s2CellId/"), F.col("start_cell")))
+    return named.select(
+        "event_id",
+        "place_id",
+        "place_name",
+        F.coalesce("ancestors", F.array().cast("array<string>")).alias("ancestors"),
+        F.concat(F.lit("Flood event in "), where, F.lit(" from "), F.date_format("start_date", "yyyy-MM-dd")).alias("name"),
+    )

@@ -446,25 +446,38 @@ def point_in_ring(lng, lat, ring) -> F.Column:
     return F.aggregate(edges, F.lit(False), crossing) & ~F.exists(edges, on_edge)
 
 
-def points_in_places(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
-    """Attach to every coordinate in the gazetteer the smallest region outline strictly containing it.
-
-    Region outlines and points are both covered by 1-degree cells and joined on the cell (an equi
-    join instead of a nested loop); the exact ray-casting test then runs only on the candidates.
-    """
-    places = _places(spark, data_dir)
-    boxes = region_boxes(places, place_closure(spark, data_dir), region_type)
-    cover = boxes.select(
+def region_cover(boxes: DataFrame) -> DataFrame:
+    """Each region outline listed once per 1-degree cell its bounding box touches (at most 64,800
+    cells per region, the whole globe), with the box area for choosing the smallest region."""
+    return boxes.select(
         "region", "ring", ((F.col("e") - F.col("w")) * (F.col("n") - F.col("s"))).alias("area"),
         F.explode(F.sequence(F.floor("s").cast("int"), F.floor("n").cast("int"))).alias("cy"), "w", "e",
     ).select("region", "ring", "area", "cy", F.explode(F.sequence(F.floor("w").cast("int"), F.floor("e").cast("int"))).alias("cx"))
-    pts = places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "place_id", "latitude", "longitude"
-    ).distinct().withColumn("cy", F.floor("latitude").cast("int")).withColumn("cx", F.floor("longitude").cast("int"))
-    hits = pts.join(cover, ["cy", "cx"]).filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
-    best = hits.groupBy("place_id", "latitude", "longitude").agg(
+
+
+def locate_points(points: DataFrame, boxes: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach to each point (``latitude``, ``longitude``, unique by ``keys``) the smallest region
+    outline strictly containing it, and how many outlines contain it.
+
+    Outlines and points are both covered by 1-degree cells and joined on the cell (an equi join
+    instead of a nested loop); the exact ray-casting test then runs only on the candidates.
+    """
+    pts = points.withColumn("cy", F.floor("latitude").cast("int")).withColumn("cx", F.floor("longitude").cast("int"))
+    hits = pts.join(region_cover(boxes), ["cy", "cx"]).filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
+    best = hits.groupBy(*keys).agg(
         F.min_by("region", F.struct("area", "region")).alias("region"), F.count(F.lit(1)).alias("containing_regions")
     )
-    return pts.drop("cy", "cx").join(best, ["place_id", "latitude", "longitude"], "left").select(
-        "place_id", "latitude", "longitude", "region", F.coalesce("containing_regions", F.lit(0)).alias("containing_regions")
-    )
+    return points.join(best, keys, "left").withColumn("containing_regions", F.coalesce("containing_regions", F.lit(0)))
+
+
+def state_boxes(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
+    return region_boxes(_places(spark, data_dir), place_closure(spark, data_dir), region_type)
+
+
+def points_in_places(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
+    """Attach to every coordinate in the gazetteer the smallest region outline strictly containing it."""
+    pts = _places(spark, data_dir).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "place_id", "latitude", "longitude"
+    ).distinct()
+    located = locate_points(pts, state_boxes(spark, data_dir, region_type), ["place_id", "latitude", "longitude"])
+    return located.select("place_id", "latitude", "longitude", "region", "containing_regions")
\ No newline at end of file

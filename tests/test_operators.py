@@ -166,3 +166,15 @@ def test_variable_id_known_answer(spark):
     assert got["sv/1"] == "Median_Age_Person_Female"
     assert got["sv/2"] == "Count_Person_25To34Years_IsHispanic_PerCapita"
     assert got["sv/3"] == "Legacy_Id"
+
+
+def test_points_in_places_equals_brute_force(spark, sf_dir):
+    from statloom.plans.places import points_in_places, state_boxes
+
+    boxes = [(r["region"], r["w"], r["s"], r["e"], r["n"]) for r in state_boxes(spark, sf_dir).collect()]
+    got = {(r["place_id"], r["latitude"], r["longitude"]): (r["region"], r["containing_regions"]) for r in points_in_places(spark, sf_dir).collect()}
+    assert got
+    for (pid, lat, lng), (region, n) in got.items():
+        inside = [(((e - w) * (nn - s)), reg) for reg, w, s, e, nn in boxes if w < lng < e and s < lat < nn]
+        assert n == len(inside)
+        assert region == (min(inside)[1] if inside else None)
