@@ -480,4 +480,63 @@ def points_in_places(spark: SparkSession, data_dir: str, region_type: str = "Sta
         "place_id", "latitude", "longitude"
     ).distinct()
     located = locate_points(pts, state_boxes(spark, data_dir, region_type), ["place_id", "latitude", "longitude"])
-    return located.select("place_id", "latitude", "longitude", "region", "containing_regions")
\ No newline at end of file
+    return located.select("place_id", "latitude", "longitude", "region", "containing_regions")
+
+def place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct place codes found in the sources: incident states, owner states and the place
+    headers of tab-separated sheets."""
+    inc = read_table(spark, data_dir, "incidents").select(F.trim("state_abbr").alias("code"))
+    own = read_table(spark, data_dir, "facility_owners").select(F.trim("parent_co_state").alias("code"))
+    cells = read_table(spark, data_dir, "sheet_cells")
+    heads = cells.filter((F.col("row_idx") == 0) & (F.col("col_idx") > 0) & F.col("file").endswith(".tsv")).select(
+        F.trim("cell_text").alias("code")
+    )
+    return inc.unionByName(own).unionByName(heads).filter(F.col("code").isNotNull() & (F.col("code") != "")).distinct()
+
+
+def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each place code by several identifier systems in order; the first system that hits
+    wins: the code as a place id, 'geo/' + code, a country or state code, then a place name.
+
+    Each system is a left join of the distinct codes to a gazetteer key table with one row per key
+    (the smallest place id where a key is shared), so no code is duplicated by a system.
+    """
+    places = _places(spark, data_dir)
+    codes = place_codes(spark, data_dir)
+    by_id = places.select(F.col("place_id").alias("k"), F.col("place_id").alias("p")).distinct()
+    by_code = (
+        places.filter(F.col("place_type").isin("Country", "State"))
+        .groupBy(F.upper(F.trim("code")).alias("k"))
+        .agg(F.min("place_id").alias("p"))
+    )
+    by_name = places.groupBy(F.lower(F.trim("name")).alias("k")).agg(F.min("place_id").alias("p"))
+    systems = [
+        ("place_id", by_id, F.col("code")),
+        ("geo_prefix", by_id, F.concat(F.lit("geo/"), F.col("code"))),
+        ("code", by_code, F.upper(F.col("code"))),
+        ("name", by_name, F.lower(F.col("code"))),
+    ]
+    out = codes
+    for i, (name, table, key) in enumerate(systems):
+        hit = table.select(F.col("k").alias(f"k{i}"), F.col("p").alias(f"p{i}"))
+        out = out.join(hit, key == F.col(f"k{i}"), "left").drop(f"k{i}")
+    place = F.coalesce(*[F.col(f"p{i}") for i in range(len(systems))])
+    system = F.coalesce(*[F.when(F.col(f"p{i}").isNotNull(), F.lit(n)) for i, (n, _, _) in enumerate(systems)])
+    return out.select("code", place.alias("place_id"), system.alias("system"))
+
+
+LOOKUP_WITH_FALLBACK_SQL = """
+WITH c AS (SELECT DISTINCT code FROM (
+             SELECT trim(state_abbr) AS code FROM incidents
+             UNION ALL SELECT trim(parent_co_state) FROM facility_owners
+             UNION ALL SELECT trim(cell_text) FROM sheet_cells WHERE row_idx = 0 AND col_idx > 0 AND file LIKE '%.tsv')
+           WHERE code IS NOT NULL AND code <> ''),
+i AS (SELECT DISTINCT place_id AS k FROM places),
+t AS (SELECT upper(trim(code)) AS k, min(place_id) AS p FROM places WHERE place_type IN ('Country', 'State') GROUP BY 1),
+n AS (SELECT lower(trim(name)) AS k, min(place_id) AS p FROM places GROUP BY 1)
+SELECT c.code, coalesce(i1.k, i2.k, t.p, n.p) AS place_id,
+       CASE WHEN i1.k IS NOT NULL THEN 'place_id' WHEN i2.k IS NOT NULL THEN 'geo_prefix'
+            WHEN t.p IS NOT NULL THEN 'code' WHEN n.p IS NOT NULL THEN 'name' END AS system
+FROM c LEFT JOIN i i1 ON i1.k = c.code LEFT JOIN i i2 ON i2.k = 'geo/' || c.code
+LEFT JOIN t ON t.k = upper(c.code) LEFT JOIN n ON n.k = lower(c.code)
+"""

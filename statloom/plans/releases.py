@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -371,3 +371,80 @@ SPLIT_BY_CATEGORY_SQL = (
     + ", ".join(f"CASE WHEN period = '{p}' THEN value END AS value_{p}" for p in PERIOD_CATEGORIES)
     + ", CASE WHEN period IS NULL THEN value END AS value_no_period FROM clean"
 )
+
+
+def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series dimension of both releases: each (variable, place) pair once, missing places kept."""
+    raw = read_table(spark, data_dir, "obs_records")
+    keys = [F.col("variable_measured").alias("variable"), F.col("observation_about").alias("place")]
+    previous = raw.filter(F.col("release") == PREVIOUS).select(*keys)
+    current = raw.filter(F.col("release") == CURRENT).select(*keys)
+    return previous.unionByName(current).distinct()
+
+
+UNION_DISTINCT_SQL = f"""
+SELECT DISTINCT variable_measured AS variable, observation_about AS place FROM obs_records
+WHERE release IN ('{PREVIOUS}', '{CURRENT}')
+"""
+
+
+def slice_per_file(df: DataFrame, file: str, order: list[str], skip: int, cap: int) -> DataFrame:
+    """Per ``file``, skip the first ``skip`` rows in ``order`` and keep at most the next ``cap``.
+
+    A one-step window would sort a whole file in one task, however large. Here each input
+    partition first keeps its own first ``skip + cap`` rows per file, so the per-file window
+    that follows sees at most that many rows from every partition.
+    """
+    keep = skip + cap
+    tagged = df.withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy(file, "_part").orderBy(*order)
+    head = tagged.withColumn("_rn", F.row_number().over(local)).filter(F.col("_rn") <= keep).drop("_rn", "_part")
+    per_file = Window.partitionBy(file).orderBy(*order)
+    return head.withColumn("row_in_file", F.row_number().over(per_file)).filter(
+        F.col("row_in_file").between(skip + 1, keep)
+    )
+
+
+def slice_rows(spark: SparkSession, data_dir: str, skip: int = 1, cap: int = 100) -> DataFrame:
+    """Per source file, the raw lines after the first ``skip`` (by line number, then record id),
+    at most ``cap`` of them: a bounded sample of every file for inspection."""
+    raw = read_table(spark, data_dir, "obs_records")
+    return slice_per_file(raw, "source_file", ["line_no", "obs_id"], skip, cap)
+
+
+SLICE_ROWS_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no, obs_id) AS row_in_file
+               FROM obs_records) WHERE row_in_file BETWEEN 2 AND 101
+"""
+
+
+def sort_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned current observations in (variable, place, date) order, nulls first, for stable files."""
+    return observations_of(spark, data_dir).orderBy("variable", "place", "date", "method", "unit", "period")
+
+
+SORT_OUTPUT_SQL = IMPORT_RELEASE_OBSERVATIONS_SQL
+
+CANONICAL_NAMES = {
+    "variable_measured": "variableMeasured",
+    "observation_about": "observationAbout",
+    "observation_date": "observationDate",
+    "value_text": "value",
+    "measurement_method": "measurementMethod",
+    "unit": "unit",
+    "observation_period": "observationPeriod",
+    "scaling_factor": "scalingFactor",
+}
+
+
+def project_rename(spark: SparkSession, data_dir: str, release: str = CURRENT) -> DataFrame:
+    """Raw rows of one release with only the observation columns, renamed to their canonical names."""
+    raw = read_table(spark, data_dir, "obs_records").filter(F.col("release") == release)
+    return raw.select(*CANONICAL_NAMES).withColumnsRenamed(CANONICAL_NAMES)
+
+
+PROJECT_RENAME_SQL = (
+    "SELECT "
+    + ", ".join(f'{k} AS "{v}"' for k, v in CANONICAL_NAMES.items())
+    + f" FROM obs_records WHERE release = '{CURRENT}'"
+)

@@ -442,3 +442,41 @@ r AS (SELECT node, CASE trim(property) WHEN 'population_type' THEN 'populationTy
       FROM t WHERE v IS NOT NULL AND property IS NOT NULL)
 SELECT DISTINCT node, property, CASE WHEN value = '"True"' THEN 'True' ELSE value END AS value FROM r
 """
+
+
+def definition_key(sv: DataFrame) -> Column:
+    """Text of a node definition with its constraint items trimmed and sorted; nulls keep their place."""
+    parts = [F.coalesce(F.col(c), F.lit("")) for c in ("type_of", "population_type", "measured_property", "stat_type",
+                                                       "measurement_qualifier", "measurement_denominator")]
+    items = F.array_join(F.array_sort(F.transform(F.coalesce("constraints", F.array().cast("array<string>")), lambda x: F.trim(x))), ";")
+    return F.concat_ws("|", *parts, items)
+
+
+def new_nodes_only(spark: SparkSession, data_dir: str, published_release: str = "2025-12") -> DataFrame:
+    """Catalogue nodes still to publish: nodes the published release never observed ('new') and
+    observed nodes whose catalogue definitions conflict ('changed'); published, consistent nodes
+    are dropped."""
+    sv = _stat_vars(spark, data_dir)
+    published = (
+        read_table(spark, data_dir, "obs_records")
+        .filter(F.col("release") == published_release)
+        .select(F.col("variable_measured").alias("node"))
+        .distinct()
+    )
+    defs = sv.groupBy("node").agg(F.count_distinct(definition_key(sv)).alias("definitions"))
+    new = defs.join(published, "node", "left_anti").withColumn("reason", F.lit("new"))
+    changed = defs.join(published, "node", "left_semi").filter(F.col("definitions") > 1).withColumn("reason", F.lit("changed"))
+    return new.unionByName(changed)
+
+
+NEW_NODES_ONLY_SQL = """
+WITH d AS (SELECT node, count(DISTINCT concat_ws('|', coalesce(type_of, ''), coalesce(population_type, ''),
+                  coalesce(measured_property, ''), coalesce(stat_type, ''), coalesce(measurement_qualifier, ''),
+                  coalesce(measurement_denominator, ''),
+                  array_to_string(list_sort(list_transform(coalesce(constraints, []), lambda x: trim(x))), ';'))) AS definitions
+           FROM stat_vars GROUP BY node),
+p AS (SELECT DISTINCT variable_measured AS node FROM obs_records WHERE release = '2025-12')
+SELECT node, definitions, 'new' AS reason FROM d WHERE node NOT IN (SELECT node FROM p)
+UNION ALL
+SELECT node, definitions, 'changed' FROM d WHERE node IN (SELECT node FROM p) AND definitions > 1
+"""

@@ -178,3 +178,21 @@ def test_points_in_places_equals_brute_force(spark, sf_dir):
         inside = [(((e - w) * (nn - s)), reg) for reg, w, s, e, nn in boxes if w < lng < e and s < lat < nn]
         assert n == len(inside)
         assert region == (min(inside)[1] if inside else None)
+
+
+def test_slice_per_file_over_many_partitions_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    from statloom.plans.releases import slice_per_file
+
+    # Made-up lines of three files, one of them far larger than the others, spread over 7 partitions.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2500, "big.csv").when(F.col("id") < 2900, "mid.csv").otherwise("small.csv").alias("file"),
+        (F.col("id") % 997).alias("line_no"),
+        F.col("id").alias("rec"),
+    ).repartition(7)
+    got = slice_per_file(df, "file", ["line_no", "rec"], skip=3, cap=40)
+    w = Window.partitionBy("file").orderBy("line_no", "rec")
+    want = df.withColumn("row_in_file", F.row_number().over(w)).filter(F.col("row_in_file").between(4, 43))
+    assert got.count() == 120
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
