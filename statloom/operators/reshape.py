@@ -7,7 +7,9 @@ Spark plans them as one conditional aggregation without a separate pass to find
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -203,3 +205,77 @@ def apply_masks(points: DataFrame, key: str, allow: DataFrame | None = None, ign
     if ignore is not None:
         points = points.join(ignore.select(key), key, "left_anti")
     return points
+
+
+@dataclass(frozen=True)
+class Directive:
+    """Derive a value from a label: ``regex`` (Java syntax, named groups ``(?<name>...)``) must
+    match; ``template`` is filled with the groups as ``{name}``."""
+
+    regex: str
+    template: str
+
+
+def _group_index(regex: str) -> dict[str, int]:
+    return dict(re.compile(re.sub(r"\(\?<([A-Za-z][A-Za-z0-9_]*)>", r"(?P<\1>", regex)).groupindex)
+
+
+def _fill(text: Column, d: Directive) -> Column:
+    index = _group_index(d.regex)
+    parts: list[Column] = []
+    for piece in re.split(r"(\{[A-Za-z][A-Za-z0-9_]*\})", d.template):
+        if piece.startswith("{") and piece[1:-1] in index:
+            parts.append(F.regexp_extract(text, d.regex, index[piece[1:-1]]))
+        elif piece:
+            parts.append(F.lit(piece))
+    return F.concat(*parts) if parts else F.lit("")
+
+
+def apply_directives(
+    df: DataFrame, column: str, directives: Sequence[Directive], evals: Sequence[str] = (), out: str = "value"
+) -> DataFrame:
+    """Derive ``out`` from ``column`` by the first directive whose pattern matches (null if none),
+    expose each named group of that directive as a column, then add ``evals`` (``name = SQL
+    expression`` over the groups, as in ``computed_columns``). Everything stays in Spark expressions."""
+    text = F.col(column)
+    value = F.coalesce(*[F.when(text.rlike(d.regex), _fill(text, d)) for d in directives])
+    names = sorted({n for d in directives for n in _group_index(d.regex)})
+    groups = [
+        F.coalesce(*[F.when(text.rlike(d.regex), F.regexp_extract(text, d.regex, _group_index(d.regex)[n])) for d in directives if n in _group_index(d.regex)]).alias(n)
+        for n in names
+    ]
+    return computed_columns(df.select("*", value.alias(out), *groups), evals)
+
+
+@dataclass(frozen=True)
+class Template:
+    """A node template: ``subject`` names the node from row values; each property takes a fixed
+    value or the value of a column (``column`` set). A row whose column is null omits that line."""
+
+    subject: Column
+    properties: tuple[tuple[str, str | None, str | None], ...]  # (property, constant, column)
+
+
+def parse_template(text: str, subject: Column) -> Template:
+    """Read ``property: value`` lines; ``C:<table>-><column>`` takes the row's column, anything
+    else is a constant. The ``Node`` line is replaced by ``subject``."""
+    props = []
+    for line in text.strip().splitlines():
+        prop, _, value = line.partition(":")
+        prop, value = prop.strip(), value.strip()
+        if not prop or prop == "Node":
+            continue
+        m = re.match(r"^C:[A-Za-z0-9_]+->([A-Za-z0-9_]+)$", value)
+        props.append((prop, None, m.group(1)) if m else (prop, value, None))
+    return Template(subject, tuple(props))
+
+
+def expand_template(df: DataFrame, template: Template) -> DataFrame:
+    """One (subject, predicate, object) triple per row and template line, in Spark expressions."""
+    triples = F.array(
+        *[
+            F.struct(F.lit(p).alias("predicate"), (F.col(c).cast("string") if c else F.lit(v)).alias("object"))
+            for p, v, c in template.properties
+        ]
+    )
+    return df.select(template.subject.alias("subject"), F.inline(triples)).filter(F.col("object").isNotNull())

@@ -199,3 +199,63 @@ def dedupe_organisations(spark: SparkSession, data_dir: str, threshold: float =
         counts.join(pointer.withColumnRenamed("loser", "cid"), "cid", "left")
         .select(F.col("cid").alias("company_id"), F.coalesce("winner", "cid").alias("canonical_id"), "occurrences")
     )
+
+
+def node_line(prop: str, value: F.Column, quoted: bool = False) -> F.Column:
+    """``prop: value`` (the value in double quotes when ``quoted``), or null when the value is missing."""
+    text = F.concat(F.lit('"'), F.regexp_replace(value, '"', "'"), F.lit('"')) if quoted else value
+    return F.when(value.isNotNull() & (F.trim(value.cast("string")) != ""), F.concat(F.lit(f"{prop}: "), text.cast("string")))
+
+
+REQUIRED_OWNER_FIELDS = ("facility_id", "parent_company_name")
+
+
+def render_optional_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ownership row rendered as a node text: lines whose optional field is missing are left
+    out, rows missing a required field (facility or company) are rejected with an empty text."""
+    own = _owners(spark, data_dir).distinct()
+    subject = F.concat(F.lit("Node: dcid:ownership/"), F.col("facility_id"), F.lit("_"), F.coalesce(F.col("year").cast("string"), F.lit("any")),
+                       F.lit("_"), F.sha2(F.trim("parent_company_name"), 256).substr(1, 12))
+    lines = [
+        subject,
+        F.lit("typeOf: dcs:Ownership"),
+        node_line("facility", F.concat(F.lit("dcid:epaGhgrpFacilityId/"), F.col("facility_id"))),
+        node_line("year", F.col("year").cast("string")),
+        node_line("parentCompanyName", F.trim("parent_company_name"), quoted=True),
+        node_line("streetAddress", F.trim("parent_co_street_address"), quoted=True),
+        node_line("addressLocality", F.trim("parent_co_city"), quoted=True),
+        node_line("addressRegion", F.trim("parent_co_state"), quoted=True),
+        node_line("postalCode", F.trim("parent_co_zip"), quoted=True),
+        node_line("percentOwned", F.col("parent_co_percent_own").cast("string")),
+    ]
+    complete = F.lit(True)
+    for f in REQUIRED_OWNER_FIELDS:
+        complete = complete & F.col(f).isNotNull() & (F.trim(F.col(f)) != "")
+    return own.select(
+        "facility_id",
+        "year",
+        "parent_company_name",
+        F.when(complete, "rendered").otherwise("rejected").alias("status"),
+        F.when(complete, F.concat_ws("\n", *lines)).otherwise(F.lit("")).alias("text"),
+    )
+
+
+RENDER_OPTIONAL_NODES_SQL = r"""
+WITH o AS (SELECT DISTINCT * FROM facility_owners),
+l AS (SELECT *, trim(parent_company_name) IS NOT NULL AND trim(parent_company_name) <> '' AND facility_id IS NOT NULL
+              AND trim(facility_id) <> '' AS ok FROM o)
+SELECT facility_id, year, parent_company_name, CASE WHEN ok THEN 'rendered' ELSE 'rejected' END AS status,
+  CASE WHEN ok THEN concat_ws(chr(10),
+    'Node: dcid:ownership/' || facility_id || '_' || coalesce(CAST(year AS VARCHAR), 'any') || '_' || substr(sha256(trim(parent_company_name)), 1, 12),
+    'typeOf: dcs:Ownership',
+    'facility: dcid:epaGhgrpFacilityId/' || facility_id,
+    CASE WHEN year IS NOT NULL THEN 'year: ' || CAST(year AS VARCHAR) END,
+    CASE WHEN trim(parent_company_name) <> '' THEN 'parentCompanyName: "' || replace(trim(parent_company_name), '"', '''') || '"' END,
+    CASE WHEN trim(parent_co_street_address) <> '' THEN 'streetAddress: "' || replace(trim(parent_co_street_address), '"', '''') || '"' END,
+    CASE WHEN trim(parent_co_city) <> '' THEN 'addressLocality: "' || replace(trim(parent_co_city), '"', '''') || '"' END,
+    CASE WHEN trim(parent_co_state) <> '' THEN 'addressRegion: "' || replace(trim(parent_co_state), '"', '''') || '"' END,
+    CASE WHEN trim(parent_co_zip) <> '' THEN 'postalCode: "' || replace(trim(parent_co_zip), '"', '''') || '"' END,
+    CASE WHEN parent_co_percent_own IS NOT NULL THEN 'percentOwned: ' || CAST(parent_co_percent_own AS VARCHAR) END)
+  ELSE '' END AS text
+FROM l
+"""

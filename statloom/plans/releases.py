@@ -448,3 +448,44 @@ PROJECT_RENAME_SQL = (
     + ", ".join(f'{k} AS "{v}"' for k, v in CANONICAL_NAMES.items())
     + f" FROM obs_records WHERE release = '{CURRENT}'"
 )
+
+
+OBSERVATION_TEMPLATE = """
+Node: E:obs->E0
+typeOf: dcs:StatVarObservation
+variableMeasured: C:obs->variable
+observationAbout: C:obs->place
+observationDate: C:obs->date
+value: C:obs->value
+measurementMethod: C:obs->method
+unit: C:obs->unit
+observationPeriod: C:obs->period
+"""
+
+
+def observation_node_id(key: list[str]) -> F.Column:
+    """A stable node id of an observation: 'dc/o/' and the SHA-256 of its key parts."""
+    return F.concat(F.lit("dc/o/"), F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in key]), 256))
+
+
+def expand_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned current observations expanded into graph triples by the observation template."""
+    tpl = ro.parse_template(OBSERVATION_TEMPLATE, observation_node_id(rel.OBS_KEY))
+    return ro.expand_template(observations_of(spark, data_dir), tpl)
+
+
+EXPAND_TEMPLATE_SQL = (
+    "WITH "
+    + clean_release_sql()
+    + """, n AS (SELECT *, 'dc/o/' || sha256(concat_ws('|', coalesce(variable, ''), coalesce(place, ''), coalesce(date, ''),
+                     coalesce(method, ''), coalesce(unit, ''), coalesce(period, ''))) AS subject FROM clean),
+tr AS (SELECT subject, 'typeOf' AS predicate, 'dcs:StatVarObservation' AS object FROM n
+      UNION ALL SELECT subject, 'variableMeasured', variable FROM n
+      UNION ALL SELECT subject, 'observationAbout', place FROM n
+      UNION ALL SELECT subject, 'observationDate', date FROM n
+      UNION ALL SELECT subject, 'value', CAST(value AS VARCHAR) FROM n
+      UNION ALL SELECT subject, 'measurementMethod', method FROM n
+      UNION ALL SELECT subject, 'unit', unit FROM n
+      UNION ALL SELECT subject, 'observationPeriod', period FROM n)
+SELECT * FROM tr WHERE object IS NOT NULL"""
+)
