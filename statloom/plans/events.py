@@ -268,3 +268,8 @@ def name_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("ancestors", F.array().cast("array<string>")).alias("ancestors"),
         F.concat(F.lit("Flood event in "), where, F.lit(" from "), F.date_format("start_date", "yyyy-MM-dd")).alias("name"),
     )
+
+
+def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event outlines simplified at 0.01, 0.05 and 0.1 degrees, with vertex counts."""
+    return ev.simplify_boundaries(ev.dissolve_footprints(event_members(spark, data_dir)))

@@ -134,3 +134,26 @@ def test_grid_offsets_meet_the_known_neighbours(spark):
         "0x10d7e10000000000", "0x10d7d90000000000", "0x10d7df0000000000", "0x1128230000000000",
         "0x11281f0000000000", "0x1128270000000000", "0x1128190000000000", "0x1128250000000000",
     }
+
+
+def test_douglas_peucker_keeps_ends_and_bounds_the_error():
+    import numpy as np
+
+    from statloom.operators.events import douglas_peucker, simplify_ring
+
+    # A made-up zigzag line: small wiggles around a straight run, one large spike.
+    xs = np.linspace(0, 10, 41)
+    ys = 0.02 * np.sin(np.arange(41) * 2.0)
+    ys[20] = 1.0
+    pts = np.column_stack([xs, ys])
+    keep = douglas_peucker(pts, 0.05)
+    assert keep[0] and keep[-1] and keep[20]
+    kept = pts[keep]
+    for p in pts[~keep]:
+        j = np.searchsorted(kept[:, 0], p[0])
+        a, b = kept[j - 1], kept[j]
+        d = abs((b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])) / np.hypot(*(b - a))
+        assert d <= 0.05 + 1e-12
+    square = [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
+    assert simplify_ring(square, 5.0) == [[float(a), float(b)] for a, b in square]
+    assert simplify_ring(square, 0.0) == [[float(a), float(b)] for a, b in square]
