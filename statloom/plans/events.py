@@ -19,7 +19,7 @@ from statloom.functions.cells import (
 )
 from statloom.operators import events as ev
 from statloom.operators.reshape import apply_masks
-from statloom.runtime import work_dir
+from statloom.runtime import cut_lineage, work_dir
 from statloom.sources.tables import read_table
 
 PYRAMID_LEVELS = (8, 9, 10)
@@ -209,14 +209,15 @@ def event_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cell_regions(spark: SparkSession, data_dir: str, cells: DataFrame, level: int = 10) -> DataFrame:
+def _cell_regions(spark: SparkSession, data_dir: str, cells: DataFrame, level: int = 10, closure: DataFrame | None = None) -> DataFrame:
     """(cell_id, region): the smallest state outline strictly containing each cell's centre."""
     from statloom.plans.places import locate_points, state_boxes
 
     centres = cells.select("cell_id").distinct().select("cell_id", s2_center(F.col("cell_id"), F.lit(level)).alias("c")).select(
         "cell_id", F.col("c.lat").alias("latitude"), F.col("c.lng").alias("longitude")
     )
-    return locate_points(centres, state_boxes(spark, data_dir), ["cell_id"]).select("cell_id", "region")
+    boxes = state_boxes(spark, data_dir, closure=closure)
+    return locate_points(centres, boxes, ["cell_id"]).select("cell_id", "region")
 
 
 def overlay_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +239,9 @@ def name_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from statloom.plans.places import _places, place_closure
 
     members = event_members(spark, data_dir)
+    closure = cut_lineage(place_closure(spark, data_dir))
     per_cell = members.groupBy("event_id", "cell", "cell_id").agg(F.max("area").alias("area"))
-    regions = _cell_regions(spark, data_dir, per_cell)
+    regions = _cell_regions(spark, data_dir, per_cell, closure=closure)
     by_region = (
         per_cell.join(regions, "cell_id")
         .filter(F.col("region").isNotNull())
@@ -251,7 +253,7 @@ def name_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = _places(spark, data_dir).groupBy("place_id").agg(F.min(F.trim("name")).alias("place_name"))
     ancestors = (
-        place_closure(spark, data_dir)
+        closure
         .groupBy(F.col("place").alias("place_id"))
         .agg(F.array_sort(F.collect_list(F.struct("depth", "ancestor"))).alias("chain"))
         .select("place_id", F.transform("chain", lambda x: x["ancestor"]).alias("ancestors"))

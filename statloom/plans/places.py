@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.names import name_keys
 from statloom.operators.hierarchy import containment_edges, transitive_closure
 from statloom.plans.releases import CURRENT, clean_release_sql, observations_of
+from statloom.runtime import cut_lineage
 from statloom.sources.tables import read_table
 
 
@@ -446,32 +449,49 @@ def point_in_ring(lng, lat, ring) -> F.Column:
     return F.aggregate(edges, F.lit(False), crossing) & ~F.exists(edges, on_edge)
 
 
-def region_cover(boxes: DataFrame) -> DataFrame:
-    """Each region outline listed once per 1-degree cell its bounding box touches (at most 64,800
-    cells per region, the whole globe), with the box area for choosing the smallest region."""
+def cover_cell_degrees(boxes: DataFrame, cells_per_region: int = 256, largest: int = 30) -> int:
+    """Side of the square cover cell, in whole degrees: about ``cells_per_region`` cells for the
+    median region box, at least 1 and at most ``largest``. One scalar aggregate over the boxes."""
+    area = boxes.agg(F.percentile_approx((F.col("e") - F.col("w")) * (F.col("n") - F.col("s")), 0.5)).first()[0]
+    if not area or area <= 0:
+        return 1
+    return int(min(largest, max(1, math.ceil(math.sqrt(area / cells_per_region)))))
+
+
+def _cell_index(column: str, cell: int) -> F.Column:
+    return F.floor(F.col(column) / cell).cast("int")
+
+
+def region_cover(boxes: DataFrame, cell: int = 1) -> DataFrame:
+    """Each region outline listed once per ``cell``-degree cell its bounding box touches, with the
+    box area for choosing the smallest region."""
     return boxes.select(
         "region", "ring", ((F.col("e") - F.col("w")) * (F.col("n") - F.col("s"))).alias("area"),
-        F.explode(F.sequence(F.floor("s").cast("int"), F.floor("n").cast("int"))).alias("cy"), "w", "e",
-    ).select("region", "ring", "area", "cy", F.explode(F.sequence(F.floor("w").cast("int"), F.floor("e").cast("int"))).alias("cx"))
+        F.explode(F.sequence(_cell_index("s", cell), _cell_index("n", cell))).alias("cy"), "w", "e",
+    ).select("region", "ring", "area", "cy", F.explode(F.sequence(_cell_index("w", cell), _cell_index("e", cell))).alias("cx"))
 
 
-def locate_points(points: DataFrame, boxes: DataFrame, keys: list[str]) -> DataFrame:
+def locate_points(points: DataFrame, boxes: DataFrame, keys: list[str], cell: int | None = None) -> DataFrame:
     """Attach to each point (``latitude``, ``longitude``, unique by ``keys``) the smallest region
     outline strictly containing it, and how many outlines contain it.
 
-    Outlines and points are both covered by 1-degree cells and joined on the cell (an equi join
-    instead of a nested loop); the exact ray-casting test then runs only on the candidates.
+    Outlines and points are both covered by square cells and joined on the cell (an equi join
+    instead of a nested loop); the exact ray-casting test then runs only on the candidates. The
+    cell side follows the region sizes, so the cover stays near 256 cells per region.
     """
-    pts = points.withColumn("cy", F.floor("latitude").cast("int")).withColumn("cx", F.floor("longitude").cast("int"))
-    hits = pts.join(region_cover(boxes), ["cy", "cx"]).filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
+    cell = cell or cover_cell_degrees(boxes)
+    pts = points.withColumn("cy", _cell_index("latitude", cell)).withColumn("cx", _cell_index("longitude", cell))
+    hits = pts.join(region_cover(boxes, cell), ["cy", "cx"]).filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
     best = hits.groupBy(*keys).agg(
         F.min_by("region", F.struct("area", "region")).alias("region"), F.count(F.lit(1)).alias("containing_regions")
     )
     return points.join(best, keys, "left").withColumn("containing_regions", F.coalesce("containing_regions", F.lit(0)))
 
 
-def state_boxes(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
-    return region_boxes(_places(spark, data_dir), place_closure(spark, data_dir), region_type)
+def state_boxes(spark: SparkSession, data_dir: str, region_type: str = "State", closure: DataFrame | None = None) -> DataFrame:
+    """Region boxes, cut from their lineage so the cell size and the cover read them once."""
+    closure = closure if closure is not None else place_closure(spark, data_dir)
+    return cut_lineage(region_boxes(_places(spark, data_dir), closure, region_type))
 
 
 def points_in_places(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
