@@ -157,3 +157,24 @@ def test_douglas_peucker_keeps_ends_and_bounds_the_error():
     square = [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
     assert simplify_ring(square, 5.0) == [[float(a), float(b)] for a, b in square]
     assert simplify_ring(square, 0.0) == [[float(a), float(b)] for a, b in square]
+
+
+def test_period_stream_drops_rows_behind_the_watermark(spark):
+    import time
+
+    base = tempfile.mkdtemp(prefix="statloom-stream-test-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
+    first = [("0xaa", "2020-01-05", 1.0), ("0xbb", "2020-01-10", 2.0)]
+    second = [("0xbb", "2020-01-10", 3.0)]
+    third = [("0xaa", "2020-01-03", 9.0), ("0xaa", "2020-01-12", 4.0)]
+    for rows in (first, second, third):
+        _detections(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.1)
+    sd.period_cell_aggregates(spark, landing, out, ckpt)
+    days = sorted((r["cell"][:4], r["period"], r["area"], r["detections"]) for r in sd.period_totals(spark, out).collect())
+    # The 2020-01-03 row arrives two batches after 2020-01-10 was seen: behind the watermark, dropped.
+    assert days == [("0xaa", "2020-01-05", 1.0, 1), ("0xaa", "2020-01-12", 4.0, 1), ("0xbb", "2020-01-10", 5.0, 2)]
+    months = sorted((r["cell"][:4], r["period"], r["area"]) for r in sd.period_totals(spark, out, "month").collect())
+    assert months == [("0xaa", "2020-01", 5.0), ("0xbb", "2020-01", 5.0)]
+    sd.period_cell_aggregates(spark, landing, out, ckpt)
+    assert sd.period_totals(spark, out).count() == 3
