@@ -560,3 +560,62 @@ SELECT c.code, coalesce(i1.k, i2.k, t.p, n.p) AS place_id,
 FROM c LEFT JOIN i i1 ON i1.k = c.code LEFT JOIN i i2 ON i2.k = 'geo/' || c.code
 LEFT JOIN t ON t.k = upper(c.code) LEFT JOIN n ON n.k = lower(c.code)
 """
+
+
+def resolve_place_paths(spark: SparkSession, data_dir: str, types: tuple[str, ...] = ("County", "City")) -> DataFrame:
+    """Qualified names ('name, state, country', nearest ancestor first) of counties and cities and
+    whether each resolves to one place: 'unique', 'duplicate' (several places share the path) or
+    'missing_parent' (no state or country above the place, so the name cannot be qualified).
+
+    Ancestors come from the containment closure; each place's chain holds at most its depth's worth
+    of names, and each path group only the places that share it.
+    """
+    places = _places(spark, data_dir)
+    names = places.groupBy("place_id").agg(F.min(F.trim("name")).alias("name"), F.min("place_type").alias("place_type"))
+    parents = names.filter(F.col("place_type").isin("State", "Country")).select(
+        F.col("place_id").alias("ancestor"), F.col("name").alias("ancestor_name")
+    )
+    chains = (
+        place_closure(spark, data_dir)
+        .join(parents, "ancestor")
+        .groupBy(F.col("place").alias("place_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("depth", "ancestor_name"))).alias("chain"))
+    )
+    targets = names.filter(F.col("place_type").isin(*types)).join(chains, "place_id", "left")
+    qualified = F.when(
+        F.col("chain").isNotNull(),
+        F.concat_ws(", ", F.col("name"), F.array_join(F.transform("chain", lambda x: x["ancestor_name"]), ", ")),
+    ).otherwise(F.col("name"))
+    grouped = targets.select(
+        "place_id", qualified.alias("path"), F.col("chain").isNotNull().alias("qualified")
+    ).groupBy(F.lower("path").alias("key"), "qualified").agg(
+        F.min("path").alias("path"), F.array_sort(F.collect_set("place_id")).alias("place_ids")
+    )
+    status = (
+        F.when(~F.col("qualified"), "missing_parent").when(F.size("place_ids") > 1, "duplicate").otherwise("unique")
+    )
+    return grouped.select("path", "place_ids", F.size("place_ids").alias("places"), status.alias("status"))
+
+
+RESOLVE_PLACE_PATHS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT place_id AS child, trim(p) AS parent
+  FROM (SELECT place_id, unnest(string_split(contained_in, ',')) AS p FROM places)
+  WHERE trim(p) <> '' AND trim(p) <> place_id),
+c(place, ancestor, depth) AS (
+  SELECT child, parent, 1 FROM e
+  UNION
+  SELECT c.place, e.parent, c.depth + 1 FROM c JOIN e ON c.ancestor = e.child
+  WHERE c.place <> e.parent AND c.depth < 64),
+cl AS (SELECT place, ancestor, min(depth) AS depth FROM c GROUP BY place, ancestor),
+nm AS (SELECT place_id, min(trim(name)) AS name, min(place_type) AS place_type FROM places GROUP BY place_id),
+q AS (SELECT cl.place, string_agg(a.name, ', ' ORDER BY cl.depth, a.name) AS chain
+      FROM cl JOIN nm a ON a.place_id = cl.ancestor WHERE a.place_type IN ('State', 'Country') GROUP BY cl.place),
+t AS (SELECT nm.place_id, CASE WHEN q.chain IS NOT NULL THEN nm.name || ', ' || q.chain ELSE nm.name END AS path,
+             q.chain IS NOT NULL AS qualified
+      FROM nm LEFT JOIN q ON q.place = nm.place_id WHERE nm.place_type IN ('County', 'City')),
+g AS (SELECT lower(path) AS key, qualified, min(path) AS path, list_sort(list(DISTINCT place_id)) AS place_ids FROM t GROUP BY 1, 2)
+SELECT path, place_ids, len(place_ids) AS places,
+       CASE WHEN NOT qualified THEN 'missing_parent' WHEN len(place_ids) > 1 THEN 'duplicate' ELSE 'unique' END AS status
+FROM g
+"""
