@@ -279,3 +279,29 @@ def expand_template(df: DataFrame, template: Template) -> DataFrame:
         ]
     )
     return df.select(template.subject.alias("subject"), F.inline(triples)).filter(F.col("object").isNotNull())
+
+
+def keep_first_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], which: str = "first") -> DataFrame:
+    """The first or last whole row per key by ``order`` (ties broken by the order columns given).
+
+    One grouped ``min_by``/``max_by`` over a struct of the row: it combines on the map side, so a
+    key holding a large share of the rows never gathers in one task as a window sort would.
+    """
+    if which not in ("first", "last"):
+        raise ValueError("which must be 'first' or 'last'")
+    others = [c for c in df.columns if c not in keys]
+    pick = F.min_by if which == "first" else F.max_by
+    row = pick(F.struct(*others), F.struct(*order)).alias("_row")
+    return df.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def filter_members(df: DataFrame, column: str, keep: DataFrame | None = None, exclude: Column | None = None) -> DataFrame:
+    """Keep rows whose ``column`` value is listed in ``keep`` (a one-column table, semi join) and
+    drop rows matching ``exclude``; a null in the excluded test keeps the row, unlike a plain
+    ``!=`` filter that would drop it."""
+    if keep is not None:
+        listed = keep.select(F.col(keep.columns[0]).alias(column)).distinct()
+        df = df.join(listed, column, "left_semi")
+    if exclude is not None:
+        df = df.filter(~F.coalesce(exclude, F.lit(False)))
+    return df

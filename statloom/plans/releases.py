@@ -489,3 +489,37 @@ tr AS (SELECT subject, 'typeOf' AS predicate, 'dcs:StatVarObservation' AS object
       UNION ALL SELECT subject, 'observationPeriod', period FROM n)
 SELECT * FROM tr WHERE object IS NOT NULL"""
 )
+
+
+def keep_first_last(spark: SparkSession, data_dir: str, which: str = "first") -> DataFrame:
+    """The first written raw row of each observation key per release: smallest (source_file,
+    line_no, obs_id), the whole row kept."""
+    raw = read_table(spark, data_dir, "obs_records")
+    return ro.keep_first_last(raw, ["release", *rel.RAW_KEY], ["source_file", "line_no", "obs_id"], which)
+
+
+KEEP_FIRST_LAST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY release, variable_measured, observation_about, observation_date,
+         measurement_method, unit, observation_period ORDER BY source_file, line_no, obs_id) AS rn
+  FROM obs_records) WHERE rn = 1
+"""
+
+MEMBER_PLACE_TYPES = ("Country", "State", "County", "City")
+
+
+def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned current observations of gazetteer countries, states, counties and cities, without
+    derived aggregate rows (methods starting 'dcAggregate/'); rows without a method are kept."""
+    places = read_table(spark, data_dir, "places").filter(F.col("place_type").isin(*MEMBER_PLACE_TYPES)).select("place_id")
+    obs = observations_of(spark, data_dir)
+    return ro.filter_members(obs, "place", keep=places, exclude=F.col("method").startswith("dcAggregate/"))
+
+
+FILTER_MEMBERS_SQL = (
+    "WITH "
+    + clean_release_sql()
+    + """ SELECT * FROM clean
+WHERE place IN (SELECT place_id FROM places WHERE place_type IN ('Country', 'State', 'County', 'City'))
+  AND NOT coalesce(starts_with(method, 'dcAggregate/'), false)"""
+)
