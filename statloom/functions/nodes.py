@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.values import NUMBER_PATTERN
@@ -87,3 +87,42 @@ def id_token(value: Column) -> Column:
     parts = F.split(v, "__")
     cleaned = F.transform(parts, lambda p: upper_first(F.regexp_replace(F.trim(p), r"[^A-Za-z0-9\-]+", "")))
     return F.array_join(F.filter(cleaned, lambda p: p != ""), "Or")
+
+
+def with_quantity_parts(df: DataFrame, value: str) -> DataFrame:
+    """``quantity_parts`` and ``quantity_name`` of column ``value`` as columns lo, hi, unit, name.
+
+    The same rules as the column functions, computed in stages so that each token and test is
+    one column that later stages read, instead of one expression tree repeating them.
+    """
+    staged = df.withColumn("_tokens", F.split(F.trim(F.regexp_extract(F.col(value), r"^\[(.*)\]$", 1)), r"\s+"))
+    staged = staged.withColumns({f"_t{i}": F.try_element_at("_tokens", F.lit(i + 1)) for i in range(3)})
+    staged = staged.withColumns(
+        {f"_b{i}": F.col(f"_t{i}").rlike(NUMBER_PATTERN) | (F.col(f"_t{i}") == "-") for i in range(3)}
+        | {"_three": F.size("_tokens") == 3}
+    )
+    lo_first = F.col("_three") & F.col("_b0") & F.col("_b1") & ~F.col("_b2")
+    unit_first = F.col("_three") & ~F.col("_b0") & F.col("_b1") & F.col("_b2")
+    staged = staged.withColumns(
+        {
+            "lo_text": F.when(lo_first, F.col("_t0")).when(unit_first, F.col("_t1")),
+            "hi_text": F.when(lo_first, F.col("_t1")).when(unit_first, F.col("_t2")),
+            "unit": F.when(lo_first, F.col("_t2")).when(unit_first, F.col("_t0")),
+        }
+    )
+    ok = F.col("lo_text").isNotNull() & ~((F.col("lo_text") == "-") & (F.col("hi_text") == "-"))
+    staged = staged.withColumn("_ok", ok)
+    parts = F.struct(
+        F.when(F.col("_ok"), F.col("lo_text")).alias("lo_text"),
+        F.when(F.col("_ok"), F.col("hi_text")).alias("hi_text"),
+        F.when(F.col("_ok"), F.col("unit")).alias("unit"),
+    )
+    staged = staged.withColumns(
+        {
+            "lo": F.when(F.col("_ok") & (F.col("lo_text") != "-"), F.col("lo_text").try_cast("double")),
+            "hi": F.when(F.col("_ok") & (F.col("hi_text") != "-"), F.col("hi_text").try_cast("double")),
+            "_parts": parts,
+        }
+    )
+    staged = staged.withColumn("name", quantity_name(F.col("_parts"))).withColumn("unit", F.col("_parts.unit"))
+    return staged.drop("_tokens", "_t0", "_t1", "_t2", "_b0", "_b1", "_b2", "_three", "_ok", "_parts", "lo_text", "hi_text")

@@ -196,14 +196,7 @@ def normalize_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("value").isNotNull() & N.is_bracketed(F.col("value")))
         .distinct()
     )
-    parts = N.quantity_parts(F.col("value"))
-    return values.select(
-        "value",
-        parts["lo"].alias("lo"),
-        parts["hi"].alias("hi"),
-        parts["unit"].alias("unit"),
-        N.quantity_name(parts).alias("name"),
-    )
+    return N.with_quantity_parts(values, "value").select("value", "lo", "hi", "unit", "name")
 
 
 def audit_variable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

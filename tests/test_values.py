@@ -92,3 +92,21 @@ def test_quantity_names(spark):
         "[10 Years]": None,
         "[- - Years]": None,
     }
+
+
+def test_staged_quantity_parts_equal_the_column_rules(spark):
+    from statloom.functions import nodes as N
+
+    # Made-up quantity texts: both token orders, open ends, both ends open, non-ranges and junk.
+    texts = ["[25 34 Years]", "[Years 18 24]", "[- 5 Years]", "[1990 - Date]", "[- - Years]", "[abc]", "[1 2 3]",
+             "[ 10   20 USDollar ]", "[x y z]", "[]"]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    parts = N.quantity_parts(F.col("value"))
+    old = df.select("value", parts["lo"].alias("lo"), parts["hi"].alias("hi"), parts["unit"].alias("unit"),
+                    N.quantity_name(parts).alias("name"))
+    new = N.with_quantity_parts(df, "value").select("value", "lo", "hi", "unit", "name")
+    assert sorted(map(tuple, old.collect()), key=str) == sorted(map(tuple, new.collect()), key=str)
+    got = {r["value"]: r["name"] for r in new.collect()}
+    assert got["[25 34 Years]"] == "25To34Years" and got["[Years 18 24]"] == "18To24Years"
+    assert got["[- 5 Years]"] == "5OrLessYears" and got["[1990 - Date]"] == "1990OrLaterDate"
+    assert got["[- - Years]"] is None and got["[abc]"] is None
