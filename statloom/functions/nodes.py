@@ -34,31 +34,55 @@ def is_bracketed(value: Column) -> Column:
     return value.rlike(r"^\[.*\]$")
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` bound once to a lambda variable (a one-element transform), so
+    a body that reads it several times does not copy its expression tree each time."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def quantity_parts(value: Column) -> Column:
     """``struct<lo, hi, unit, lo_text, hi_text>`` of a bracketed quantity or range, nulls if not one.
 
     The tokens inside the brackets are lo, hi, unit, or unit, lo, hi; ``-`` marks an open end.
     """
-    tokens = F.split(F.trim(F.regexp_extract(value, r"^\[(.*)\]$", 1)), r"\s+")
-    t0, t1, t2 = (F.try_element_at(tokens, F.lit(i)) for i in (1, 2, 3))
 
     def bound(t: Column) -> Column:
         return t.rlike(NUMBER_PATTERN) | (t == "-")
 
-    three = F.size(tokens) == 3
-    lo_first = three & bound(t0) & bound(t1) & ~bound(t2)
-    unit_first = three & ~bound(t0) & bound(t1) & bound(t2)
-    lo_text = F.when(lo_first, t0).when(unit_first, t1)
-    hi_text = F.when(lo_first, t1).when(unit_first, t2)
-    unit = F.when(lo_first, t2).when(unit_first, t0)
-    ok = (lo_first | unit_first) & ~((lo_text == "-") & (hi_text == "-"))
-    return F.struct(
-        F.when(ok & (lo_text != "-"), lo_text.try_cast("double")).alias("lo"),
-        F.when(ok & (hi_text != "-"), hi_text.try_cast("double")).alias("hi"),
-        F.when(ok, unit).alias("unit"),
-        F.when(ok, lo_text).alias("lo_text"),
-        F.when(ok, hi_text).alias("hi_text"),
-    )
+    def from_tokens(tokens: Column) -> Column:
+        t0, t1, t2 = (F.try_element_at(tokens, F.lit(i)) for i in (1, 2, 3))
+        return let(
+            F.struct(
+                t0.alias("t0"), t1.alias("t1"), t2.alias("t2"),
+                bound(t0).alias("b0"), bound(t1).alias("b1"), bound(t2).alias("b2"),
+                (F.size(tokens) == 3).alias("three"),
+            ),
+            from_flags,
+        )
+
+    def from_flags(k: Column) -> Column:
+        lo_first = k["three"] & k["b0"] & k["b1"] & ~k["b2"]
+        unit_first = k["three"] & ~k["b0"] & k["b1"] & k["b2"]
+        return let(
+            F.struct(
+                F.when(lo_first, k["t0"]).when(unit_first, k["t1"]).alias("lo_text"),
+                F.when(lo_first, k["t1"]).when(unit_first, k["t2"]).alias("hi_text"),
+                F.when(lo_first, k["t2"]).when(unit_first, k["t0"]).alias("unit"),
+            ),
+            from_texts,
+        )
+
+    def from_texts(x: Column) -> Column:
+        ok = x["lo_text"].isNotNull() & ~((x["lo_text"] == "-") & (x["hi_text"] == "-"))
+        return F.struct(
+            F.when(ok & (x["lo_text"] != "-"), x["lo_text"].try_cast("double")).alias("lo"),
+            F.when(ok & (x["hi_text"] != "-"), x["hi_text"].try_cast("double")).alias("hi"),
+            F.when(ok, x["unit"]).alias("unit"),
+            F.when(ok, x["lo_text"]).alias("lo_text"),
+            F.when(ok, x["hi_text"]).alias("hi_text"),
+        )
+
+    return let(F.split(F.trim(F.regexp_extract(value, r"^\[(.*)\]$", 1)), r"\s+"), from_tokens)
 
 
 def upper_first(text: Column) -> Column:
@@ -67,17 +91,21 @@ def upper_first(text: Column) -> Column:
 
 def quantity_name(parts: Column) -> Column:
     """``10To20Years``, ``65OrMoreYears``, ``5OrLessYears``; dates use Later and Earlier."""
-    unit = upper_first(parts["unit"])
-    is_date = unit == "Date"
-    more = F.when(is_date, F.lit("OrLater")).otherwise(F.lit("OrMore"))
-    less = F.when(is_date, F.lit("OrEarlier")).otherwise(F.lit("OrLess"))
-    lo, hi = parts["lo_text"], parts["hi_text"]
-    return (
-        F.when(lo.isNull(), F.lit(None).cast("string"))
-        .when(hi == "-", F.concat(lo, more, unit))
-        .when(lo == "-", F.concat(hi, less, unit))
-        .otherwise(F.concat(lo, F.lit("To"), hi, unit))
-    )
+
+    def name(p: Column) -> Column:
+        unit = upper_first(p["unit"])
+        is_date = unit == "Date"
+        more = F.when(is_date, F.lit("OrLater")).otherwise(F.lit("OrMore"))
+        less = F.when(is_date, F.lit("OrEarlier")).otherwise(F.lit("OrLess"))
+        lo, hi = p["lo_text"], p["hi_text"]
+        return (
+            F.when(lo.isNull(), F.lit(None).cast("string"))
+            .when(hi == "-", F.concat(lo, more, unit))
+            .when(lo == "-", F.concat(hi, less, unit))
+            .otherwise(F.concat(lo, F.lit("To"), hi, unit))
+        )
+
+    return let(parts, name)
 
 
 def id_token(value: Column) -> Column:
