@@ -32,13 +32,12 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """All (place, ancestor, depth) pairs reachable by one or more edges; depth is the shortest path.
 
     Cycles end because pairs already found are never extended again; a place is never its own
-    ancestor.
+    ancestor. The edges and each round's frontier are checkpointed once; the closure is the union
+    of the checkpointed frontiers, so its plan is one scan per round and is never rewritten.
     """
-    e = edges.select(F.col("child").alias("mid"), F.col("parent").alias("ancestor"))
-    closure = cut_lineage(
-        edges.select(F.col("child").alias("place"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
-    )
-    frontier = closure
+    e = cut_lineage(edges.select(F.col("child").alias("mid"), F.col("parent").alias("ancestor")))
+    frontier = e.select(F.col("mid").alias("place"), "ancestor", F.lit(1).alias("depth"))
+    closure = frontier
     for depth in range(2, max_rounds + 2):
         step = (
             frontier.select("place", F.col("ancestor").alias("mid"))
@@ -52,5 +51,5 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         frontier = cut_lineage(step)
         if frontier.isEmpty():
             break
-        closure = cut_lineage(closure.unionByName(frontier))
+        closure = closure.unionByName(frontier)
     return closure
