@@ -259,3 +259,35 @@ SELECT facility_id, year, parent_company_name, CASE WHEN ok THEN 'rendered' ELSE
   ELSE '' END AS text
 FROM l
 """
+
+
+def build_relation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership edges oriented from facility to owning company, with the year and share as evidence.
+
+    The facility end resolves to the facility place observed in either release ('facility/<id>'),
+    the company end to its registry entity (records sharing a name or address key). A pair with an
+    unresolved end is dropped. Name variants of one company on one facility and year become one
+    edge with the largest share; a missing share counts as 100.
+    """
+    cols = ["parent_company_name", "parent_co_street_address", "parent_co_zip"]
+    own = _owners(spark, data_dir).distinct()
+    registry = merge_entity_registry(spark, data_dir)
+    cond = [own[c].eqNullSafe(registry[c]) for c in cols]
+    resolved = own.join(registry, cond).select(
+        F.concat(F.lit("facility/"), F.trim(own["facility_id"])).alias("facility"),
+        registry["entity"].alias("company"),
+        own["year"],
+        F.coalesce(own["parent_co_percent_own"], F.lit(100.0)).alias("share"),
+        own["parent_company_name"].alias("name"),
+    )
+    observed = (
+        read_table(spark, data_dir, "obs_records")
+        .select(F.col("observation_about").alias("facility"))
+        .filter(F.col("facility").startswith("facility/"))
+        .distinct()
+    )
+    return (
+        resolved.join(observed, "facility", "left_semi")
+        .groupBy("facility", "company", "year")
+        .agg(F.max("share").alias("share"), F.count_distinct("name").alias("name_variants"))
+    )

@@ -71,3 +71,33 @@ def test_event_series_and_names_follow_the_members(spark, sf_dir, boxes):
     named = {r["event_id"]: r["place_id"] for r in events.name_events(spark, sf_dir).collect()}
     assert set(named) == set(members["event_id"])
     assert {e: p for e, p in named.items() if p is not None} == best
+
+
+def test_relation_edges_equal_a_pandas_join(spark, sf_dir):
+    from statloom.plans import organisations as org
+
+    own = org._owners(spark, sf_dir).distinct().toPandas()
+    reg = org.merge_entity_registry(spark, sf_dir).toPandas()
+    cols = ["parent_company_name", "parent_co_street_address", "parent_co_zip"]
+    key = lambda df: df[cols].astype(object).where(df[cols].notna(), "<null>").agg("|".join, axis=1)
+    own["k"], reg["k"] = key(own), key(reg)
+    joined = own.merge(reg[["k", "entity"]], on="k")
+    observed = set(
+        org.read_table(spark, sf_dir, "obs_records").select("observation_about").distinct().toPandas()["observation_about"].dropna()
+    )
+    joined["facility"] = "facility/" + joined["facility_id"].str.strip()
+    joined = joined[joined["facility"].isin(observed)]
+    joined["share"] = joined["parent_co_percent_own"].fillna(100.0)
+    want = joined.groupby(["facility", "entity", "year"], dropna=False).agg(
+        share=("share", "max"), name_variants=("parent_company_name", "nunique")
+    )
+    got = org.build_relation_edges(spark, sf_dir).toPandas().rename(columns={"company": "entity"})
+
+    def rows(df):
+        return sorted(
+            (r.facility, r.entity, -1 if pd.isna(r.year) else int(r.year), round(float(r.share), 6), int(r.name_variants))
+            for r in df.itertuples(index=False)
+        )
+
+    assert len(got) > 0
+    assert rows(got) == rows(want.reset_index())
