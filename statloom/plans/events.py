@@ -275,3 +275,20 @@ def name_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event outlines simplified at 0.01, 0.05 and 0.1 degrees, with vertex counts."""
     return ev.simplify_boundaries(ev.dissolve_footprints(event_members(spark, data_dir)))
+
+
+def write_feature_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event outlines written as one GeoJSON feature sequence per region (the region named for the
+    event, or 'none'), rings oriented exterior-first, and read back."""
+    from statloom.sources.geo import read_geo_features
+    from statloom.sources.geo import write_feature_collections as write_features
+
+    members = event_members(spark, data_dir)
+    outlines = ev.dissolve_footprints(members)
+    names = name_events(spark, data_dir).select("event_id", "place_id", "name")
+    features = outlines.join(names, "event_id").select(
+        F.col("event_id").alias("id"), "name", "rings", F.regexp_replace(F.col("place_id"), "/", "_").alias("region")
+    )
+    out = work_dir(spark, "feature_collections")
+    write_features(features, out)
+    return read_geo_features(spark, out)
