@@ -305,3 +305,17 @@ def filter_members(df: DataFrame, column: str, keep: DataFrame | None = None, ex
     if exclude is not None:
         df = df.filter(~F.coalesce(exclude, F.lit(False)))
     return df
+
+
+def cube_to_observations(
+    df: DataFrame, keys: Sequence[str], cube: str, first_year: str, quantile_names: Mapping[int, str]
+) -> DataFrame:
+    """Flatten ``cube`` (array over years of arrays over quantiles) into one row per key, year and
+    named quantile; year i is ``first_year + i``; only the quantile positions in
+    ``quantile_names`` are kept, under their names. Nulls in the cube are dropped."""
+    names = F.create_map(*[F.lit(x) for kv in quantile_names.items() for x in kv])
+    years = df.select(*keys, first_year, F.posexplode(cube).alias("year_index", "values"))
+    cells = years.select(*keys, (F.col(first_year) + F.col("year_index")).alias("year"), F.posexplode("values").alias("q", "value"))
+    return cells.select(*keys, "year", F.element_at(names, F.col("q")).alias("quantile"), "value").filter(
+        F.col("quantile").isNotNull() & F.col("value").isNotNull()
+    )

@@ -450,3 +450,41 @@ def zonal_mean(spark: SparkSession, data_dir: str, region_type: str = "State") -
             F.count_distinct("grid_id").alias("points"),
         )
     )
+
+
+CUBE_QUANTILES = [0.05, 0.17, 0.5, 0.83, 0.95, 0.99]
+# The five kept quantiles of the cube and their names: position in CUBE_QUANTILES -> name.
+KEPT_QUANTILES = {0: "p05", 1: "p17", 2: "p50", 3: "p83", 4: "p95"}
+
+
+def yearly_quantiles(grid: DataFrame) -> DataFrame:
+    """Per grid point and year, the CUBE_QUANTILES of daily maximum temperature (approximate)."""
+    return grid.groupBy("grid_id", F.year("obs_day").alias("year")).agg(
+        F.percentile_approx("tmax_c", CUBE_QUANTILES, 10000).alias("q")
+    )
+
+
+def quantile_cubes(grid: DataFrame) -> DataFrame:
+    """Per grid point, a dense year-by-quantile array from its first to its last year (a year
+    without data is an array of nulls); a point holds at most a calendar's worth of years."""
+    per_year = yearly_quantiles(grid)
+    span = per_year.groupBy("grid_id").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.map_from_entries(F.collect_list(F.struct("year", "q"))).alias("by_year"),
+    )
+    empty = F.array_repeat(F.lit(None).cast("double"), len(CUBE_QUANTILES))
+    return span.select(
+        "grid_id",
+        "first_year",
+        F.transform(
+            F.sequence("first_year", "last_year"), lambda y: F.coalesce(F.element_at("by_year", y), empty)
+        ).alias("cube"),
+    )
+
+
+def cube_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly temperature quantile cubes of the grid points flattened into observations of five
+    named quantiles per point and year."""
+    cubes = quantile_cubes(_grid(spark, data_dir))
+    return ro.cube_to_observations(cubes, ["grid_id"], "cube", "first_year", KEPT_QUANTILES)

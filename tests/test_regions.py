@@ -101,3 +101,18 @@ def test_relation_edges_equal_a_pandas_join(spark, sf_dir):
 
     assert len(got) > 0
     assert rows(got) == rows(want.reset_index())
+
+
+def test_quantile_cube_flattens_to_the_long_form(spark, sf_dir):
+    got = climate.cube_to_observations(spark, sf_dir).toPandas()
+    long = climate.yearly_quantiles(climate._grid(spark, sf_dir)).toPandas()
+    want = sorted(
+        (r.grid_id, int(r.year), name, round(float(r.q[i]), 6))
+        for r in long.itertuples(index=False)
+        if r.q is not None
+        for i, name in climate.KEPT_QUANTILES.items()
+        if r.q[i] is not None and not np.isnan(r.q[i])
+    )
+    assert len(want) > 0
+    assert sorted((r.grid_id, int(r.year), r.quantile, round(float(r.value), 6)) for r in got.itertuples(index=False)) == want
+    assert set(got["quantile"]) == set(climate.KEPT_QUANTILES.values())
