@@ -94,3 +94,13 @@ def test_feature_rings_are_oriented_and_broken_features_skipped(spark):
     area = lambda ring: sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring[:-1], ring[1:]))
     assert area(outer) > 0 and area(hole) < 0
     assert sorted(map(tuple, outer)) == sorted(map(tuple, clockwise))
+
+
+def test_stanza_records_keep_repeated_tags_and_drop_comments(spark):
+    folder = tempfile.mkdtemp(prefix="statloom-stanza-")
+    # Made-up ontology-style records: repeated is_a tags, a trailing comment, a header-less block.
+    _write(folder, "t.txt", "[Term]\nid: T:1\nname: first term\nis_a: T:0 ! root\nis_a: T:9\n\n[Typedef]\nid: part_of\n\nid: orphan\n")
+    rows = {r["kind"]: r["tags"] for r in files.read_stanza_records(spark, folder).collect()}
+    assert set(rows) == {"Term", "Typedef"}
+    assert rows["Term"]["is_a"] == ["T:0", "T:9"]
+    assert rows["Term"]["name"] == ["first term"] and rows["Typedef"]["id"] == ["part_of"]
