@@ -196,3 +196,17 @@ def test_slice_per_file_over_many_partitions_equals_one_window(spark):
     want = df.withColumn("row_in_file", F.row_number().over(w)).filter(F.col("row_in_file").between(4, 43))
     assert got.count() == 120
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_section_headings_fold_two_levels(spark):
+    from statloom.plans.sheets import fold_section_headers
+    from statloom.sources.tables import SCHEMAS
+
+    # A made-up sheet: title, subtitle, a table, a new section heading, another table row, footnote.
+    rows = [
+        (0, 0, "Wages"), (1, 0, "Hourly"), (2, 0, "state"), (2, 1, "2020"), (3, 0, "A"), (3, 1, "1.0"),
+        (5, 0, "Weekly"), (6, 0, "B"), (6, 1, "2.0"), (8, 0, "Source: made up"),
+    ]
+    cells = spark.createDataFrame([("w.xlsx", "T1", r, c, t) for r, c, t in rows], SCHEMAS["sheet_cells"])
+    got = {r["row_idx"]: r["folded_label"] for r in fold_section_headers(cells).collect()}
+    assert got == {2: "Wages > Hourly > state", 3: "Wages > Hourly > A", 6: "Weekly > B"}
