@@ -236,9 +236,13 @@ def overlay_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each hazard event after the region holding most of its area, listing that region's
     ancestors nearest first; an event outside every region is named after its first cell."""
+    return names_of_events(spark, data_dir, event_members(spark, data_dir))
+
+
+def names_of_events(spark: SparkSession, data_dir: str, members: DataFrame) -> DataFrame:
+    """``name_events`` over a given event membership table."""
     from statloom.plans.places import _places, place_closure
 
-    members = event_members(spark, data_dir)
     closure = cut_lineage(place_closure(spark, data_dir))
     per_cell = members.groupBy("event_id", "cell", "cell_id").agg(F.max("area").alias("area"))
     regions = _cell_regions(spark, data_dir, per_cell, closure=closure)
@@ -283,9 +287,9 @@ def write_feature_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     from statloom.sources.geo import read_geo_features
     from statloom.sources.geo import write_feature_collections as write_features
 
-    members = event_members(spark, data_dir)
+    members = cut_lineage(event_members(spark, data_dir))
     outlines = ev.dissolve_footprints(members)
-    names = name_events(spark, data_dir).select("event_id", "place_id", "name")
+    names = names_of_events(spark, data_dir, members).select("event_id", "place_id", "name")
     features = outlines.join(names, "event_id").select(
         F.col("event_id").alias("id"), "name", "rings", F.regexp_replace(F.col("place_id"), "/", "_").alias("region")
     )
