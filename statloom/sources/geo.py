@@ -1,8 +1,9 @@
 """GeoJSON features: consistent ring direction, a writer of one collection per region, a reader.
 
 A region's collection is written as GeoJSON text sequences (one Feature per line, RFC 8142) in the
-region's own folder, so no collection is ever assembled in one task or on the driver, however
-many features a region holds. The reader takes any folder of such lines.
+region's own folder. Every task writes its own rows into the folders of the regions it holds, so a
+region with most of the features is still written in parallel (as several files) and no
+collection is ever assembled in one task or on the driver. The reader takes any folder of lines.
 """
 
 from __future__ import annotations
@@ -54,7 +55,6 @@ def write_feature_collections(features: DataFrame, path: str, region: str = "reg
     )
     (
         features.select(F.coalesce(F.col(region), F.lit("none")).alias(region), feature.alias("value"))
-        .repartition(region)
         .write.mode("overwrite")
         .partitionBy(region)
         .text(path)
