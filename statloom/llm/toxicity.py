@@ -42,7 +42,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def telling_features(positives: list[np.ndarray], unlabelled: list[np.ndarray], size: int, least: float = 4.0) -> np.ndarray:
+def telling_features(positives: list[np.ndarray], unlabelled: list[np.ndarray], size: int, least: float = 5.0) -> np.ndarray:
     """Which features are three times as common in the positives as in the rest, by ``least`` standard errors.
 
     Without this choice the many rare words of either sample outweigh the few that mark toxic text.
