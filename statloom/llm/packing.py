@@ -9,8 +9,8 @@ holds more than a bounded number of items.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm.texts import groups, segments
+from statloom.llm.texts import segments
 from statloom.runtime import cut_lineage, ship_by_value
 from statloom.sources.tables import read_table
 
@@ -32,50 +32,56 @@ CAPACITY = 2048
 SLACK = 0.005
 #: Partitions merged into one in each round, and the most pieces that one partition should hold.
 FAN_IN, PIECES = 16, 1_000_000
-#: Words that one task keeps the ids of.
-CACHED = 300_000
-
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_UNCLEAR_SPACE = re.compile(r"\s (?!\S)")
+#: How byte-level tokenizers split a text into words before they merge.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long, filled long"
 
 
-class WordTokens:
-    """Token ids of texts under a byte-level BPE tokenizer, with a cache of ids by word.
+class ByteTokens:
+    """Token ids of texts under a byte-level BPE tokenizer, as little-endian 32-bit bytes.
 
-    Such a tokenizer never merges across a single space between two words, so the ids of a text are
-    those of its words, each with the space before it. Ids are kept as little-endian 32-bit bytes.
+    The definition is that of the tokenizers library. Where its merges come in the order of their
+    ids, which is what tiktoken expects, tiktoken gives the same ids several times faster; any other
+    definition is run by its own library.
     """
 
     def __init__(self, definition: str) -> None:
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        parsed = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def ids(self, texts: list[str], opening: bool = True) -> list[bytes]:
-        """Ids of each text; without ``opening``, as they are behind a space."""
-        if any(special in text for special in self.special for text in texts):
-            return self._encode([text if opening else f" {text}" for text in texts])
-        split = [_SINGLE_SPACE.split(text) if _UNCLEAR_SPACE.search(text) else text.split(" ") for text in texts]
-        first = self._encode([words[0] if opening else f" {words[0]}" for words in split])
-        missing = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(missing) > CACHED:
-            self.known = {}
-            missing = list(set().union(*split))
-        self.known.update(zip(missing, self._encode([f" {word}" for word in missing])))
-        return [head + b"".join(map(self.known.__getitem__, words[1:])) for head, words in zip(first, split)]
-
-    def all_ids(self, texts: list[str]) -> list[bytes]:
-        if len(texts) == 1 and not any(special in texts[0] for special in self.special):
-            return [b"".join(self.ids([part], i == 0)[0] for i, part in enumerate(segments(texts[0])))]
-        return self.ids(texts)
+        self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self.fast = None
+        vocabulary = {token: number for token, number in parsed["model"]["vocab"].items() if token not in self.special}
+        merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in parsed["model"]["merges"]]
+        in_order = [vocabulary.get(token) for token in merged] == list(range(256, 256 + len(merged)))
+        if in_order and not parsed["normalizer"] and parsed["pre_tokenizer"] == _BYTE_LEVEL:
+            spelled = {char: byte for byte, char in zip(_printable_bytes(), map(chr, _printable_points()))}
+            ranks = {bytes(spelled[char] for char in token): number for token, number in vocabulary.items()}
+            self.fast = Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+
+    def ids(self, text: str) -> bytes:
+        if not self.fast:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        parts = [text] if any(special in text for special in self.special) else segments(text)
+        encoded = [part if i == 0 else f" {part}" for i, part in enumerate(parts)]
+        return b"".join(self.fast.encode_to_numpy(part, allowed_special="all").tobytes() for part in encoded)
+
+
+def _printable_bytes() -> list[int]:
+    """All bytes, those that byte-level tokenizers spell as themselves first."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return plain + [byte for byte in range(256) if byte not in plain]
+
+
+def _printable_points() -> list[int]:
+    """The code points that spell the bytes of ``_printable_bytes``."""
+    plain = _printable_bytes()[:188]
+    return plain + list(range(0x100, 0x100 + 256 - len(plain)))
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -88,12 +94,12 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_i
     """The pieces of every (doc_id, text), tokenised whole and closed by ``end_id``; null is empty."""
 
     def tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(tokenizer)
+        tokens = ByteTokens(tokenizer)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             rows = []
-            texts = (ids + end for run in groups(batch["text"]) for ids in words.all_ids(run))
-            for doc_id, ids in zip(batch["doc_id"].astype("object"), texts):
+            for doc_id, text in zip(batch["doc_id"].astype("object"), batch["text"]):
+                ids = tokens.ids(text or "") + end
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
