@@ -6,9 +6,11 @@ two documents as often as their weighted Jaccard similarity says. The samples ar
 documents that agree in a band are compared on their full shingle sets, and those that are similar
 enough join one class.
 
-Exact copies are collapsed before. In each band group every document is compared with one centre
-only, and those that differ from it choose a new centre among themselves, until none is left; so a
-group of many copies costs one comparison for each member, not one for each pair.
+Exact copies are collapsed before. In each band group every document is first compared with one
+centre, so a group of many copies costs one comparison for each member, not one for each pair. Those
+that differ from the centre mostly share no more than a common passage. They are grouped again by two
+bands at once, which similar documents nearly always share, and compared with more and more centres
+until none is left.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.grams import word_hashes
@@ -30,6 +32,8 @@ from statloom.sources.tables import read_table
 WORDS, SIMILARITY = 5, 0.8
 #: Samples in a band, and bands: a pair with similarity 0.8 is compared with a chance of 99.9 %.
 ROWS, BANDS = 3, 10
+#: How many times more centres a band group has in each further round.
+GROWTH = 2
 #: Document frequencies are counted in 2 ** BITS buckets of shingles.
 BITS = 20
 
@@ -168,6 +172,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return sides.select("node", "centre", "text", "centre_text").mapInPandas(compared, "node long, centre long")
 
 
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows of (node, band, hash) whose band group has more than one node."""
+    groups = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return members.join(groups, ["band", "hash"])
+
+
+def _band_pairs(members: DataFrame) -> DataFrame:
+    """Regroup the nodes by every two bands that they are in, numbered as further bands."""
+    other = members.select("node", F.col("band").alias("second"), F.col("hash").alias("second_hash"))
+    both = members.join(other, "node").where("band < second")
+    return both.select("node", (F.col("band") * BANDS + F.col("second") + BANDS).alias("band"), F.xxhash64("hash", "second_hash").alias("hash"))
+
+
 def classes(documents: DataFrame) -> DataFrame:
     """The near-duplicate class of every row of ``documents`` with doc_id and text.
 
@@ -181,17 +198,20 @@ def classes(documents: DataFrame) -> DataFrame:
     rows = cut_lineage(_banded(texts, idf))
     nodes = cut_lineage(rows.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")).where("node is not null"))
     member = nodes.where("bands is not null").select("node", F.posexplode("bands").alias("band", "hash"))
-    shared = member.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    left = cut_lineage(member.join(shared, ["band", "hash"]))
+    left = cut_lineage(_shared(member))
     compared = left.select("node").distinct().join(nodes, "node").select("node", F.col("node").alias("doc_id"), "text_key")
     compared = cut_lineage(texts.join(compared, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("node", "text"))
-    links = []
+    links, width = [], 1
     while not left.isEmpty():
-        centres = left.groupBy("band", "hash").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-        placed = left.join(centres, ["band", "hash"]).where("node <> centre")
+        nth = F.row_number().over(Window.partitionBy("band", "hash").orderBy("node"))
+        centres = left.withColumn("nth", nth).where(F.col("nth") <= width).select("band", "hash", F.col("node").alias("centre"))
+        placed = left.join(centres, ["band", "hash"]).where("node > centre")
         found = cut_lineage(_similar(placed.select("node", "centre").distinct(), compared, idf))
         links.append(found)
-        left = cut_lineage(placed.join(found, ["node", "centre"], "left_anti").select("band", "hash", "node"))
+        done = placed.join(found, ["node", "centre"]).select("band", "hash", "node").union(centres)
+        left = left.join(done, ["band", "hash", "node"], "left_anti")
+        left = cut_lineage(_shared(_band_pairs(left)) if width == 1 else left)
+        width *= GROWTH
     label = nodes.select("node", F.col("node").alias("label"))
     if links:
         links = reduce(DataFrame.union, links)
