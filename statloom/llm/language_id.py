@@ -24,7 +24,7 @@ from statloom.runtime import ship_by_value
 from statloom.sources.tables import read_table
 
 #: Rows of each language in the bounded training sample.
-PER_LANGUAGE = 1500
+PER_LANGUAGE = 1000
 SIZES, BITS = (1, 2, 3), 15
 UNDETERMINED = "und"
 
@@ -120,7 +120,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
             {"languages": [model.languages], "idf": [model.idf.tobytes()], "weights": [model.weights.tobytes()], "temperature": [model.temperature]}
         )
 
-    sample = labelled.where("lang is not null").select("doc_id", "text", "lang").join(chosen, "doc_id")
+    sample = labelled.where("lang is not null").select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
     sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     fitted = sample.mapInPandas(train, "languages array<string>, idf binary, weights binary, temperature double").first()
     if fitted is None:
