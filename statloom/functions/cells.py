@@ -120,8 +120,11 @@ def cell_to_hex(cell: Column) -> Column:
 
 
 def clean_cell_text(text: Column) -> Column:
-    """Lower-case a received cell id and right-pad it with zeros to ``0x`` plus 16 digits."""
-    return F.rpad(F.lower(F.trim(text)), 18, "0")
+    """Lower-case a received cell id and right-pad it with zeros to ``0x`` plus 16 digits.
+
+    A longer text is no cell id and gives null.
+    """
+    return F.when(F.length(F.trim(text)) <= 18, F.rpad(F.lower(F.trim(text)), 18, "0"))
 
 
 def degree_grid_id(lat: Column, lng: Column, degrees: int = 1) -> Column:

@@ -49,17 +49,6 @@ def match_key(names: pd.Series) -> pd.Series:
     return names.map(match_key_text, na_action="ignore")
 
 
-@F.pandas_udf(StringType())
-def pascal_id(names: pd.Series) -> pd.Series:
-    return names.map(lambda n: pascal_text(match_key_text(n)), na_action="ignore")
-
-
-def with_match_keys(df: DataFrame, column: str, key_column: str = "match_key") -> DataFrame:
-    """Add the match key of ``column``, computing it once per distinct value."""
-    keys = df.select(column).where(F.col(column).isNotNull()).distinct().withColumn(key_column, match_key(column))
-    return df.join(keys, on=column, how="left")
-
-
 def name_keys(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of ``column`` with their match key and PascalCase id."""
     distinct = df.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()

@@ -24,7 +24,10 @@ _NORMAL = NormalDist()
 
 
 def lower_gamma_regularized(a: float, x: float) -> float:
-    """P(a, x) by its series for x < a + 1, else by the continued fraction of Q(a, x)."""
+    """P(a, x) by its series for x < a + 1, else by the continued fraction of Q(a, x).
+
+    NaN if neither converges within 500 terms.
+    """
     if x <= 0:
         return 0.0
     gln = math.lgamma(a)
@@ -37,6 +40,8 @@ def lower_gamma_regularized(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * _EPS:
                 break
+        else:
+            return math.nan
         return total * math.exp(-x + a * math.log(x) - gln)
     b = x + 1 - a
     c = 1.0 / 1e-300
@@ -54,15 +59,20 @@ def lower_gamma_regularized(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1) < _EPS:
             break
+    else:
+        return math.nan
     return 1.0 - math.exp(-x + a * math.log(x) - gln) * h
 
 
 def spi_value(x: float, shape: float, scale: float, zero_share: float) -> float | None:
+    """The normal quantile of the probability of ``x``, kept within one in a million of 0 and 1."""
     if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in (x, shape, scale, zero_share)):
         return None
     if shape <= 0 or scale <= 0:
         return None
     h = zero_share + (1 - zero_share) * lower_gamma_regularized(shape, x / scale) if x > 0 else zero_share
+    if math.isnan(h):
+        return None
     h = min(max(h, 1e-6), 1 - 1e-6)
     return _NORMAL.inv_cdf(h)
 

@@ -15,7 +15,7 @@ from statloom.runtime import cut_lineage
 
 
 def min_label_components(
-    edges: DataFrame, labels: DataFrame, max_rounds: int = 100, labels_are_nodes: bool = False
+    edges: DataFrame, labels: DataFrame, labels_are_nodes: bool = False
 ) -> DataFrame:
     """Propagate the minimum ``label`` of (node, label) across (node, key) edges.
 
@@ -25,7 +25,7 @@ def min_label_components(
     """
     edges = cut_lineage(edges.select("node", "key").distinct())
     current = cut_lineage(labels.select("node", "label"))
-    for rounds in range(1, max_rounds + 1):
+    while True:
         key_min = edges.join(current, "node").groupBy("key").agg(F.min("label").alias("kl"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
         updated = (
@@ -43,4 +43,3 @@ def min_label_components(
         if updated.filter(F.col("changed")).isEmpty():
             return updated.select("node", "label")
         current = updated.select("node", "label")
-    return current

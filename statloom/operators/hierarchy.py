@@ -9,6 +9,8 @@ folder, which bounds the plan size and lets a lost executor recompute only the l
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def containment_edges(places: DataFrame) -> DataFrame:
     )
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (place, ancestor, depth) pairs reachable by one or more edges; depth is the shortest path.
 
     Cycles end because pairs already found are never extended again; a place is never its own
@@ -38,7 +40,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = cut_lineage(edges.select(F.col("child").alias("mid"), F.col("parent").alias("ancestor")))
     frontier = e.select(F.col("mid").alias("place"), "ancestor", F.lit(1).alias("depth"))
     closure = frontier
-    for depth in range(2, max_rounds + 2):
+    for depth in count(2):
         step = (
             frontier.select("place", F.col("ancestor").alias("mid"))
             .join(e, "mid")
@@ -50,6 +52,5 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         frontier = cut_lineage(step)
         if frontier.isEmpty():
-            break
+            return closure
         closure = closure.unionByName(frontier)
-    return closure

@@ -11,7 +11,6 @@ token (inside the same block) are scored, by an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import difflib
-import math
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,32 +30,32 @@ def sequence_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
 def char_tokens(df: DataFrame, text: str) -> DataFrame:
     """One (id, token) row per character occurrence: ``c#k`` is the k-th occurrence of ``c``."""
     chars = df.select("id", "block", F.posexplode(F.split(F.col(text), "")).alias("pos", "ch")).filter(F.col("ch") != "")
-    w = Window.partitionBy("id", "ch").orderBy("pos")
+    w = Window.partitionBy("block", "id", "ch").orderBy("pos")
     return chars.select("id", "block", F.concat(F.col("ch"), F.lit("#"), F.row_number().over(w).cast("string")).alias("token"))
 
 
 def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
     """Pairs (id_a, id_b, ratio) within a block whose ratio(text_a, text_b) is at least ``threshold``.
 
-    ``names`` has columns id, block and text. Pairs are ordered (id_a < id_b) and the ratio is taken
+    ``names`` has columns id, block and text; an id may be in several blocks, once in each. Pairs are ordered (id_a < id_b) and the ratio is taken
     on the texts in that order, since difflib's ratio is not symmetric.
     """
     t = float(threshold)
     base = names.select("id", "block", "text").withColumn("n", F.length("text"))
     toks = char_tokens(base, "text")
     freq = toks.groupBy("token").agg(F.count(F.lit(1)).alias("f"))
-    ranked = toks.join(freq, "token").join(base.select("id", "n"), "id")
-    w = Window.partitionBy("id").orderBy("f", "token")
+    ranked = toks.join(freq, "token").join(base.select("block", "id", "n"), ["block", "id"])
+    w = Window.partitionBy("block", "id").orderBy("f", "token")
     prefix_len = F.col("n") - F.ceil(F.lit(t) * F.col("n") / F.lit(2 - t)) + 1
     prefixes = ranked.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= prefix_len).select("id", "block", "token")
     a = prefixes.select(F.col("id").alias("id_a"), "block", "token")
     b = prefixes.select(F.col("id").alias("id_b"), "block", "token")
     cands = a.join(b, ["block", "token"]).filter(F.col("id_a") < F.col("id_b")).select("block", "id_a", "id_b").distinct()
-    ta = base.select(F.col("id").alias("id_a"), F.col("text").alias("text_a"), F.col("n").alias("n_a"))
-    tb = base.select(F.col("id").alias("id_b"), F.col("text").alias("text_b"), F.col("n").alias("n_b"))
+    ta = base.select("block", F.col("id").alias("id_a"), F.col("text").alias("text_a"), F.col("n").alias("n_a"))
+    tb = base.select("block", F.col("id").alias("id_b"), F.col("text").alias("text_b"), F.col("n").alias("n_b"))
     sized = (
-        cands.join(ta, "id_a")
-        .join(tb, "id_b")
+        cands.join(ta, ["block", "id_a"])
+        .join(tb, ["block", "id_b"])
         .filter(
             (F.col("n_b") * F.lit(2 - t) >= F.lit(t) * F.col("n_a") - F.lit(1e-9))
             & (F.col("n_a") * F.lit(2 - t) >= F.lit(t) * F.col("n_b") - F.lit(1e-9))
@@ -64,7 +63,3 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
     )
     scored = sized.withColumn("ratio", sequence_ratio("text_a", "text_b"))
     return scored.filter(F.col("ratio") >= F.lit(t)).select("block", "id_a", "id_b", "ratio")
-
-
-def prefix_length(n: int, t: float) -> int:
-    return n - math.ceil(t * n / (2 - t)) + 1

@@ -277,8 +277,8 @@ def precipitation_index(spark: SparkSession, data_dir: str, scales: tuple[int, .
             F.avg((F.col("x") <= 0).cast("double")).alias("q"),
         )
         .withColumn("a", F.log("mean") - F.col("mean_log"))
-        .withColumn("shape", (F.lit(1) + F.sqrt(F.lit(1) + F.lit(4.0 / 3) * F.col("a"))) / (F.lit(4) * F.col("a")))
-        .withColumn("scale_param", F.col("mean") / F.col("shape"))
+        .withColumn("shape", F.try_divide(F.lit(1) + F.sqrt(F.lit(1) + F.lit(4.0 / 3) * F.col("a")), F.lit(4) * F.col("a")))
+        .withColumn("scale_param", F.try_divide("mean", "shape"))
     )
     keyed = longs.withColumn("cm", F.month("month_start"))
     scored = keyed.join(fit, ["grid_id", "cm", "scale"]).select(

@@ -186,7 +186,7 @@ def dedupe_organisations(spark: SparkSession, data_dir: str, threshold: float =
         F.greatest("sa", "sb").alias("ws"),
     )
     pointer = cut_lineage(oriented.groupBy("loser").agg(F.max_by("winner", "ws").alias("winner")))
-    for _ in range(64):
+    while True:
         nxt = pointer.alias("p").join(pointer.alias("q"), F.col("p.winner") == F.col("q.loser"), "left").select(
             F.col("p.loser").alias("loser"), F.coalesce(F.col("q.winner"), F.col("p.winner")).alias("winner")
         )
@@ -215,7 +215,7 @@ def render_optional_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     out, rows missing a required field (facility or company) are rejected with an empty text."""
     own = _owners(spark, data_dir).distinct()
     subject = F.concat(F.lit("Node: dcid:ownership/"), F.col("facility_id"), F.lit("_"), F.coalesce(F.col("year").cast("string"), F.lit("any")),
-                       F.lit("_"), F.sha2(F.trim("parent_company_name"), 256).substr(1, 12))
+                       F.lit("_"), F.sha2(F.trim("parent_company_name"), 256))
     lines = [
         subject,
         F.lit("typeOf: dcs:Ownership"),

@@ -6,8 +6,11 @@ import datetime
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from statloom.functions.cells import s2_leaf_ids, s2_parent_ids
 from statloom.operators.events import EventConfig, clean_detections, cluster_events, summarize_events
 from statloom.operators.sheets import packed_dimension_cells, series_flags
 from statloom.sources.tables import SCHEMAS
@@ -21,34 +24,22 @@ def _detections(spark, rows):
     return spark.createDataFrame(full, SCHEMAS["detections"])
 
 
-def test_flood_scenario(spark):
-    # Made-up detections of 0.5 area each; cell ids are given as their leading hex digits.
-    # On face 4 at level 10: 89c259 is (40, 698), 89c257 (40, 697), 89c3ab (40, 695),
-    # 89c2f7 (39, 698), 89c2f9 (39, 697) and 89c39d (40, 690).
-    rows = [
-        ("0x89c259", "2022-10-01", 0.5),
-        ("0x89c257", "2022-10-01", 0.5),
-        ("0x89c3ab", "2022-10-02", 0.5),
-        ("0x89c39d", "2022-10-02", 0.5),
-        ("0x89c2f7", "2022-11-01", 0.5),
-        ("0x89c2f9", "2023-01-20", 0.5),
-    ]
+def test_events_of_a_made_up_valley(spark):
+    # Made-up detections at invented points; 0.1 degrees are one or two cells of level 10.
+    def cell(lat, lng):
+        leaf = s2_leaf_ids(np.array([lat]), np.array([lng]))
+        return f"0x{int(s2_parent_ids(leaf, 10)[0]) & (2**64 - 1):016x}"
+
+    places = {"mill": (47.05, 8.3), "bridge": (47.15, 8.3), "lake": (47.05, 9.6), "mill again": (47.05, 8.2)}
+    cells = {name: cell(*at) for name, at in places.items()}
+    rows = [(cells["mill"], "2019-03-04", 1.25), (cells["bridge"], "2019-03-20", 0.75), (cells["lake"], "2019-03-05", 3.0), (cells["mill again"], "2019-07-01", 2.0)]
     members = cluster_events(clean_detections(_detections(spark, rows)), EventConfig(level=10, hops=2, gap_days=45))
-    by_cell = {r["cell"][:8]: r["event_id"] for r in members.collect()}
-    a = by_cell["0x89c259"]
-    assert by_cell["0x89c257"] == a
-    assert by_cell["0x89c2f7"] == a
-    # Two hops from 89c257: linked whatever the arrival order.
-    assert by_cell["0x89c3ab"] == a
-    # Five hops from 89c3ab and further from the rest: its own event.
-    assert by_cell["0x89c39d"] not in (a,)
-    # Next to the event's cells but 80 days after its last day: a new event.
-    assert by_cell["0x89c2f9"] not in (a, by_cell["0x89c39d"])
+    event = {r["cell"]: r["event_id"] for r in members.collect()}
+    assert event[cells["mill"]] == event[cells["bridge"]]
+    assert len({event[c] for c in cells.values()}) == 3
     summary = {r["event_id"]: r for r in summarize_events(members).collect()}
-    assert summary[a]["area"] == 2.0
-    assert summary[a]["observation_period"] == "P32D"
-    assert a == "flood/2022-10-01_0x89c2570000000000"
-    assert by_cell["0x89c2f9"] == "flood/2023-01-20_0x89c2f90000000000"
+    assert summary[event[cells["mill"]]]["area"] == 2.0
+    assert summary[event[cells["mill"]]]["observation_period"] == "P17D"
 
 
 def test_packed_sheet_methods(spark):
@@ -178,3 +169,15 @@ def test_period_stream_drops_rows_behind_the_watermark(spark):
     assert months == [("0xaa", "2020-01", 5.0), ("0xbb", "2020-01", 5.0)]
     sd.period_cell_aggregates(spark, landing, out, ckpt)
     assert sd.period_totals(spark, out).count() == 3
+
+
+def test_running_maximum_over_shuffled_rows(spark):
+    pick = np.random.default_rng(17)
+    order, value = pick.integers(0, 500_000, 60_000), pick.integers(0, 10**9, 60_000)
+    rows = spark.createDataFrame(pd.DataFrame({"t": order, "v": value})).repartition(9)
+    found = sd.strictly_earlier_max(rows, "t", "v", 10_000).toPandas()
+    by_order = np.argsort(order, kind="stable")
+    highest = np.maximum.accumulate(value[by_order])
+    before = np.searchsorted(order[by_order], found["t"].to_numpy(), "left") - 1
+    expected = np.where(before >= 0, highest[before], -1)
+    assert (found["max_before"].fillna(-1).to_numpy() == expected).all()

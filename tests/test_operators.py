@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from statloom.functions.cells import cell_to_hex, s2_cell, s2_leaf_ids, s2_parent_ids
+from statloom.functions.cells import cell_to_hex, clean_cell_text, s2_cell, s2_leaf_ids, s2_parent_ids
 from statloom.operators.components import min_label_components
 from statloom.operators.diff import Check, diff_observations, point_summary, validate_summary
 from statloom.operators.hierarchy import transitive_closure
@@ -210,3 +210,16 @@ def test_section_headings_fold_two_levels(spark):
     cells = spark.createDataFrame([("w.xlsx", "T1", r, c, t) for r, c, t in rows], SCHEMAS["sheet_cells"])
     got = {r["row_idx"]: r["folded_label"] for r in fold_section_headers(cells).collect()}
     assert got == {2: "Wages > Hourly > state", 3: "Wages > Hourly > A", 6: "Weekly > B"}
+
+
+def test_similar_pairs_of_ids_in_several_blocks(spark):
+    rows = [("a", "x", "north mill"), ("a", "y", "north mill"), ("b", "y", "north mills"), ("c", "x", "river works"), ("b", "z", "north mills")]
+    found = similar_pairs(spark.createDataFrame(rows, "id string, block string, text string"), 0.9)
+    assert [(r["block"], r["id_a"], r["id_b"]) for r in found.collect()] == [("y", "a", "b")]
+
+
+def test_long_hierarchies_and_cell_ids(spark):
+    edges = spark.createDataFrame([(str(i), str(i + 1)) for i in range(70)], "child string, parent string")
+    assert transitive_closure(edges).agg(F.max("depth")).first()[0] == 70
+    cells = spark.createDataFrame([(" 0x4628 ",), ("0x46281000000000001",)], "cell string").select(clean_cell_text(F.col("cell")))
+    assert [row[0] for row in cells.collect()] == ["0x4628000000000000", None]
