@@ -74,8 +74,9 @@ def frequent_words(texts: DataFrame, text: str = "text") -> list[str]:
     """
     words = texts.select(F.explode(F.split(text, " ")).alias("word")).where(F.octet_length("word").between(1, LONGEST))
     parts = words.groupBy((F.spark_partition_id() % 64).alias("part")).agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
-    top = parts.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top"))
-    return [item["item"] for item in top.first()["top"] or []]
+    top = parts.groupBy(F.lit(0).alias("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top"))
+    found = top.first()  # grouped, since sketches of empty partitions cannot be merged
+    return [item["item"] for item in found["top"]] if found else []
 
 
 def token_count(model: bytes, frequent: list[str], text: Column) -> Column:
