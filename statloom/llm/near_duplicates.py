@@ -6,11 +6,15 @@ two documents as often as their weighted Jaccard similarity says. The samples ar
 documents that agree in a band are compared on their full shingle sets, and those that are similar
 enough join one class.
 
+Samples come only from the rarest shingles of a document, those that hold just over a fifth of its
+weight and of its number. Two documents with a similarity of 0.8 always share some of these, whatever
+the rest is. Documents that merely quote one common passage have other shingles there and so never
+meet, however many they are.
+
 Exact copies are collapsed before. In each band group every document is first compared with one
 centre, so a group of many copies costs one comparison for each member, not one for each pair. Those
-that differ from the centre mostly share no more than a common passage. They are grouped again by two
-bands at once, which similar documents nearly always share, and compared with more and more centres
-until none is left.
+that differ from the centre are grouped again by two bands at once, which similar documents nearly
+always share, and compared with more and more centres until none is left.
 """
 
 from __future__ import annotations
@@ -30,8 +34,9 @@ from statloom.runtime import cut_lineage, ship_by_value
 from statloom.sources.tables import read_table
 
 WORDS, SIMILARITY = 5, 0.8
-#: Samples in a band, and bands: a pair with similarity 0.8 is compared with a chance of 99.9 %.
-ROWS, BANDS = 3, 10
+#: Samples in a band, and bands. Documents that are 0.8 similar agree on about three in ten samples of
+#: their rarest shingles, and so meet with a chance of 99.9 %.
+ROWS, BANDS = 1, 20
 #: How many times more centres a band group has in each further round.
 GROWTH = 2
 #: Document frequencies are counted in 2 ** BITS buckets of shingles.
@@ -86,6 +91,18 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
     return (1 + np.log(np.maximum(rows, 1) / np.minimum(frequency, max(rows, 1)))).astype(np.float32)
 
 
+def rarest(found: np.ndarray, weights: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Where the rarest shingles are that any set with enough similarity must share in part.
+
+    All documents rank shingles alike, by rarity and then by hash. What two similar documents do not
+    share is at most a fifth of either, so the first of their common shingles is within this part.
+    """
+    order = np.lexsort((found, -idf))
+    running = np.cumsum(weights[order], dtype=np.float64)
+    share = 1 - SIMILARITY + 1e-6
+    return order[: max(int(share * len(found)), int(np.searchsorted(running, share * running[-1], "right"))) + 1]
+
+
 def _gamma_quantiles(n: int = 4096) -> np.ndarray:
     """``n`` equally likely values of the Gamma(2, 1) distribution."""
     x = np.linspace(0, 30, 300_000)
@@ -148,8 +165,13 @@ def _banded(texts: DataFrame, idf: np.ndarray) -> DataFrame:
             bands = []
             for text in batch["text"]:
                 found, counts = shingles(text or "")
-                weights = counts * idf[(found >> np.uint64(64 - BITS)).astype(np.intp)]
-                bands.append(sampler.bands(found, weights.astype(np.float32)) if len(found) else None)
+                if not len(found):
+                    bands.append(None)
+                    continue
+                rarity = idf[(found >> np.uint64(64 - BITS)).astype(np.intp)]
+                weights = (counts * rarity).astype(np.float32)
+                part = rarest(found, weights, rarity)
+                bands.append(sampler.bands(found[part], weights[part]))
             yield batch[["doc_id", "text_key"]].assign(bands=bands)
 
     return texts.select("doc_id", "text_key", "text").mapInPandas(sampled, "doc_id long, text_key string, bands array<long>")

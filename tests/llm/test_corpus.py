@@ -36,6 +36,26 @@ def data_dir(spark, tmp_path):
     return write
 
 
+def test_similar_texts_share_some_of_their_rarest_shingles():
+    """Numbered words, made up for the test: copies with edits up to the limit, in any rarity."""
+    pick = np.random.default_rng(8)
+    idf = pick.uniform(1, 12, 1 << near_duplicates.BITS).astype(np.float32)
+    for size in (5, 9, 10, 50, 400):
+        for _ in range(40):
+            words = [f"w{n}" for n in pick.integers(0, 5000, size)]
+            edited = list(words)
+            for at in pick.integers(0, size, pick.integers(1, 5)):
+                edited[at] = "edit"
+            sets = [near_duplicates.shingles(" ".join(text)) for text in (words, edited)]
+            if near_duplicates.similarity(*sets, idf) < near_duplicates.SIMILARITY:
+                continue
+            parts = []
+            for found, counts in sets:
+                rarity = idf[(found >> np.uint64(64 - near_duplicates.BITS)).astype(np.intp)]
+                parts.append(set(found[near_duplicates.rarest(found, counts * rarity, rarity)].tolist()))
+            assert parts[0] & parts[1]
+
+
 def test_near_duplicates(spark):
     base, other = made_up_words(1, 400), made_up_words(2, 400)
     edited = base[:200] + ["changed"] + base[201:]
