@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from statloom.llm.grams import word_hashes
 from statloom.operators.components import min_label_components
-from statloom.runtime import cut_lineage, ship_by_value
+from statloom.runtime import cut_lineage, ship_by_value, work_dir
 from statloom.sources.tables import read_table
 
 WORDS, SIMILARITY = 5, 0.8
@@ -207,6 +207,13 @@ def _band_pairs(members: DataFrame) -> DataFrame:
     return both.select("node", (F.col("band") * BANDS + F.col("second") + BANDS).alias("band"), F.xxhash64("hash", "second_hash").alias("hash"))
 
 
+def _stored(texts: DataFrame) -> DataFrame:
+    """``texts`` written as compressed Parquet in the shared folder, and read from there."""
+    folder = work_dir(texts.sparkSession, "near-duplicates")
+    texts.write.parquet(folder)
+    return texts.sparkSession.read.schema(texts.schema).parquet(folder)
+
+
 def classes(documents: DataFrame) -> DataFrame:
     """The near-duplicate class of every row of ``documents`` with doc_id and text.
 
@@ -222,7 +229,7 @@ def classes(documents: DataFrame) -> DataFrame:
     member = nodes.where("bands is not null").select("node", F.posexplode("bands").alias("band", "hash"))
     left = cut_lineage(_shared(member))
     compared = left.select("node").distinct().join(nodes, "node").select("node", F.col("node").alias("doc_id"), "text_key")
-    compared = cut_lineage(texts.join(compared, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("node", "text"))
+    compared = _stored(texts.join(compared, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("node", "text"))
     links, width = [], 1
     while not left.isEmpty():
         nth = F.row_number().over(Window.partitionBy("band", "hash").orderBy("node"))
@@ -233,6 +240,8 @@ def classes(documents: DataFrame) -> DataFrame:
         done = placed.join(found, ["node", "centre"]).select("band", "hash", "node").union(centres)
         left = left.join(done, ["band", "hash", "node"], "left_anti")
         left = cut_lineage(_shared(_band_pairs(left)) if width == 1 else left)
+        if width == 1:
+            compared = _stored(compared.join(left.select("node").distinct(), "node", "left_semi"))
         width *= GROWTH
     label = nodes.select("node", F.col("node").alias("label"))
     if links:
