@@ -42,6 +42,10 @@ CLOSES = {
     **{part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
 _SCOPES = frozenset("table td th caption button html template".split())
+#: Elements nested deeper than this stand beside each other, as in browsers, which bounds work and recursion.
+DEEPEST = 250
+#: Table columns are padded to at most this width, so one long cell does not widen every row.
+WIDEST = 120
 
 
 class Node:
@@ -102,6 +106,7 @@ def parse(html: str) -> Node:
         if tag in BLOCKS:
             _close(stack, {"p"}, _SCOPES)
         node = Node(tag, _attributes(token[3]) if token[3] else None)
+        del stack[DEEPEST:]
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
@@ -171,7 +176,7 @@ def _table(node: Node) -> str:
             waiting.extend(reversed(child.children))
         else:
             captions.append(render(child))
-    widths = [max(len(line) for row in rows if len(row) > i for line in row[i]) for i in range(max(map(len, rows), default=0))]
+    widths = [min(WIDEST, max(len(line) for row in rows if len(row) > i for line in row[i])) for i in range(max(map(len, rows), default=0))]
     lines = [caption for caption in captions if caption]
     for row in rows:
         for number in range(max(map(len, row), default=0)):

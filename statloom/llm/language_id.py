@@ -121,7 +121,8 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
         )
 
     sample = labelled.where("lang is not null").select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-    sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+    sample = sample.groupBy("doc_id", "lang").agg(F.min("text").alias("text"))  # a repeated id counts once
+    sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "lang")
     fitted = sample.mapInPandas(train, "languages array<string>, idf binary, weights binary, temperature double").first()
     if fitted is None:
         return train_ftrl([], [])

@@ -101,7 +101,8 @@ def training_sample(documents: DataFrame, labels: DataFrame, positives: int = PO
     ids = ids.select("doc_id", F.coalesce("positive", F.lit(False)).alias("positive"))
     order = F.xxhash64("doc_id", F.lit("sample"))
     chosen = ids.where("positive").orderBy(order).limit(positives).union(ids.where("not positive").orderBy(order).limit(unlabelled))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return sample.groupBy("doc_id", "positive").agg(F.min("text").alias("text"))  # a repeated id counts once
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
