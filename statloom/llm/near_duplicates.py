@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.grams import word_hashes
+from statloom.llm.texts import small_batches
 from statloom.operators.components import min_label_components
 from statloom.runtime import cut_lineage, ship_by_value, work_dir
 from statloom.sources.tables import read_table
@@ -221,6 +222,11 @@ def classes(documents: DataFrame) -> DataFrame:
     class_id, the smallest id in the class. Texts without words, and null, are in no class with other
     texts; rows without an id have a null class unless a copy has an id.
     """
+    with small_batches(documents.sparkSession):
+        return _classes(documents)
+
+
+def _classes(documents: DataFrame) -> DataFrame:
     key = F.when(F.length("text") > 0, F.md5("text")).otherwise(F.concat(F.lit("row "), F.col("doc_id").cast("string")))
     texts = documents.select("doc_id", F.coalesce(key, F.lit("none")).alias("text_key"), "text")
     idf = inverse_frequencies(texts)

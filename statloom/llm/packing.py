@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm.texts import segments
+from statloom.llm.texts import segments, small_batches
 from statloom.runtime import cut_lineage, ship_by_value
 from statloom.sources.tables import read_table
 
@@ -53,9 +53,8 @@ class ByteTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         parsed = json.loads(definition)
-        self.tokenizer = Tokenizer.from_str(definition)
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        self.fast = None
+        self.fast = self.tokenizer = None
         vocabulary = {token: number for token, number in parsed["model"]["vocab"].items() if token not in self.special}
         merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in parsed["model"]["merges"]]
         in_order = [vocabulary.get(token) for token in merged] == list(range(256, 256 + len(merged)))
@@ -63,6 +62,8 @@ class ByteTokens:
             spelled = {char: byte for byte, char in zip(_printable_bytes(), map(chr, _printable_points()))}
             ranks = {bytes(spelled[char] for char in token): number for token, number in vocabulary.items()}
             self.fast = Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+        else:
+            self.tokenizer = Tokenizer.from_str(definition)
 
     def ids(self, text: str) -> bytes:
         if not self.fast:
@@ -163,7 +164,8 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Adds sequence_id, the offset in the sequence, gapless from 0, and how far the sequence is filled.
     An empty table gives an empty result.
     """
-    packed = cut_lineage(_pack_partitions(items, capacity, 0))
+    with small_batches(items.sparkSession):
+        packed = cut_lineage(_pack_partitions(items, capacity, 0))
     partitions = max(1, packed.rdd.getNumPartitions())
     nearly_full = F.col("filled") >= int(capacity * (1 - SLACK))
     final, level, before = [], 0, None

@@ -10,6 +10,7 @@ from array import array
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from statloom.llm import fingerprints, html_text, language_id, licences, mixing, near_duplicates, packing, token_counts, toxicity, vector_search
 from statloom.sources.tables import read_table
@@ -134,12 +135,19 @@ def test_token_counts_equal_the_library():
         assert lengths.count([text, "x"])[0] == len(lengths.processor.encode(text)), text
 
 
+def test_deeply_nested_pages_keep_their_text():
+    assert html_text.visible_text("<table><td>" * 3000 + "deep") == "deep"
+    assert html_text.visible_text("<div>" * 3000 + "deep") == "deep"
+    wide = html_text.visible_text(f"<table><tr><td>{'w' * 5000}<td>a<tr><td>b<td>c</table>")
+    assert len(wide) < 5200 and wide.endswith("c")
+
+
 def test_packing(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), encoding="utf-8") as file:
         definition = file.read()
-    tokens, pick = packing.ByteTokens(definition), random.Random(11)
+    tokenizer, pick = Tokenizer.from_str(definition), random.Random(11)
     texts = ["".join(pick.choices(MADE_UP, k=pick.randint(0, 60))) for _ in range(300)] + [None, ""]
-    whole = [tokens.tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
+    whole = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
     packed = packing.pack(packing.pieces(documents(spark, texts), definition, 32), 32).toPandas()
     for doc_id, pieces in packed.sort_values("piece").groupby("doc_id"):
         assert pieces["length"].sum() == len(whole[doc_id]) and (pieces["length"][1:] == 32).all()
