@@ -64,16 +64,18 @@ def train_ftrl(
     """Fit a model on texts that each have a letter; every fifth one only sets the temperature."""
     names = sorted(set(languages))
     size = 1 << BITS
-    grams = [character_counts(t, SIZES, BITS) for t in texts]
-    seen_in = np.bincount(np.concatenate([g for g, _ in grams]), minlength=size) if grams else np.zeros(size)
+    rows, seen_in = [], np.zeros(size)
+    for text in texts:
+        found, counts = character_counts(text, SIZES, BITS)
+        seen_in[found] += 1
+        rows.append((found.astype(np.int32), (1 + np.log(counts)).astype(np.float32)))
     idf = (np.log((1 + len(texts)) / (1 + seen_in)) + 1).astype(np.float32)
     model = LanguageModel(names, idf, np.zeros((size, len(names)), np.float32), 1.0)
     if not names:
         return model
-    rows = []
-    for found, counts in grams:
-        values = (1 + np.log(counts)) * idf[found]
-        rows.append((found, values / np.linalg.norm(values)))
+    for found, values in rows:
+        values *= idf[found]
+        values /= np.linalg.norm(values)
     truth = np.array([names.index(x) for x in languages])
     z, n = np.zeros((size, len(names))), np.zeros((size, len(names)))
 
