@@ -12,16 +12,16 @@ the rest is. Documents that merely quote one common passage have other shingles
 meet, however many they are.
 
 Exact copies are collapsed before. In each band group every document is first compared with one
-centre, so a group of many copies costs one comparison for each member, not one for each pair. Those
-that differ from the centre are grouped again by two bands at once, which similar documents nearly
-always share, and compared with more and more centres until none is left.
+centre, the document that shares most bands with others, as an original does with its edited copies.
+Further centres follow, and each is compared with all members that are not yet in its class, until
+every two members of a group have been compared or are in one class. A group of many copies so costs
+few comparisons for each member, not one for each pair.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,8 +38,11 @@ WORDS, SIMILARITY = 5, 0.8
 #: Samples in a band, and bands. Documents that are 0.8 similar agree on about three in ten samples of
 #: their rarest shingles, and so meet with a chance of 99.9 %.
 ROWS, BANDS = 1, 20
-#: How many times more centres a band group has in each further round.
-GROWTH = 2
+#: How many times more centres a band group has in each further round, and how many of the rounds
+#: take the centres that share most bands. Later rounds take members of a group's smaller classes.
+GROWTH, HUB_ROUNDS = 8, 2
+#: Characters of texts whose shingles a task keeps for further comparisons.
+HELD = 8 << 20
 #: Document frequencies are counted in 2 ** BITS buckets of shingles.
 BITS = 20
 
@@ -163,49 +166,91 @@ def _banded(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = WeightedSampler()
         for batch in batches:
-            bands = []
+            bands, sizes, totals = [], [], []
             for text in batch["text"]:
                 found, counts = shingles(text or "")
+                sizes.append(len(found))
                 if not len(found):
                     bands.append(None)
+                    totals.append(0.0)
                     continue
                 rarity = idf[(found >> np.uint64(64 - BITS)).astype(np.intp)]
                 weights = (counts * rarity).astype(np.float32)
+                totals.append(float(weights.sum(dtype=np.float64)))
                 part = rarest(found, weights, rarity)
                 bands.append(sampler.bands(found[part], weights[part]))
-            yield batch[["doc_id", "text_key"]].assign(bands=bands)
+            yield batch[["doc_id", "text_key"]].assign(bands=bands, size=sizes, weight=totals)
 
-    return texts.select("doc_id", "text_key", "text").mapInPandas(sampled, "doc_id long, text_key string, bands array<long>")
+    columns = "doc_id long, text_key string, bands array<long>, size long, weight double"
+    return texts.select("doc_id", "text_key", "text").mapInPandas(sampled, columns)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """The rows of ``pairs`` (node, centre) whose texts are similar enough."""
+    """The (label, centre_label) of those ``pairs`` of node and centre whose texts are similar enough."""
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centre, held = None, None
+        held, characters = {}, 0
         for batch in batches:
             keep = []
-            for text, other in zip(batch["text"], batch["centre_text"]):
-                if other != centre:
-                    centre, held = other, shingles(other)
-                keep.append(similarity(shingles(text), held, idf) >= SIMILARITY)
-            yield batch.loc[keep, ["node", "centre"]]
+            for pair in zip(batch["text"], batch["centre_text"]):
+                if characters > HELD:
+                    held, characters = {}, 0
+                for text in pair:
+                    if text not in held:
+                        held[text] = shingles(text)
+                        characters += len(text)
+                keep.append(similarity(held[pair[0]], held[pair[1]], idf) >= SIMILARITY)
+            yield batch.loc[keep, ["label", "centre_label"]]
 
     sides = pairs.join(texts, "node").join(texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre")
-    return sides.select("node", "centre", "text", "centre_text").mapInPandas(compared, "node long, centre long")
+    return sides.select("label", "centre_label", "text", "centre_text").mapInPandas(compared, "label long, centre_label long")
 
 
 def _shared(members: DataFrame) -> DataFrame:
-    """The rows of (node, band, hash) whose band group has more than one node."""
-    groups = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return members.join(groups, ["band", "hash"])
+    """The ``members`` of band groups with more than one node, and in how many others' bands each is."""
+    groups = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(groups, ["band", "hash"])
+    met = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    return shared.drop("n").join(met, "node")
 
 
-def _band_pairs(members: DataFrame) -> DataFrame:
-    """Regroup the nodes by every two bands that they are in, numbered as further bands."""
-    other = members.select("node", F.col("band").alias("second"), F.col("hash").alias("second_hash"))
-    both = members.join(other, "node").where("band < second")
-    return both.select("node", (F.col("band") * BANDS + F.col("second") + BANDS).alias("band"), F.xxhash64("hash", "second_hash").alias("hash"))
+def _centres(members: DataFrame, width: int, hubs: bool) -> DataFrame:
+    """Up to ``width`` members of each band group, with their place in it as ``nth``.
+
+    Every two classes of a group have a member outside its largest class, so the members of smaller
+    classes are enough to compare all. ``hubs`` takes those that share most bands instead.
+    """
+    first = [F.desc("met"), F.col("node")]
+    if not hubs:
+        members = members.withColumn("peers", F.count("*").over(Window.partitionBy("band", "hash", "label")))
+        first = [F.col("peers"), F.col("label"), *first]
+    nth = F.row_number().over(Window.partitionBy("band", "hash").orderBy(*first))
+    return members.withColumn("nth", nth).where(F.col("nth") <= width)
+
+
+def _unmet(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each pair of a centre and a member of its band group in another class that may be similar.
+
+    Neither similarity exceeds the ratio of the smaller set to the larger one.
+    """
+    own = centres.select("band", "hash", "node", "nth")
+    sides = centres.select("band", "hash", *[F.col(c).alias(f"centre_{c}") for c in ("node", "label", "size", "weight", "nth")])
+    near = lambda c: F.least(c, f"centre_{c}") >= (SIMILARITY - 1e-4) * F.greatest(c, f"centre_{c}")
+    pairs = members.join(own, ["band", "hash", "node"], "left").join(sides, ["band", "hash"])
+    pairs = pairs.where((F.col("label") != F.col("centre_label")) & (F.col("nth").isNull() | (F.col("nth") > F.col("centre_nth"))) & (near("size") | near("weight")))
+    pairs = pairs.select("node", "label", F.col("centre_node").alias("centre"), "centre_label", F.least("node", "centre_node").alias("low"), F.greatest("node", "centre_node").alias("high"))
+    return pairs.dropDuplicates(["low", "high"]).drop("low", "high")
+
+
+def _merged(label: DataFrame, links: DataFrame) -> DataFrame:
+    """``label`` (node, label) after the classes that ``links`` (label, centre_label) connects become one."""
+    key = F.col("centre_label").alias("key")
+    edges = cut_lineage(links.select(F.col("label").alias("node"), key).union(links.select(F.col("centre_label").alias("node"), key)).distinct())
+    if edges.isEmpty():
+        return label
+    joined = min_label_components(edges, edges.select("node", F.col("node").alias("label")).distinct(), labels_are_nodes=True)
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("least"))
+    return cut_lineage(label.join(joined, "label", "left").select("node", F.coalesce("least", "label").alias("label")))
 
 
 def _stored(texts: DataFrame) -> DataFrame:
@@ -231,31 +276,25 @@ def _classes(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce(key, F.lit("none")).alias("text_key"), "text")
     idf = inverse_frequencies(texts)
     rows = cut_lineage(_banded(texts, idf))
-    nodes = cut_lineage(rows.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")).where("node is not null"))
-    member = nodes.where("bands is not null").select("node", F.posexplode("bands").alias("band", "hash"))
-    left = cut_lineage(_shared(member))
+    first = [F.any_value(c).alias(c) for c in ("bands", "size", "weight")]
+    nodes = cut_lineage(rows.groupBy("text_key").agg(F.min("doc_id").alias("node"), *first).where("node is not null"))
+    left = cut_lineage(_shared(nodes.where("bands is not null").select("node", "size", "weight", F.posexplode("bands").alias("band", "hash"))))
     compared = left.select("node").distinct().join(nodes, "node").select("node", F.col("node").alias("doc_id"), "text_key")
     compared = _stored(texts.join(compared, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("node", "text"))
-    links, width = [], 1
-    while not left.isEmpty():
-        nth = F.row_number().over(Window.partitionBy("band", "hash").orderBy("node"))
-        centres = left.withColumn("nth", nth).where(F.col("nth") <= width).select("band", "hash", F.col("node").alias("centre"))
-        placed = left.join(centres, ["band", "hash"]).where("node > centre")
-        found = cut_lineage(_similar(placed.select("node", "centre").distinct(), compared, idf))
-        links.append(found)
-        done = placed.join(found, ["node", "centre"]).select("band", "hash", "node").union(centres)
-        left = left.join(done, ["band", "hash", "node"], "left_anti")
-        left = cut_lineage(_shared(_band_pairs(left)) if width == 1 else left)
-        if width == 1:
-            compared = _stored(compared.join(left.select("node").distinct(), "node", "left_semi"))
-        width *= GROWTH
     label = nodes.select("node", F.col("node").alias("label"))
-    if links:
-        links = reduce(DataFrame.union, links)
-        edges = links.select("node", F.col("centre").alias("key")).union(links.select(F.col("centre").alias("node"), F.col("centre").alias("key")))
-        linked = edges.select("node").distinct()
-        joined = min_label_components(edges, linked.select("node", F.col("node").alias("label")), labels_are_nodes=True)
-        label = nodes.select("node").join(joined, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    turn = 0
+    while True:
+        members = left.join(label, "node")
+        split = members.groupBy("band", "hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        members = cut_lineage(members.join(split.select("band", "hash"), ["band", "hash"]))
+        if members.isEmpty():
+            break
+        if turn == 1:
+            compared = _stored(compared.join(members.select("node").distinct(), "node", "left_semi"))
+        centres = cut_lineage(_centres(members, GROWTH**turn, turn < HUB_ROUNDS))
+        label = _merged(label, _similar(_unmet(members, centres), compared, idf))
+        left = members.drop("label").join(centres, ["band", "hash", "node"], "left_anti")
+        turn += 1
     by_text = nodes.select("text_key", "node").join(label, "node")
     return rows.select("doc_id", "text_key").join(by_text, "text_key", "left").select("doc_id", "text_key", "node", F.col("label").alias("class_id"))
 

@@ -68,6 +68,18 @@ def test_near_duplicates(spark):
     assert near_duplicates.classes(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_edited_copies_stay_with_their_original(spark):
+    """Words made up for the test: each copy is like the original, but hardly like another copy."""
+    base, pick, texts = made_up_words(3, 400), random.Random(4), []
+    for copy in range(100):
+        edited = list(base)
+        for at in pick.sample(range(0, 400, 5), 5):
+            edited[at] = f"edit{copy}"
+        texts.append(" ".join(edited))
+    texts.append(" ".join(base))
+    assert {row["class_id"] for row in near_duplicates.classes(documents(spark, texts)).collect()} == {0}
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity():
     pick, sampler, agreed, expected = np.random.default_rng(3), near_duplicates.WeightedSampler(), [], []
     for _ in range(200):
