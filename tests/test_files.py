@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -41,6 +42,18 @@ def test_mixed_dialects_are_profiled_and_read(spark):
     ]
 
 
+def test_mixed_dialects_keep_records_with_line_breaks_and_name_unclear_files(spark):
+    folder = tempfile.mkdtemp(prefix="statloom-files-")
+    _write(folder, "a.csv", '# preamble\nid,name,value\n1,"two, or\nmore; ""lines""\nlong",2.5\n2,Lee,3\n')
+    _write(folder, "b.txt", "id;name;value\n3;Ode;0.5\n")
+    got = files.read_mixed_dialects(spark, folder, SCHEMA, comment="#")
+    rows = sorted((r["id"], r["name"], r["value"]) for r in got.collect())
+    assert rows == [(1, 'two, or\nmore; "lines"\nlong', 2.5), (2, "Lee", 3.0), (3, "Ode", 0.5)]
+    _write(folder, "c.txt", "just one column\nand another line\n")
+    with pytest.raises(ValueError, match="c.txt"):
+        files.read_mixed_dialects(spark, folder, SCHEMA, comment="#")
+
+
 def test_fixed_width_slices_and_types(spark):
     folder = tempfile.mkdtemp(prefix="statloom-files-")
     _write(folder, "f.txt", "#id  name  value\n1    Ann   2.5\n22   Bob\n333        oops\n")
