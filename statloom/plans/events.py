@@ -296,3 +296,50 @@ def write_feature_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "feature_collections")
     write_features(features, out)
     return read_geo_features(spark, out)
+
+
+#: Severity from which a burn counts as high, and the level of the cells that are its regions.
+HIGH_SEVERITY, REGION_LEVEL = 2.25, 6
+
+
+def burned_shares(days: DataFrame, gap_days: int = 45) -> DataFrame:
+    """Burned share and severity for every region and year, from the burnt ``days`` of cells.
+
+    A burn is a run of days with gaps below ``gap_days``, in the year it starts. The share counts a cell
+    once a year and relates to all cells of the region that ever burned; the severity measures count
+    every burn, also a cell's second in a year. Years in which only other regions burned have zeros.
+    """
+    burns = ev.number_sessions(days, gap_days).groupBy("cell_id", "session").agg(F.year(F.min("day")).alias("year"), F.max("area").alias("severity"))
+    burns = burns.withColumn("region", s2_parent(F.col("cell_id"), REGION_LEVEL))
+    per_cell = burns.groupBy("region", "cell_id", "year").agg(
+        F.count("*").alias("burns"), F.count_if(F.col("severity") >= HIGH_SEVERITY).alias("high"), F.sum("severity").alias("severity")
+    )
+    per_cell = cut_lineage(per_cell)
+    yearly = per_cell.groupBy("region", "year").agg(F.count("*").alias("burned"), *[F.sum(c).alias(c) for c in ("burns", "high", "severity")])
+    years = sorted(row["year"] for row in per_cell.select("year").distinct().collect())
+    forest = per_cell.groupBy("region").agg(F.count_distinct("cell_id").alias("cells"))
+    every = forest.withColumn("year", F.explode(F.array(*map(F.lit, years)).cast("array<int>")))
+    joined = every.join(yearly, ["region", "year"], "left")
+    return joined.select(
+        cell_to_hex(F.col("region")).alias("region"), "year", (F.coalesce("burned", F.lit(0)) / F.col("cells")).alias("burned_share"),
+        F.coalesce("burns", F.lit(0)).alias("burns"), (F.col("high") / F.col("burns")).alias("high_share"), (F.col("severity") / F.col("burns")).alias("mean_severity"),
+    )
+
+
+def burned_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Burned shares by region and year, with each run of detections in a cell as a burn and its area as severity."""
+    return burned_shares(ev.cell_days(ev.clean_detections(_detections(spark, data_dir))))
+
+
+BURNED_SHARE_SQL = """
+WITH d AS (SELECT rpad(lower(trim(s2_cell_id)), 18, '0') AS cell, CAST(date AS DATE) AS day, max(area) AS area FROM detections WHERE area IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, CASE WHEN day - lag(day) OVER (PARTITION BY cell ORDER BY day) < 45 THEN 0 ELSE 1 END AS starts FROM d),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY cell ORDER BY day) AS session FROM g),
+b AS (SELECT '0x' || substr(cell, 3, 3) || substr('1133557799bbddff', strpos('0123456789abcdef', substr(cell, 6, 1)), 1) || repeat('0', 12) AS region,
+             cell, year(min(day)) AS year, max(area) AS severity FROM n GROUP BY cell, session),
+f AS (SELECT region, count(DISTINCT cell) AS cells FROM b GROUP BY region),
+e AS (SELECT f.*, y.year FROM f, (SELECT DISTINCT year FROM b) y)
+SELECT e.region, e.year, count(DISTINCT b.cell) / any_value(e.cells) AS burned_share, count(b.cell) AS burns,
+       CASE WHEN count(b.cell) > 0 THEN count(*) FILTER (WHERE severity >= 2.25) / count(b.cell) END AS high_share, avg(severity) AS mean_severity
+FROM e LEFT JOIN b USING (region, year) GROUP BY e.region, e.year
+"""

@@ -246,7 +246,7 @@ l AS (SELECT *, trim(parent_company_name) IS NOT NULL AND trim(parent_company_na
               AND trim(facility_id) <> '' AS ok FROM o)
 SELECT facility_id, year, parent_company_name, CASE WHEN ok THEN 'rendered' ELSE 'rejected' END AS status,
   CASE WHEN ok THEN concat_ws(chr(10),
-    'Node: dcid:ownership/' || facility_id || '_' || coalesce(CAST(year AS VARCHAR), 'any') || '_' || substr(sha256(trim(parent_company_name)), 1, 12),
+    'Node: dcid:ownership/' || facility_id || '_' || coalesce(CAST(year AS VARCHAR), 'any') || '_' || sha256(trim(parent_company_name)),
     'typeOf: dcs:Ownership',
     'facility: dcid:epaGhgrpFacilityId/' || facility_id,
     CASE WHEN year IS NOT NULL THEN 'year: ' || CAST(year AS VARCHAR) END,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.functions.names import name_keys
 from statloom.operators.hierarchy import containment_edges, transitive_closure
 from statloom.plans.releases import CURRENT, clean_release_sql, observations_of
-from statloom.runtime import cut_lineage
+from statloom.runtime import cut_lineage, work_dir
 from statloom.sources.tables import read_table
 
 
@@ -619,3 +619,48 @@ SELECT path, place_ids, len(place_ids) AS places,
        CASE WHEN NOT qualified THEN 'missing_parent' WHEN len(place_ids) > 1 THEN 'duplicate' ELSE 'unique' END AS status
 FROM g
 """
+
+
+#: Typed identifiers by the source that a reference names.
+REFERENCE_PROPERTIES = {"country": "countryId", "geo": "geoId"}
+
+
+def typed_references(places: DataFrame) -> DataFrame:
+    """The distinct references 'source/id' that places make in ``contained_in``, typed and checked.
+
+    A reference is 'unknown source' if its source has no typed identifier, 'dangling' if no place has the
+    whole reference as its id, and 'resolved' otherwise. Without a slash, the source is empty.
+    """
+    items = places.select("place_id", F.explode(F.split("contained_in", ",")).alias("item")).withColumn("item", F.trim("item"))
+    slash = F.instr("item", "/")
+    references = items.where("item != ''").distinct().select(
+        "place_id", "item", F.when(slash > 0, F.substring_index("item", "/", 1)).otherwise("").alias("source"),
+        F.when(slash > 0, F.substr("item", slash + 1)).otherwise(F.col("item")).alias("ref_id"),
+    )
+    known = F.create_map(*[F.lit(x) for pair in REFERENCE_PROPERTIES.items() for x in pair])
+    targets = places.select(F.col("place_id").alias("item"), F.lit(True).alias("found")).distinct()
+    checked = references.withColumn("property", F.try_element_at(known, F.col("source"))).join(targets, "item", "left")
+    status = F.when(F.col("property").isNull(), "unknown source").when(F.col("found").isNull(), "dangling").otherwise("resolved")
+    return checked.select("place_id", "source", "ref_id", "property", status.alias("status"))
+
+
+def extract_cross_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gazetteer's typed references and a count of references per unknown source; return the references."""
+    folder = work_dir(spark, "cross_references")
+    references = typed_references(_places(spark, data_dir))
+    references.write.parquet(f"{folder}/references")
+    written = spark.read.schema(references.schema).parquet(f"{folder}/references")
+    unknown = written.where("status = 'unknown source'").groupBy("source").agg(F.count("*").alias("references"))
+    unknown.write.parquet(f"{folder}/unknown_sources")
+    return written
+
+
+EXTRACT_CROSS_REFERENCES_SQL = """
+WITH i AS (SELECT DISTINCT place_id, trim(x) AS item FROM (SELECT place_id, unnest(string_split(contained_in, ',')) AS x FROM places) WHERE trim(x) <> ''),
+r AS (SELECT place_id, item, CASE WHEN contains(item, '/') THEN split_part(item, '/', 1) ELSE '' END AS source,
+             CASE WHEN contains(item, '/') THEN substr(item, strpos(item, '/') + 1) ELSE item END AS ref_id FROM i)
+SELECT place_id, source, ref_id, CASE source WHEN 'country' THEN 'countryId' WHEN 'geo' THEN 'geoId' END AS property,
+       CASE WHEN source NOT IN ('country', 'geo') THEN 'unknown source'
+            WHEN item IN (SELECT place_id FROM places) THEN 'resolved' ELSE 'dangling' END AS status
+FROM r
+"""

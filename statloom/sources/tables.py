@@ -69,6 +69,10 @@ SCHEMAS: dict[str, StructType] = {
         ("grid_id", S), ("latitude", D), ("longitude", D), ("obs_day", DateType()), ("tmax_c", D),
         ("precip_mm", D), ("pm25", D),
     ),
+    "survey_cells": _schema(
+        ("cell_id", L), ("survey", S), ("geo_id", S), ("period", S), ("column_name", S), ("value_text", S),
+    ),
+    "survey_spec": _schema(("spec_no", L), ("section", S), ("token", S), ("property", S), ("value", S)),
 }
 
 
