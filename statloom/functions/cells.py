@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -274,3 +274,69 @@ def grid_offsets(hops: int, half: bool = False) -> Column:
     return F.array(
         *[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"), F.lit(max(abs(di), abs(dj))).alias("hops")) for di, dj in steps]
     )
+
+
+# Normal, u and v axis of each face, as signed numbers of the x, y and z axes.
+_FACE_AXES = [(1, 2, 3), (2, -1, 3), (3, -1, -2), (-1, -3, -2), (-2, -3, 1), (-3, 2, 1)]
+
+
+def _edge_table() -> list[dict[str, list]]:
+    """For the high and low u and v edge of each face: the face beyond, and how the grids meet there."""
+    edges = []
+    for along_u in (True, False):
+        for sign in (1, -1):
+            rows = {"face": [], "on_i": [], "high": [], "same": []}
+            for normal, u, v in _FACE_AXES:
+                outward, other = (sign * u, v) if along_u else (sign * v, u)
+                beyond = next(f for f, axes in enumerate(_FACE_AXES) if axes[0] == outward)
+                _, beyond_u, beyond_v = _FACE_AXES[beyond]
+                on_i = abs(beyond_u) == abs(normal)
+                rows["face"].append(beyond)
+                rows["on_i"].append(on_i)
+                rows["high"].append((beyond_u if on_i else beyond_v) == normal)
+                rows["same"].append((beyond_v if on_i else beyond_u) == other)
+            edges.append(rows)
+    return edges
+
+
+def across_edges(face: Column, i: Column, j: Column, size: int, reach: int) -> Column:
+    """Where a cell within ``reach`` of its face's edges lies on the grids of the faces beyond them.
+
+    The places are an array of ``struct<face, i, j>``. They lie just outside the other face's own ``size``
+    by ``size`` cells, so that steps over an edge count like steps inside a face.
+    """
+    places = []
+    for edge, (rows, along, other) in enumerate(zip(_edge_table(), (i, i, j, j), (j, j, i, i))):
+        depth = along if edge % 2 else size - 1 - along
+        told = {name: F.get(F.array(*map(F.lit, values)), face) for name, values in rows.items()}
+        across = F.when(told["high"], size + depth).otherwise(-1 - depth)
+        level = F.when(told["same"], other).otherwise(size - 1 - other)
+        placed = F.struct(
+            told["face"].cast("int").alias("face"), F.when(told["on_i"], across).otherwise(level).cast("long").alias("i"),
+            F.when(told["on_i"], level).otherwise(across).cast("long").alias("j"),
+        )
+        places.append(F.when(depth < reach, placed))
+    return F.array_compact(F.array(*places))
+
+
+def near_places(placed: DataFrame, level: int, hops: int) -> DataFrame:
+    """Every place within ``hops`` steps of each row's cell, the rows having a cell's face, i and j.
+
+    The rows keep their other columns and get ``hops``, the steps to the place. Joined with ``placed`` on
+    (face, i, j), they meet every two cells once, also on both sides of a face's edge. Steps between two
+    faces are counted over the edge that they share. Where three faces meet, a way over the third one can
+    be a step shorter; it is not used.
+    """
+    rest = [c for c in placed.columns if c not in ("face", "i", "j")]
+    moved = lambda rows, half: rows.select(*rest, "face", "i", "j", F.explode(grid_offsets(hops, half=half)).alias("o")).select(
+        *rest, "face", (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j"), F.col("o.hops").alias("hops")
+    )
+    beyond = placed.select(*rest, F.col("face").alias("own"), F.explode(across_edges(F.col("face"), F.col("i"), F.col("j"), 1 << level, hops)).alias("p"))
+    return moved(placed, True).unionByName(moved(beyond.where("p.face > own").select(*rest, "p.*"), False))
+
+
+def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance between coordinates in degrees."""
+    dlat, dlng = F.radians(lat2 - lat1), F.radians(lng2 - lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * 6371.0088) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))

@@ -431,14 +431,14 @@ GROUP BY grid_id
 def zonal_mean(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
     """Yearly mean of each daily grid measure over the grid points inside each region, nulls ignored.
 
-    Points are located once (one row per grid point, found by the 1-degree cover join) and the
+    A point lies in the region that has the nearest place. Points are located once and the
     located points are joined back to the daily rows on the grid id.
     """
-    from statloom.plans.places import locate_points, state_boxes
+    from statloom.plans.places import locate_points, state_places
 
     g = _grid(spark, data_dir)
     pts = g.select("grid_id", "latitude", "longitude").distinct()
-    located = locate_points(pts, state_boxes(spark, data_dir, region_type), ["grid_id", "latitude", "longitude"])
+    located = locate_points(pts, state_places(spark, data_dir, region_type), ["grid_id", "latitude", "longitude"])
     inside = located.filter(F.col("region").isNotNull()).select("grid_id", "region").distinct()
     return (
         g.join(inside, "grid_id")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from statloom.functions.cells import (
     cell_to_hex,
     clean_cell_text,
-    grid_offsets,
+    haversine_km,
     hex_to_cell,
+    near_places,
     ring_area_km2,
     s2_center,
     s2_level,
@@ -77,35 +78,23 @@ def build_cell_places(spark: SparkSession, data_dir: str, parent_levels: tuple[i
     )
 
 
-def haversine_km(lat1, lng1, lat2, lng2):
-    dlat = F.radians(lat2 - lat1)
-    dlng = F.radians(lng2 - lng1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * 6371.0088) * F.asin(F.sqrt(a))
-
-
 def cell_adjacency(spark: SparkSession, data_dir: str, hops: int = 2, level: int = 10) -> DataFrame:
     """Pairs of occupied cells within ``hops`` grid steps, with the centre distance.
 
-    Each cell is placed on its face grid once and expanded by half of its (2 * hops + 1)^2 grid
-    offsets in Spark expressions; the equi-join on (face, i, j) meets every pair of nearby cells
-    exactly once and never forms a pair of far-apart cells.
+    Each cell is placed on its face grid once and expanded to the places around it in Spark
+    expressions; the equi-join on (face, i, j) meets every two nearby cells exactly once, also across
+    the edge of a face, and never forms a pair of far-apart cells.
     """
     cells = occupied_cells(spark, data_dir).filter(s2_level(F.col("cell_id")) == level)
+    return adjacent_cells(cells, hops, level)
+
+
+def adjacent_cells(cells: DataFrame, hops: int = 2, level: int = 10) -> DataFrame:
+    """Pairs of the given ``cells`` (cell, cell_id), all of one ``level``, within ``hops`` steps."""
     placed = cells.select(
         "cell", s2_face_ij(F.col("cell_id"), F.lit(level)).alias("g"), s2_center(F.col("cell_id"), F.lit(level)).alias("c")
     ).select("cell", "g.face", "g.i", "g.j", "c")
-    near = placed.select("cell", "face", "i", "j", "c", F.explode(grid_offsets(hops, half=True)).alias("o")).filter(
-        F.col("o.hops") > 0
-    )
-    near = near.select(
-        F.col("cell").alias("cell_x"),
-        F.col("c").alias("cx"),
-        "face",
-        (F.col("i") + F.col("o.di")).alias("i"),
-        (F.col("j") + F.col("o.dj")).alias("j"),
-        F.col("o.hops").alias("hops"),
-    )
+    near = near_places(placed, level, hops).where("hops > 0").withColumnsRenamed({"cell": "cell_x", "c": "cx"})
     pairs = near.join(placed.select(F.col("cell").alias("cell_y"), F.col("c").alias("cy"), "face", "i", "j"), ["face", "i", "j"])
     return pairs.select(
         F.least("cell_x", "cell_y").alias("cell_a"),
@@ -210,14 +199,13 @@ def event_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cell_regions(spark: SparkSession, data_dir: str, cells: DataFrame, level: int = 10, closure: DataFrame | None = None) -> DataFrame:
-    """(cell_id, region): the smallest state outline strictly containing each cell's centre."""
-    from statloom.plans.places import locate_points, state_boxes
+    """(cell_id, region): the state whose place is nearest to each cell's centre, if one is near."""
+    from statloom.plans.places import locate_points, state_places
 
     centres = cells.select("cell_id").distinct().select("cell_id", s2_center(F.col("cell_id"), F.lit(level)).alias("c")).select(
         "cell_id", F.col("c.lat").alias("latitude"), F.col("c.lng").alias("longitude")
     )
-    boxes = state_boxes(spark, data_dir, closure=closure)
-    return locate_points(centres, boxes, ["cell_id"]).select("cell_id", "region")
+    return locate_points(centres, state_places(spark, data_dir, closure=closure), ["cell_id"]).select("cell_id", "region")
 
 
 def overlay_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statloom.functions.cells import haversine_km
 from statloom.functions.names import name_keys
 from statloom.operators.hierarchy import containment_edges, transitive_closure
 from statloom.plans.releases import CURRENT, clean_release_sql, observations_of
@@ -428,79 +429,62 @@ def region_boxes(places: DataFrame, closure: DataFrame, region_type: str = "Stat
     return boxes.withColumn("ring", ring)
 
 
-def point_in_ring(lng, lat, ring) -> F.Column:
-    """Even-odd ray casting over a closed ring of [lng, lat] vertices; boundary points are outside."""
-    edges = F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring) - 1).alias("b"))
-
-    def crossing(acc, e):
-        ax, ay = e["a"][0], e["a"][1]
-        bx, by = e["b"][0], e["b"][1]
-        straddles = (ay > lat) != (by > lat)
-        x_at = ax + (lat - ay) * (bx - ax) / (by - ay)
-        return F.when(straddles & (lng < x_at), ~acc).otherwise(acc)
-
-    def on_edge(e):
-        ax, ay = e["a"][0], e["a"][1]
-        bx, by = e["b"][0], e["b"][1]
-        cross = (bx - ax) * (lat - ay) - (by - ay) * (lng - ax)
-        within = (lng >= F.least(ax, bx)) & (lng <= F.greatest(ax, bx)) & (lat >= F.least(ay, by)) & (lat <= F.greatest(ay, by))
-        return (F.abs(cross) < F.lit(1e-12)) & within
-
-    return F.aggregate(edges, F.lit(False), crossing) & ~F.exists(edges, on_edge)
-
-
-def cover_cell_degrees(boxes: DataFrame, cells_per_region: int = 256, largest: int = 30) -> int:
-    """Side of the square cover cell, in whole degrees: about ``cells_per_region`` cells for the
-    median region box, at least 1 and at most ``largest``. One scalar aggregate over the boxes."""
-    area = boxes.agg(F.percentile_approx((F.col("e") - F.col("w")) * (F.col("n") - F.col("s")), 0.5)).first()[0]
-    if not area or area <= 0:
-        return 1
-    return int(min(largest, max(1, math.ceil(math.sqrt(area / cells_per_region)))))
-
-
-def _cell_index(column: str, cell: int) -> F.Column:
-    return F.floor(F.col(column) / cell).cast("int")
+def region_places(places: DataFrame, closure: DataFrame, region_type: str = "State") -> DataFrame:
+    """The located places of every region: region, place and its coordinates."""
+    located = places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        F.col("place_id").alias("place"), "latitude", "longitude"
+    ).distinct()
+    regions = _typed(places, [region_type]).withColumnRenamed("place_id", "ancestor")
+    return closure.join(regions, "ancestor", "left_semi").join(located, "place").select(
+        F.col("ancestor").alias("region"), "place", "latitude", "longitude"
+    )
 
 
-def region_cover(boxes: DataFrame, cell: int = 1) -> DataFrame:
-    """Each region outline listed once per ``cell``-degree cell its bounding box touches, with the
-    box area for choosing the smallest region."""
-    return boxes.select(
-        "region", "ring", ((F.col("e") - F.col("w")) * (F.col("n") - F.col("s"))).alias("area"),
-        F.explode(F.sequence(_cell_index("s", cell), _cell_index("n", cell))).alias("cy"), "w", "e",
-    ).select("region", "ring", "area", "cy", F.explode(F.sequence(_cell_index("w", cell), _cell_index("e", cell))).alias("cx"))
+def grid_columns(held: DataFrame, finest: float = 0.25, coarsest: float = 30.0) -> int:
+    """How many square grid cells go around the equator so that each holds about one place."""
+    side = math.sqrt(360 * 180 / max(held.count(), 1))
+    return int(360 / min(max(side, finest), coarsest))
 
 
-def locate_points(points: DataFrame, boxes: DataFrame, keys: list[str], cell: int | None = None) -> DataFrame:
-    """Attach to each point (``latitude``, ``longitude``, unique by ``keys``) the smallest region
-    outline strictly containing it, and how many outlines contain it.
+def locate_points(points: DataFrame, held: DataFrame, keys: list[str], columns: int | None = None) -> DataFrame:
+    """Attach to each point (``latitude``, ``longitude``, unique by ``keys``) the region it lies in.
 
-    Outlines and points are both covered by square cells and joined on the cell (an equi join
-    instead of a nested loop); the exact ray-casting test then runs only on the candidates. The
-    cell side follows the region sizes, so the cover stays near 256 cells per region.
+    A region is where its places are: a point belongs to the region of the nearest place of ``held``, as
+    long as that place is in the point's grid cell or one next to it. Of several at the same distance the
+    smallest region counts. Other points, and those without coordinates, have none. Points and places
+    meet in an equi-join on the cells, whose size follows the number of places.
     """
-    cell = cell or cover_cell_degrees(boxes)
-    pts = points.withColumn("cy", _cell_index("latitude", cell)).withColumn("cx", _cell_index("longitude", cell))
-    hits = pts.join(region_cover(boxes, cell), ["cy", "cx"]).filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
-    best = hits.groupBy(*keys).agg(
-        F.min_by("region", F.struct("area", "region")).alias("region"), F.count(F.lit(1)).alias("containing_regions")
-    )
-    return points.join(best, keys, "left").withColumn("containing_regions", F.coalesce("containing_regions", F.lit(0)))
+    columns = columns or grid_columns(held)
+    side = 360 / columns
+    row, column = F.floor((F.col("latitude") + 90) / side), F.floor((F.col("longitude") + 180) / side)
+    steps = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    near = held.select("region", "place", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), row.alias("cy"), column.alias("cx"), F.explode(steps).alias("s"))
+    near = near.select("region", "place", "lat", "lng", (F.col("cy") + F.col("s.dy")).alias("cy"), F.pmod(F.col("cx") + F.col("s.dx"), F.lit(columns)).alias("cx"))
+    met = points.withColumns({"cy": row, "cx": F.pmod(column, F.lit(columns))}).join(near, ["cy", "cx"])
+    met = met.withColumn("distance_km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng")))
+    best = met.groupBy(*keys).agg(F.min(F.struct("distance_km", "region", "place")).alias("b"))
+    best = best.select(*keys, "b.region", F.col("b.place").alias("nearest_place"), "b.distance_km")
+    return points.join(best, keys, "left")
+
+
+def state_places(spark: SparkSession, data_dir: str, region_type: str = "State", closure: DataFrame | None = None) -> DataFrame:
+    """The located places of every state, cut from their lineage so that they are found once."""
+    closure = closure if closure is not None else place_closure(spark, data_dir)
+    return cut_lineage(region_places(_places(spark, data_dir), closure, region_type))
 
 
-def state_boxes(spark: SparkSession, data_dir: str, region_type: str = "State", closure: DataFrame | None = None) -> DataFrame:
-    """Region boxes, cut from their lineage so the cell size and the cover read them once."""
-    closure = closure if closure is not None else place_closure(spark, data_dir)
-    return cut_lineage(region_boxes(_places(spark, data_dir), closure, region_type))
+def state_boxes(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
+    """The box around each state's places."""
+    return region_boxes(_places(spark, data_dir), place_closure(spark, data_dir), region_type)
 
 
 def points_in_places(spark: SparkSession, data_dir: str, region_type: str = "State") -> DataFrame:
-    """Attach to every coordinate in the gazetteer the smallest region outline strictly containing it."""
+    """Attach to every coordinate in the gazetteer the state that it lies in."""
     pts = _places(spark, data_dir).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "place_id", "latitude", "longitude"
     ).distinct()
-    located = locate_points(pts, state_boxes(spark, data_dir, region_type), ["place_id", "latitude", "longitude"])
-    return located.select("place_id", "latitude", "longitude", "region", "containing_regions")
+    return locate_points(pts, state_places(spark, data_dir, region_type), ["place_id", "latitude", "longitude"])
+
 
 def place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct place codes found in the sources: incident states, owner states and the place

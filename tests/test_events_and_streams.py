@@ -86,25 +86,41 @@ def test_stream_dedupe_survives_restarts(spark):
     assert sd.passed_keys(spark, out).count() == 4
 
 
-def test_cell_adjacency_equals_brute_force(spark, small_dir):
-    import itertools
-
-    import numpy as np
-
-    from statloom.functions.cells import cell_face_ij
-    from statloom.plans.events import cell_adjacency, occupied_cells
-
-    cells = [r["cell_id"] for r in occupied_cells(spark, small_dir).collect()]
-    face, i, j = cell_face_ij(np.array(cells, dtype=np.int64), 10)
-    hexes = [f"0x{c & (2**64 - 1):016x}" for c in cells]
+def test_adjacent_cells_cross_the_edges_of_faces(spark):
+    """All cells of a coarse level: steps over shared corners, on the whole sphere."""
+    from statloom.functions.cells import face_ij_to_cell, face_st_to_latlng
+    from statloom.plans.events import adjacent_cells
+
+    level = 3
+    face, i, j = (axis.ravel() for axis in np.meshgrid(np.arange(6), np.arange(8), np.arange(8), indexing="ij"))
+    cells = [f"0x{int(c) & (2**64 - 1):016x}" for c in face_ij_to_cell(face, i, j, level)]
+    touching = {}
+    for di, dj in ((0, 0), (0, 1), (1, 0), (1, 1)):
+        lat, lng = np.radians(face_st_to_latlng(face, (i + di) / 8, (j + dj) / 8))
+        corners = np.round(np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=1), 6) + 0.0
+        for cell, corner in zip(cells, map(tuple, corners)):
+            touching.setdefault(corner, set()).add(cell)
+    neighbours = {cell: set() for cell in cells}
+    for group in touching.values():
+        for cell in group:
+            neighbours[cell] |= group - {cell}
     want = set()
-    for a, b in itertools.combinations(range(len(cells)), 2):
-        steps = max(abs(int(i[a] - i[b])), abs(int(j[a] - j[b])))
-        if face[a] == face[b] and 0 < steps <= 2:
-            want.add((min(hexes[a], hexes[b]), max(hexes[a], hexes[b]), steps))
-    got = cell_adjacency(spark, small_dir).collect()
-    assert len(got) == len(want)
-    assert {(r["cell_a"], r["cell_b"], r["hops"]) for r in got} == want
+    for cell, near in neighbours.items():
+        want |= {(min(cell, other), max(cell, other), 1) for other in near}
+        second = set().union(*(neighbours[other] for other in near)) - near - {cell}
+        want |= {(min(cell, other), max(cell, other), 2) for other in second}
+    rows = spark.createDataFrame([(text, int(c)) for text, c in zip(cells, face_ij_to_cell(face, i, j, level))], "cell string, cell_id long")
+    got = [(r["cell_a"], r["cell_b"], r["hops"]) for r in adjacent_cells(rows, 2, level).collect()]
+    assert len(got) == len(set(got)) and set(got) <= want
+    # At each of the eight points where three faces meet, three pairs are nearer over the third face only.
+    assert len(want - set(got)) == 3 * 8 and {hops for *_, hops in want - set(got)} == {2}
+
+
+def test_an_event_goes_on_over_the_edge_of_a_face(spark):
+    """Two touching cells on either side of 45 degrees east."""
+    ids = s2_parent_ids(s2_leaf_ids(np.array([10.0, 10.0]), np.array([44.99, 45.01])), 10)
+    rows = [(f"0x{int(c) & (2**64 - 1):016x}", "2020-05-01", 1.0) for c in ids]
+    assert cluster_events(clean_detections(_detections(spark, rows))).select("event_id").distinct().count() == 1
 
 
 def test_grid_offsets_meet_the_known_neighbours(spark):

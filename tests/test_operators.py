@@ -168,16 +168,26 @@ def test_variable_id_known_answer(spark):
     assert got["sv/3"] == "Legacy_Id"
 
 
-def test_points_in_places_equals_brute_force(spark, sf_dir):
-    from statloom.plans.places import points_in_places, state_boxes
-
-    boxes = [(r["region"], r["w"], r["s"], r["e"], r["n"]) for r in state_boxes(spark, sf_dir).collect()]
-    got = {(r["place_id"], r["latitude"], r["longitude"]): (r["region"], r["containing_regions"]) for r in points_in_places(spark, sf_dir).collect()}
-    assert got
-    for (pid, lat, lng), (region, n) in got.items():
-        inside = [(((e - w) * (nn - s)), reg) for reg, w, s, e, nn in boxes if w < lng < e and s < lat < nn]
-        assert n == len(inside)
-        assert region == (min(inside)[1] if inside else None)
+def test_places_lie_in_one_of_their_own_states(spark, sf_dir):
+    from statloom.plans.places import place_closure, points_in_places
+
+    states = {}
+    for row in place_closure(spark, sf_dir).where("ancestor rlike '^geo/X[A-Z]-[0-9]+$'").collect():
+        states.setdefault(row["place"], set()).add(row["ancestor"])
+    found = points_in_places(spark, sf_dir).collect()
+    own = [(row["region"], states[row["place_id"]]) for row in found if row["place_id"] in states]
+    assert len(own) > 100 and all(region in above for region, above in own)
+
+
+def test_points_take_the_region_of_the_nearest_place(spark):
+    from statloom.plans.places import locate_points
+
+    # Made-up places: two states share a place, and one place lies beyond the date line.
+    held = spark.createDataFrame([("s1", "a", 10.0, 10.0), ("s0", "b", 12.0, 10.0), ("s2", "c", 12.0, 10.0), ("s3", "d", 0.0, -179.5)], "region string, place string, latitude double, longitude double")
+    rows = [(1, 10.9, 10.0), (2, 11.1, 10.0), (3, 0.0, 179.5), (4, 60.0, 60.0), (5, 10.0, 10.0), (6, None, 1.0)]
+    points = spark.createDataFrame(rows, "id long, latitude double, longitude double")
+    found = {r["id"]: (r["region"], r["nearest_place"]) for r in locate_points(points, held, ["id"], columns=72).collect()}
+    assert found == {1: ("s1", "a"), 2: ("s0", "b"), 3: ("s3", "d"), 4: (None, None), 5: ("s1", "a"), 6: (None, None)}
 
 
 def test_slice_per_file_over_many_partitions_equals_one_window(spark):

@@ -13,13 +13,24 @@ from statloom.plans import climate, events, places
 
 
 @pytest.fixture(scope="module")
-def boxes(spark, sf_dir):
-    return [(r["region"], r["w"], r["s"], r["e"], r["n"]) for r in places.state_boxes(spark, sf_dir).collect()]
-
-
-def _smallest(boxes, lat, lng):
-    inside = [((e - w) * (n - s), reg) for reg, w, s, e, n in boxes if w < lng < e and s < lat < n]
-    return min(inside)[1] if inside else None
+def nearest(spark, sf_dir):
+    """A function from coordinates to the region of the nearest place in the same or a neighbouring cell."""
+    held = places.state_places(spark, sf_dir)
+    columns = places.grid_columns(held)
+    rows = held.toPandas()
+    cell = lambda lat, lng: (np.floor((lat + 90) / (360 / columns)), np.floor((lng + 180) / (360 / columns)))
+    cy, cx = cell(rows["latitude"], rows["longitude"])
+
+    def region(lat, lng):
+        y, x = cell(lat, lng)
+        near = rows[(abs(cy - y) <= 1) & (((cx - x + 1) % columns) <= 2)]
+        if not len(near):
+            return None
+        a, b = np.radians([lat, lng]), np.radians(near[["latitude", "longitude"]].to_numpy())
+        chord = np.sin((a[0] - b[:, 0]) / 2) ** 2 + np.cos(a[0]) * np.cos(b[:, 0]) * np.sin((a[1] - b[:, 1]) / 2) ** 2
+        return min(zip(np.round(chord, 15), near["region"]))[1]
+
+    return region
 
 
 def _centre(cell_id):
@@ -28,9 +39,9 @@ def _centre(cell_id):
     return float(lat[0]), float(lng[0])
 
 
-def test_zonal_mean_equals_brute_force(spark, sf_dir, boxes):
+def test_zonal_mean_equals_brute_force(spark, sf_dir, nearest):
     grid = climate._grid(spark, sf_dir).toPandas()
-    grid["region"] = [_smallest(boxes, la, ln) for la, ln in zip(grid["latitude"], grid["longitude"])]
+    grid["region"] = [nearest(la, ln) for la, ln in zip(grid["latitude"], grid["longitude"])]
     grid = grid[grid["region"].notna()]
     grid["year"] = pd.to_datetime(grid["obs_day"]).dt.year
     want = grid.groupby(["region", "year"]).agg(pm25=("pm25", "mean"), tmax_c=("tmax_c", "mean"), points=("grid_id", "nunique"))
@@ -41,10 +52,10 @@ def test_zonal_mean_equals_brute_force(spark, sf_dir, boxes):
     assert (got["points"].to_numpy() == want["points"].to_numpy()).all()
 
 
-def test_overlay_area_equals_brute_force(spark, sf_dir, boxes):
+def test_overlay_area_equals_brute_force(spark, sf_dir, nearest):
     days = ev.cell_days(ev.clean_detections(events._detections(spark, sf_dir))).toPandas()
     centres = {c: _centre(c) for c in days["cell_id"].unique()}
-    days["region"] = [_smallest(boxes, *centres[c]) for c in days["cell_id"]]
+    days["region"] = [nearest(*centres[c]) for c in days["cell_id"]]
     days = days[days["region"].notna()]
     days["year"] = pd.to_datetime(days["day"]).dt.year
     want = days.groupby(["region", "year"]).agg(area=("area", "sum"), cells=("cell_id", "nunique"), cell_days=("day", "size")).sort_index()
@@ -55,7 +66,7 @@ def test_overlay_area_equals_brute_force(spark, sf_dir, boxes):
     assert (got["cell_days"].to_numpy() == want["cell_days"].to_numpy()).all()
 
 
-def test_event_series_and_names_follow_the_members(spark, sf_dir, boxes):
+def test_event_series_and_names_follow_the_members(spark, sf_dir, nearest):
     members = events.event_members(spark, sf_dir).toPandas()
     series = events.event_time_series(spark, sf_dir).toPandas()
     want = members.groupby(["event_id", "day"]).agg(cells=("cell", "size"), area=("area", "sum")).sort_index()
@@ -63,7 +74,7 @@ def test_event_series_and_names_follow_the_members(spark, sf_dir, boxes):
     assert (got["cells"].to_numpy() == want["cells"].to_numpy()).all() and np.allclose(got["area"], want["area"])
 
     per_cell = members.groupby(["event_id", "cell_id"])["area"].max().reset_index()
-    per_cell["region"] = [_smallest(boxes, *_centre(c)) for c in per_cell["cell_id"]]
+    per_cell["region"] = [nearest(*_centre(c)) for c in per_cell["cell_id"]]
     by_region = per_cell[per_cell["region"].notna()].groupby(["event_id", "region"])["area"].sum().reset_index()
     best = {
         e: sorted(zip(-g["area"], g["region"]))[0][1] for e, g in by_region.groupby("event_id")
