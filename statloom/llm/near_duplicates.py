@@ -3,29 +3,26 @@
 A document is the set of its five-word shingles, each weighted by its count and its inverse document
 frequency over the whole corpus. Improved consistent weighted sampling draws the same shingle from
 two documents as often as their weighted Jaccard similarity says. The samples are grouped in bands;
-documents that agree in a band are compared on their full shingle sets, and those that are similar
-enough join one class.
-
-Samples come only from the rarest shingles of a document, those that hold just over a fifth of its
-weight and of its number. Two documents with a similarity of 0.8 always share some of these, whatever
-the rest is. Documents that merely quote one common passage have other shingles there and so never
-meet, however many they are.
+documents that agree in a whole band are compared on their full shingle sets, and those that are
+similar enough are linked. A class is what links connect. Passages that many documents quote weigh
+little and so seldom bring two documents together.
 
 Exact copies are collapsed before. In each band group every document is first compared with one
 centre, the document that shares most bands with others, as an original does with its edited copies.
-Further centres follow, and each is compared with all members that are not yet in its class, until
-every two members of a group have been compared or are in one class. A group of many copies so costs
-few comparisons for each member, not one for each pair.
+Further centres follow, and each is compared with all members that are not yet known to be in its
+class, until every two members of a group have been compared or are in one class. A group of many
+copies so costs few comparisons for each member, not one for each pair.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.grams import word_hashes
@@ -35,9 +32,9 @@ from statloom.runtime import cut_lineage, ship_by_value, work_dir
 from statloom.sources.tables import read_table
 
 WORDS, SIMILARITY = 5, 0.8
-#: Samples in a band, and bands. Documents that are 0.8 similar agree on about three in ten samples of
-#: their rarest shingles, and so meet with a chance of 99.9 %.
-ROWS, BANDS = 1, 20
+#: Samples in a band, and bands. Documents that are 0.8 similar agree in a band with a chance of 0.41, and
+#: so meet with one of 99.8 %; those that are 0.2 similar, with one of 2 %.
+ROWS, BANDS = 4, 12
 #: How many times more centres a band group has in each further round, and how many of the rounds
 #: take the centres that share most bands. Later rounds take members of a group's smaller classes.
 GROWTH, HUB_ROUNDS = 8, 2
@@ -45,6 +42,8 @@ GROWTH, HUB_ROUNDS = 8, 2
 HELD = 8 << 20
 #: Document frequencies are counted in 2 ** BITS buckets of shingles.
 BITS = 20
+#: Steps by which classes grow together between two rounds; the last round connects them fully.
+HOPS = 2
 
 _HALF = np.uint64(32)
 
@@ -75,6 +74,8 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
 
     Each task counts into one table of fixed size and the tables are added up tree-wise. Rare shingles
     share buckets when the corpus is large; the usual load of a bucket is taken off for this reason.
+    The square root damps the frequencies, so that the shared text of a large group of edited copies
+    still outweighs the edits of each.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,25 +93,13 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
         return np.ones(1 << BITS, np.float32)
     *_, rows = counts = np.frombuffer(zlib.decompress(packed), np.int64)
     frequency = np.maximum(counts[:-1] - np.median(counts[:-1]), 1)
-    return (1 + np.log(np.maximum(rows, 1) / np.minimum(frequency, max(rows, 1)))).astype(np.float32)
-
-
-def rarest(found: np.ndarray, weights: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Where the rarest shingles are that any set with enough similarity must share in part.
-
-    All documents rank shingles alike, by rarity and then by hash. What two similar documents do not
-    share is at most a fifth of either, so the first of their common shingles is within this part.
-    """
-    order = np.lexsort((found, -idf))
-    running = np.cumsum(weights[order], dtype=np.float64)
-    share = 1 - SIMILARITY + 1e-6
-    return order[: max(int(share * len(found)), int(np.searchsorted(running, share * running[-1], "right"))) + 1]
+    return np.sqrt(1 + np.log(np.maximum(rows, 1) / np.minimum(frequency, max(rows, 1)))).astype(np.float32)
 
 
-def _gamma_quantiles(n: int = 4096) -> np.ndarray:
+def _gamma_quantiles(n: int) -> np.ndarray:
     """``n`` equally likely values of the Gamma(2, 1) distribution."""
-    x = np.linspace(0, 30, 300_000)
-    return np.interp((np.arange(n) + 0.5) / n, 1 - (1 + x) * np.exp(-x), x).astype(np.float32)
+    x = np.concatenate([np.linspace(0, 0.1, 200_000, endpoint=False), np.linspace(0.1, 40, 300_000)])
+    return np.interp((np.arange(n) + 0.5) / n, -np.expm1(-x) - x * np.exp(-x), x)
 
 
 class WeightedSampler:
@@ -119,27 +108,34 @@ class WeightedSampler:
     def __init__(self) -> None:
         draws = np.random.default_rng(2010).integers(1, 1 << 63, (2, ROWS * BANDS), dtype=np.uint64)
         self.factor, self.shift = draws[0] | np.uint64(1), draws[1]
-        self.gamma = _gamma_quantiles()
+        self.r = _gamma_quantiles(1 << 12).astype(np.float32)
+        self.log_c = np.log(_gamma_quantiles(1 << 16)).astype(np.float32)
 
     def bands(self, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One hash for each band; equal hashes mean that all samples of the band agree."""
         least = np.full(ROWS * BANDS, np.inf, np.float32)
         drawn = np.zeros(ROWS * BANDS, np.uint64)
         columns = np.arange(ROWS * BANDS)
+        log_weights = np.log(weights)
         for start in range(0, len(found), 1024):
             part = found[start : start + 1024]
-            h = part[:, None] * self.factor + self.shift
-            h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            h = part[:, None] * self.factor
+            h += self.shift
             h ^= h >> _HALF
-            r = self.gamma[(h & np.uint64(0xFFF)).astype(np.intp)]
-            beta = ((h >> np.uint64(12)) & np.uint64(0xFFF)).astype(np.float32) / np.float32(4096)
-            u = (((h >> np.uint64(24)) & np.uint64(0xFFFFF)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 20)
-            v = ((h >> np.uint64(44)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 20)
-            step = np.floor(np.log(weights[start : start + 1024])[:, None] / r + beta)
-            rank = np.log(-np.log(u * v)) - r * (step - beta + 1)
-            best = rank.argmin(axis=0)
-            lower = rank[best, columns] < least
-            least = np.where(lower, rank[best, columns], least)
+            low, high = h.view(np.uint32).reshape(*h.shape, 2).transpose(2, 0, 1)
+            r = self.r.take(low & np.uint32(0xFFF), mode="clip")
+            beta = (low >> np.uint32(12)).astype(np.float32)
+            beta *= np.float32(1 / (1 << 20))
+            step = log_weights[start : start + 1024, None] / r
+            step += beta
+            np.floor(step, out=step)
+            beta -= step
+            beta -= 1
+            beta *= r
+            beta += self.log_c.take(high & np.uint32(0xFFFF), mode="clip")
+            best = beta.argmin(axis=0)
+            lower = beta[best, columns] < least
+            least = np.where(lower, beta[best, columns], least)
             chosen = part[best] + step[best, columns].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             drawn = np.where(lower, chosen, drawn)
         out = np.zeros(BANDS, np.uint64)
@@ -177,8 +173,7 @@ def _banded(texts: DataFrame, idf: np.ndarray) -> DataFrame:
                 rarity = idf[(found >> np.uint64(64 - BITS)).astype(np.intp)]
                 weights = (counts * rarity).astype(np.float32)
                 totals.append(float(weights.sum(dtype=np.float64)))
-                part = rarest(found, weights, rarity)
-                bands.append(sampler.bands(found[part], weights[part]))
+                bands.append(sampler.bands(found, weights))
             yield batch[["doc_id", "text_key"]].assign(bands=bands, size=sizes, weight=totals)
 
     columns = "doc_id long, text_key string, bands array<long>, size long, weight double"
@@ -214,43 +209,51 @@ def _shared(members: DataFrame) -> DataFrame:
     return shared.drop("n").join(met, "node")
 
 
-def _centres(members: DataFrame, width: int, hubs: bool) -> DataFrame:
-    """Up to ``width`` members of each band group, with their place in it as ``nth``.
+def _ranked(members: DataFrame, hubs: bool) -> DataFrame:
+    """``members`` of the band groups that hold several classes, with their turn as centre as ``nth``.
 
     Every two classes of a group have a member outside its largest class, so the members of smaller
-    classes are enough to compare all. ``hubs`` takes those that share most bands instead.
+    classes are enough to compare all. ``hubs`` starts with those that share most bands instead.
     """
+    group = Window.partitionBy("band", "hash")
+    members = members.withColumns({"low": F.min("label").over(group), "high": F.max("label").over(group)}).where("low < high").drop("low", "high")
     first = [F.desc("met"), F.col("node")]
     if not hubs:
         members = members.withColumn("peers", F.count("*").over(Window.partitionBy("band", "hash", "label")))
         first = [F.col("peers"), F.col("label"), *first]
-    nth = F.row_number().over(Window.partitionBy("band", "hash").orderBy(*first))
-    return members.withColumn("nth", nth).where(F.col("nth") <= width)
+    return members.withColumn("nth", F.row_number().over(group.orderBy(*first))).drop("peers")
 
 
-def _unmet(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each pair of a centre and a member of its band group in another class that may be similar.
+def _unmet(members: DataFrame, width: int) -> DataFrame:
+    """Each pair of a centre, one of the first ``width`` of a group, and a member in another class that may be similar.
 
     Neither similarity exceeds the ratio of the smaller set to the larger one.
     """
-    own = centres.select("band", "hash", "node", "nth")
-    sides = centres.select("band", "hash", *[F.col(c).alias(f"centre_{c}") for c in ("node", "label", "size", "weight", "nth")])
+    sides = members.where(F.col("nth") <= width).select("band", "hash", *[F.col(c).alias(f"centre_{c}") for c in ("node", "label", "size", "weight", "nth")])
     near = lambda c: F.least(c, f"centre_{c}") >= (SIMILARITY - 1e-4) * F.greatest(c, f"centre_{c}")
-    pairs = members.join(own, ["band", "hash", "node"], "left").join(sides, ["band", "hash"])
-    pairs = pairs.where((F.col("label") != F.col("centre_label")) & (F.col("nth").isNull() | (F.col("nth") > F.col("centre_nth"))) & (near("size") | near("weight")))
-    pairs = pairs.select("node", "label", F.col("centre_node").alias("centre"), "centre_label", F.least("node", "centre_node").alias("low"), F.greatest("node", "centre_node").alias("high"))
-    return pairs.dropDuplicates(["low", "high"]).drop("low", "high")
+    pairs = members.join(sides, ["band", "hash"]).where((F.col("label") != F.col("centre_label")) & (F.col("nth") > F.col("centre_nth")) & (near("size") | near("weight")))
+    return pairs.groupBy(F.least("node", "centre_node").alias("node"), F.greatest("node", "centre_node").alias("centre")).agg(
+        F.min(F.when(F.col("node") < F.col("centre_node"), F.col("label")).otherwise(F.col("centre_label"))).alias("label"),
+        F.min(F.when(F.col("node") < F.col("centre_node"), F.col("centre_label")).otherwise(F.col("label"))).alias("centre_label"),
+    )
 
 
-def _merged(label: DataFrame, links: DataFrame) -> DataFrame:
-    """``label`` (node, label) after the classes that ``links`` (label, centre_label) connects become one."""
-    key = F.col("centre_label").alias("key")
-    edges = cut_lineage(links.select(F.col("label").alias("node"), key).union(links.select(F.col("centre_label").alias("node"), key)).distinct())
-    if edges.isEmpty():
-        return label
-    joined = min_label_components(edges, edges.select("node", F.col("node").alias("label")).distinct(), labels_are_nodes=True)
-    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("least"))
-    return cut_lineage(label.join(joined, "label", "left").select("node", F.coalesce("least", "label").alias("label")))
+def _grown(label: DataFrame, links: DataFrame) -> DataFrame:
+    """``label`` (node, label) after classes took the least label within ``HOPS`` of their ``links`` (label, centre_label)."""
+    edges = links.union(links.select("centre_label", "label")).union(links.select("label", "label")).distinct().toDF("from", "to")
+    least = edges.groupBy("from").agg(F.min("to").alias("least"))
+    for _ in range(HOPS - 1):
+        least = edges.join(least.withColumnRenamed("from", "to"), "to").groupBy("from").agg(F.min("least").alias("least"))
+    return cut_lineage(label.join(least.withColumnRenamed("from", "label"), "label", "left").select("node", F.coalesce("least", "label").alias("label")))
+
+
+def _connected(label: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """``label`` (node, label) with one label for all nodes that ``links`` or an equal label connect."""
+    pairs = reduce(DataFrame.union, [found.select("label", "centre_label") for found in links])
+    key = F.concat_ws(" ", "label", "centre_label").alias("key")
+    edges = pairs.select(F.col("label").alias("node"), key).union(pairs.select(F.col("centre_label").alias("node"), key))
+    start = label.select("node", "label").union(pairs.select("label", "label")).union(pairs.select("centre_label", "centre_label"))
+    return min_label_components(edges, start.groupBy("node").agg(F.min("label").alias("label")), labels_are_nodes=True)
 
 
 def _stored(texts: DataFrame) -> DataFrame:
@@ -260,56 +263,65 @@ def _stored(texts: DataFrame) -> DataFrame:
     return texts.sparkSession.read.schema(texts.schema).parquet(folder)
 
 
+def _text_key(doc_id: Column, text: Column) -> Column:
+    """A digest that equal texts share; each document without text has its own."""
+    return F.coalesce(F.when(F.length(text) > 0, F.md5(text)).otherwise(F.concat(F.lit("row "), doc_id.cast("string"))), F.lit("none"))
+
+
 def classes(documents: DataFrame) -> DataFrame:
     """The near-duplicate class of every row of ``documents`` with doc_id and text.
 
-    Returns doc_id, text_key, a digest of the text, node, the smallest id with the same text, and
-    class_id, the smallest id in the class. Texts without words, and null, are in no class with other
-    texts; rows without an id have a null class unless a copy has an id.
+    Returns doc_id, text_key, a digest of the text, class_id, the smallest id in the class, and
+    ``is_first``, true for the one text of the class that stands for it. Texts without words, and null,
+    are in no class with other texts. A class in which no row has an id has a null class_id. Different
+    texts that share an id are told apart.
     """
     with small_batches(documents.sparkSession):
         return _classes(documents)
 
 
 def _classes(documents: DataFrame) -> DataFrame:
-    key = F.when(F.length("text") > 0, F.md5("text")).otherwise(F.concat(F.lit("row "), F.col("doc_id").cast("string")))
-    texts = documents.select("doc_id", F.coalesce(key, F.lit("none")).alias("text_key"), "text")
+    texts = documents.select("doc_id", _text_key(F.col("doc_id"), F.col("text")).alias("text_key"), "text")
     idf = inverse_frequencies(texts)
     rows = cut_lineage(_banded(texts, idf))
     first = [F.any_value(c).alias(c) for c in ("bands", "size", "weight")]
-    nodes = cut_lineage(rows.groupBy("text_key").agg(F.min("doc_id").alias("node"), *first).where("node is not null"))
+    nodes = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), *first)
+    nodes = cut_lineage(nodes.withColumn("node", F.monotonically_increasing_id()))
     left = cut_lineage(_shared(nodes.where("bands is not null").select("node", "size", "weight", F.posexplode("bands").alias("band", "hash"))))
-    compared = left.select("node").distinct().join(nodes, "node").select("node", F.col("node").alias("doc_id"), "text_key")
-    compared = _stored(texts.join(compared, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("node", "text"))
+    compared = left.select("node").distinct().join(nodes, "node").select("node", "text_key", F.col("first_id").alias("doc_id"))
+    same_row = (texts["text_key"] == compared["text_key"]) & texts["doc_id"].eqNullSafe(compared["doc_id"])
+    compared = _stored(texts.join(compared, same_row).select("node", "text").dropDuplicates(["node"]))
     label = nodes.select("node", F.col("node").alias("label"))
-    turn = 0
+    links, turn = [], 0
     while True:
-        members = left.join(label, "node")
-        split = members.groupBy("band", "hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = cut_lineage(members.join(split.select("band", "hash"), ["band", "hash"]))
+        members = cut_lineage(_ranked(left.join(label, "node"), turn < HUB_ROUNDS))
         if members.isEmpty():
             break
-        if turn == 1:
-            compared = _stored(compared.join(members.select("node").distinct(), "node", "left_semi"))
-        centres = cut_lineage(_centres(members, GROWTH**turn, turn < HUB_ROUNDS))
-        label = _merged(label, _similar(_unmet(members, centres), compared, idf))
-        left = members.drop("label").join(centres, ["band", "hash", "node"], "left_anti")
+        width = GROWTH**turn
+        links.append(cut_lineage(_similar(_unmet(members, width), compared, idf)))
+        label = _grown(label, links[-1])
+        left = members.where(F.col("nth") > width).drop("label", "nth")
         turn += 1
-    by_text = nodes.select("text_key", "node").join(label, "node")
-    return rows.select("doc_id", "text_key").join(by_text, "text_key", "left").select("doc_id", "text_key", "node", F.col("label").alias("class_id"))
+    if links:
+        label = _connected(label, links)
+    by_text = nodes.select("text_key", "node", "first_id").join(label, "node")
+    whole = by_text.groupBy("label").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("first"))
+    by_text = by_text.join(whole, "label").select("text_key", F.col("first.first_id").alias("class_id"), (F.col("text_key") == F.col("first.text_key")).alias("is_first"))
+    return rows.select("doc_id", "text_key").join(by_text, "text_key")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document: doc_id, class_id and whether it is the one kept."""
     found = classes(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(False)).alias("kept"))
+    return found.select("doc_id", "class_id", F.coalesce(F.col("is_first") & (F.col("doc_id") == F.col("class_id")), F.lit(False)).alias("kept"))
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each near-duplicate class; rows without an id stay."""
-    kept = classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    ones = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return ones.unionByName(docs.where(docs["doc_id"].isNull()))
+    kept = classes(docs).where("is_first and doc_id = class_id").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    keyed = docs.withColumn("_text_key", _text_key(docs["doc_id"], docs["text"]))
+    ones = keyed.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col("_text_key") == F.col("kept_key")), "left_semi")
+    return ones.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key").unionByName(docs.where(docs["doc_id"].isNull()))
 
 
 for _module in (__name__, "statloom.llm.grams", "statloom.llm.texts"):

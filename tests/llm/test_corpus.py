@@ -37,24 +37,33 @@ def data_dir(spark, tmp_path):
     return write
 
 
-def test_similar_texts_share_some_of_their_rarest_shingles():
-    """Numbered words, made up for the test: copies with edits up to the limit, in any rarity."""
-    pick = np.random.default_rng(8)
-    idf = pick.uniform(1, 12, 1 << near_duplicates.BITS).astype(np.float32)
-    for size in (5, 9, 10, 50, 400):
-        for _ in range(40):
-            words = [f"w{n}" for n in pick.integers(0, 5000, size)]
-            edited = list(words)
-            for at in pick.integers(0, size, pick.integers(1, 5)):
-                edited[at] = "edit"
-            sets = [near_duplicates.shingles(" ".join(text)) for text in (words, edited)]
-            if near_duplicates.similarity(*sets, idf) < near_duplicates.SIMILARITY:
-                continue
-            parts = []
-            for found, counts in sets:
-                rarity = idf[(found >> np.uint64(64 - near_duplicates.BITS)).astype(np.intp)]
-                parts.append(set(found[near_duplicates.rarest(found, counts * rarity, rarity)].tolist()))
-            assert parts[0] & parts[1]
+def test_near_duplicates_are_those_of_all_pairs(spark):
+    """Words made up for the test: edits in place, new text at the end and cuts, around the limit."""
+    pick, texts = random.Random(6), []
+    for group in range(60):
+        base = made_up_words(100 + group, 300)
+        for _ in range(4):
+            edited = list(base)
+            for at in pick.sample(range(300), pick.randrange(4)):
+                edited[at] = f"edit{pick.random()}"
+            texts.append(" ".join(edited[pick.choice([0, 0, 15]) :] + made_up_words(pick.randrange(10**6), pick.choice([0, 10, 40, 60]))))
+    rows = documents(spark, texts)
+    idf = near_duplicates.inverse_frequencies(rows)
+    sets, parent = [near_duplicates.shingles(text) for text in texts], list(range(len(texts)))
+    linked = [(a, b) for a in range(len(texts)) for b in range(a) if near_duplicates.similarity(sets[a], sets[b], idf) >= near_duplicates.SIMILARITY]
+    found = {row["doc_id"]: row["class_id"] for row in near_duplicates.classes(rows).collect()}
+    assert len(linked) > 100 and sum(found[a] == found[b] for a, b in linked) >= 0.98 * len(linked)
+    for a, b in linked:
+        low, high = sorted((parent[a], parent[b]))
+        parent = [low if p == high else p for p in parent]
+    assert all(parent[a] == parent[b] for a, b in found.items())
+
+
+def test_texts_with_one_id_and_repeated_rows(spark):
+    """Unrelated texts that share an id stay apart, and of equal rows one is kept."""
+    one, other = " ".join(made_up_words(7, 50)), " ".join(made_up_words(8, 50))
+    rows = spark.createDataFrame([(1, one, None, None, "x"), (1, other, None, None, "x"), (1, other, None, None, "x"), (2, one, None, None, "x"), (None, one, None, None, "x")], DOCUMENTS)
+    assert sorted((row["doc_id"] or 0, row["text"]) for row in near_duplicates.keep_one_each(rows).collect()) == sorted([(0, one), (1, one), (1, other)])
 
 
 def test_near_duplicates(spark):
