@@ -10,8 +10,10 @@ little and so seldom bring two documents together.
 Exact copies are collapsed before. In each band group every document is first compared with one
 centre, the document that shares most bands with others, as an original does with its edited copies.
 Further centres follow, and each is compared with all members that are not yet known to be in its
-class, until every two members of a group have been compared or are in one class. A group of many
-copies so costs few comparisons for each member, not one for each pair.
+class, until every two members of a group have been compared or are in one class. What still has no
+class after the first centre is mostly copies with many edits. Their edits are rare shingles, so two of
+them either share some of these, and are found by them, or differ too much to be compared at all. A group
+of many copies so costs few comparisons for each member, not one for each pair.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ GROWTH, HUB_ROUNDS = 8, 2
 HELD = 8 << 20
 #: Document frequencies are counted in 2 ** BITS buckets of shingles.
 BITS = 20
+#: In how many of the texts still to be compared a rare shingle may be.
+RARE = 8
 #: Steps by which classes grow together between two rounds; the last round connects them fully.
 HOPS = 2
 
@@ -209,6 +213,15 @@ def _shared(members: DataFrame) -> DataFrame:
     return shared.drop("n").join(met, "node")
 
 
+def _alike(total: str, rare: str, common: Column | int = 0) -> Column:
+    """Whether a member and a centre can be similar enough by ``total``, its size or weight.
+
+    They share ``common`` of their rare shingles, and at most all others of the one that has fewer.
+    """
+    shared = F.least(F.col(total) - F.col(rare), F.col(f"centre_{total}") - F.col(f"centre_{rare}")) + common
+    return shared >= (SIMILARITY - 1e-4) * (F.col(total) + F.col(f"centre_{total}") - shared)
+
+
 def _ranked(members: DataFrame, hubs: bool) -> DataFrame:
     """``members`` of the band groups that hold several classes, with their turn as centre as ``nth``.
 
@@ -224,14 +237,42 @@ def _ranked(members: DataFrame, hubs: bool) -> DataFrame:
     return members.withColumn("nth", F.row_number().over(group.orderBy(*first))).drop("peers")
 
 
-def _unmet(members: DataFrame, width: int) -> DataFrame:
-    """Each pair of a centre, one of the first ``width`` of a group, and a member in another class that may be similar.
+def _rare_shingles(nodes: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """The (node, shingle, weight) of shingles that at most ``RARE`` of the ``nodes`` have."""
+
+    def taken_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, text in zip(batch["node"], batch["text"]):
+                found, counts = shingles(text)
+                weights = counts * idf[(found >> np.uint64(64 - BITS)).astype(np.intp)]
+                yield pd.DataFrame({"node": node, "shingle": found.view(np.int64), "weight": weights.astype(np.float64)})
 
-    Neither similarity exceeds the ratio of the smaller set to the larger one.
+    rows = texts.join(nodes.select("node").distinct(), "node", "left_semi").mapInPandas(taken_apart, "node long, shingle long, weight double")
+    rows = cut_lineage(rows)
+    few = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    return cut_lineage(rows.join(few, "shingle"))
+
+
+def _sharing(nodes: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each pair of ``nodes`` in different classes that shares rare shingles and may be similar.
+
+    A shingle has few holders, so the pairs grow with the shingles.
     """
-    sides = members.where(F.col("nth") <= width).select("band", "hash", *[F.col(c).alias(f"centre_{c}") for c in ("node", "label", "size", "weight", "nth")])
-    near = lambda c: F.least(c, f"centre_{c}") >= (SIMILARITY - 1e-4) * F.greatest(c, f"centre_{c}")
-    pairs = members.join(sides, ["band", "hash"]).where((F.col("label") != F.col("centre_label")) & (F.col("nth") > F.col("centre_nth")) & (near("size") | near("weight")))
+    shared = rare.where("holders > 1").select("shingle", "node", "weight")
+    pairs = shared.join(shared.select("shingle", F.col("node").alias("centre"), F.col("weight").alias("other")), "shingle").where("node < centre")
+    pairs = pairs.groupBy("node", "centre").agg(F.count("*").alias("common"), F.sum(F.least("weight", "other")).alias("common_weight"))
+    centres = nodes.select([F.col(c).alias("centre" if c == "node" else f"centre_{c}") for c in nodes.columns])
+    met = pairs.join(nodes, "node").join(centres, "centre").where("label != centre_label")
+    met = met.where(_alike("size", "rare_size", F.col("common")) | _alike("weight", "rare_weight", F.col("common_weight")))
+    return met.select("node", "centre", "label", "centre_label")
+
+
+def _unmet(members: DataFrame, width: int) -> DataFrame:
+    """Each pair of a centre, one of the first ``width`` of a group, and a member in another class that may be similar."""
+    told = ["node", "label", "size", "weight", "rare_size", "rare_weight", "nth"]
+    sides = members.where(F.col("nth") <= width).select("band", "hash", *[F.col(c).alias(f"centre_{c}") for c in told])
+    pairs = members.join(sides, ["band", "hash"]).where((F.col("label") != F.col("centre_label")) & (F.col("nth") > F.col("centre_nth")))
+    pairs = pairs.where(_alike("size", "rare_size") | _alike("weight", "rare_weight"))
     return pairs.groupBy(F.least("node", "centre_node").alias("node"), F.greatest("node", "centre_node").alias("centre")).agg(
         F.min(F.when(F.col("node") < F.col("centre_node"), F.col("label")).otherwise(F.col("centre_label"))).alias("label"),
         F.min(F.when(F.col("node") < F.col("centre_node"), F.col("centre_label")).otherwise(F.col("label"))).alias("centre_label"),
@@ -288,6 +329,7 @@ def _classes(documents: DataFrame) -> DataFrame:
     nodes = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), *first)
     nodes = cut_lineage(nodes.withColumn("node", F.monotonically_increasing_id()))
     left = cut_lineage(_shared(nodes.where("bands is not null").select("node", "size", "weight", F.posexplode("bands").alias("band", "hash"))))
+    left = left.withColumns({"rare_size": F.lit(0).cast("long"), "rare_weight": F.lit(0.0)})
     compared = left.select("node").distinct().join(nodes, "node").select("node", "text_key", F.col("first_id").alias("doc_id"))
     same_row = (texts["text_key"] == compared["text_key"]) & texts["doc_id"].eqNullSafe(compared["doc_id"])
     compared = _stored(texts.join(compared, same_row).select("node", "text").dropDuplicates(["node"]))
@@ -297,6 +339,12 @@ def _classes(documents: DataFrame) -> DataFrame:
         members = cut_lineage(_ranked(left.join(label, "node"), turn < HUB_ROUNDS))
         if members.isEmpty():
             break
+        if turn == 1:
+            rare = _rare_shingles(members, compared, idf)
+            counts = rare.groupBy("node").agg(F.count("*").alias("rare_size"), F.sum("weight").alias("rare_weight"))
+            members = members.drop("rare_size", "rare_weight").join(counts, "node", "left").fillna(0, ["rare_size", "rare_weight"])
+            nodes_left = members.select("node", "label", "size", "weight", "rare_size", "rare_weight").distinct()
+            links.append(cut_lineage(_similar(_sharing(nodes_left, rare), compared, idf)))
         width = GROWTH**turn
         links.append(cut_lineage(_similar(_unmet(members, width), compared, idf)))
         label = _grown(label, links[-1])
