@@ -117,11 +117,15 @@ def match_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For nodes defined twice: constraint items added and deleted from the first to the second row.
+    """For nodes defined more than once: constraint items added and deleted from the first to the second row.
 
     Definition order is the row order of the table, captured at scan time with an increasing id.
     """
-    sv = _stat_vars(spark, data_dir).withColumn("row_id", F.monotonically_increasing_id())
+    return second_definitions(_stat_vars(spark, data_dir).withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def second_definitions(sv: DataFrame) -> DataFrame:
+    """What the second definition of each node, in the order of ``row_id``, changes in the first."""
     items = F.array_sort(
         F.array_distinct(
             F.transform(
@@ -132,11 +136,10 @@ def diff_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     defs = sv.select("node", "row_id", items.alias("items"), "stat_type")
     agg = defs.groupBy("node").agg(
-        F.count(F.lit(1)).alias("definitions"),
-        F.min_by(F.struct("items", "stat_type"), "row_id").alias("first"),
-        F.max_by(F.struct("items", "stat_type"), "row_id").alias("second"),
+        F.sort_array(F.collect_list(F.struct("row_id", "items", "stat_type"))).alias("definitions")
     )
-    return agg.filter(F.col("definitions") > 1).select(
+    agg = agg.filter(F.size("definitions") > 1).withColumns({"first": F.col("definitions")[0], "second": F.col("definitions")[1]})
+    return agg.select(
         "node",
         F.array_except("second.items", "first.items").alias("added"),
         F.array_except("first.items", "second.items").alias("deleted"),
