@@ -74,21 +74,25 @@ def in_ranges(documents: DataFrame) -> DataFrame:
     return placed.withColumn("range", (F.col("coarse") * fine + within).cast("long")).drop("coarse")
 
 
-def with_next(ranged: DataFrame, heads: DataFrame, column: str) -> DataFrame:
+def with_next(ranged: DataFrame, heads: DataFrame, column: str, ties: str) -> DataFrame:
     """Add ``next_<column>``: the value in the next row by doc_id, and after the last row in the first.
 
-    ``heads`` has the first value of every range; a window then never leaves its range.
+    ``heads`` has the first value of every range; a window then never leaves its range. The order of
+    the ranges is found on their numbers alone. Rows with one id are in the order of ``ties``, and
+    ``place`` numbers the rows of a range.
     """
     every = Window.orderBy("range")
-    following = F.coalesce(F.lead("head").over(every), F.first("head").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    after = heads.select("range", following.alias("after"))
-    inside = F.lead(column).over(Window.partitionBy("range").orderBy("doc_id", column))
-    return ranged.withColumn("next_inside", inside).join(after, "range").withColumn(f"next_{column}", F.coalesce("next_inside", "after")).drop("next_inside", "after")
+    following = F.coalesce(F.lead("range").over(every), F.first("range").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    order = heads.select("range").select("range", following.alias("following"))
+    after = order.join(heads.select(F.col("range").alias("following"), F.col("head").alias("after")), "following").drop("following")
+    inside = Window.partitionBy("range").orderBy("doc_id", ties)
+    placed = ranged.withColumn("next_inside", F.lead(column).over(inside)).withColumn("place", F.row_number().over(inside))
+    return placed.join(after, "range").withColumn(f"next_{column}", F.coalesce("next_inside", "after")).drop("next_inside", "after")
 
 
-def heads(ranged: DataFrame, column: str) -> DataFrame:
-    first = F.min(F.struct("doc_id", column))
-    return ranged.groupBy("range").agg(first[column].alias("head"))
+def heads(ranged: DataFrame, column: str, ties: str) -> DataFrame:
+    first = F.min(F.struct("doc_id", ties, F.col(column).alias("head")))
+    return ranged.groupBy("range").agg(first["head"].alias("head"))
 
 
 def fingerprinted(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -129,21 +133,21 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     doc_id, n_chars, edited_sha256, fingerprint and edited_fingerprint as 16 hex digits, near_edited
     and near_next, the likeness to the edited copy and to the next document, and near_count: for ids
     divisible by 50, how many other documents lie within 3 bits. A null text counts as empty; rows
-    that repeat both id and text give one row.
+    that repeat an id or text have a result each.
     """
     documents = in_ranges(read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    follow = with_next(documents, cut_lineage(heads(documents, "text")), "text")
+    follow = with_next(documents, cut_lineage(heads(documents, "text", "text")), "text", "text")
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (size - half)), F.substring("next_text", F.lit(1), half))
-    both = follow.select("range", "doc_id", "text", size.cast("long").alias("n_chars"), edited.alias("edited"))
-    both = both.withColumn("edited_sha256", F.sha2("edited", 256)).withColumn("text_key", F.md5("text"))
+    both = follow.select("range", "place", "doc_id", "text", size.cast("long").alias("n_chars"), edited.alias("edited"))
+    both = both.withColumn("edited_sha256", F.sha2("edited", 256))
     sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("text").alias("body")), F.struct(F.lit(1).alias("side"), F.col("edited").alias("body"))))
-    keys = ["range", "doc_id", "text_key", "n_chars", "edited_sha256"]
+    keys = ["range", "place", "doc_id", "n_chars", "edited_sha256"]
     votes_of = fingerprinted(both.select(*keys, sides.alias("s")).select(*keys, "s.side", "s.body"), [*keys, "side"], "body")
     own = lambda side: F.max(F.when(F.col("side") == side, F.col("fingerprint")))
     prints = cut_lineage(votes_of.groupBy(*keys).agg(own(0).alias("own"), own(1).alias("edited")))
-    prints = with_next(prints, heads(prints, "own"), "own")
+    prints = with_next(prints, heads(prints, "own", "place"), "own", "place")
     distinct = prints.groupBy(F.col("own").alias("fingerprint")).agg(F.count("*").alias("n"))
     asked = F.coalesce(F.col("doc_id") % 50 == 0, F.lit(False))
     pairs = within_radius(prints.where(asked).select(F.col("own").alias("fingerprint")).distinct(), distinct.select("fingerprint"))

@@ -92,15 +92,16 @@ def train_non_negative(
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabelled: int = UNLABELLED) -> DataFrame:
-    """(text, positive) of at most ``positives`` toxic and ``unlabelled`` other documents.
+    """(text, positive) of at most ``positives`` toxic and ``unlabelled`` documents of any kind.
 
-    The choice ranks ids by a seeded hash over narrow columns, so only the chosen rows are read whole.
+    The unlabelled side stands for the whole corpus, toxic documents included, as the corrected risk
+    expects; a toxic document can be on both sides. The choice ranks ids by a seeded hash over narrow
+    columns, so only the chosen rows are read whole.
     """
-    marked = labels.where("toxic = 1").select("doc_id").distinct().withColumn("positive", F.lit(True))
-    ids = documents.select("doc_id").where("doc_id is not null").distinct().join(marked, "doc_id", "left")
-    ids = ids.select("doc_id", F.coalesce("positive", F.lit(False)).alias("positive"))
-    order = F.xxhash64("doc_id", F.lit("sample"))
-    chosen = ids.where("positive").orderBy(order).limit(positives).union(ids.where("not positive").orderBy(order).limit(unlabelled))
+    ids = documents.select("doc_id").where("doc_id is not null").distinct()
+    toxic = ids.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    first = lambda rows, n, positive: rows.orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(n).withColumn("positive", F.lit(positive))
+    chosen = first(toxic, positives, True).union(first(ids, unlabelled, False))
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return sample.groupBy("doc_id", "positive").agg(F.min("text").alias("text"))  # a repeated id counts once
 
@@ -114,15 +115,22 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     shares = labels.where("toxic is not null").agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     prior = min(max(shares or 0.0, 1e-4), 0.5)
 
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            buckets = [word_start_buckets(text or "", SIZES, BITS).astype(np.uint32).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "positive": batch["positive"], "buckets": buckets})
+
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sides: dict[bool, list[np.ndarray]] = {True: [], False: []}
         for batch in batches:
-            for text, positive in zip(batch["text"], batch["positive"]):
-                sides[bool(positive)].append(word_start_buckets(text or "", SIZES, BITS))
+            for buckets, positive in zip(batch["buckets"], batch["positive"]):
+                sides[bool(positive)].append(np.frombuffer(buckets, np.uint32))
         model = train_non_negative(sides[True], sides[False], prior)
         yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
-    sample = training_sample(documents, labels).repartition(1).sortWithinPartitions("doc_id")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    sample = training_sample(documents, labels).mapInPandas(features, f"doc_id {kind}, positive boolean, buckets binary")
+    sample = sample.repartition(1).sortWithinPartitions("doc_id", "positive")
     fitted = sample.mapInPandas(train, "weights binary, bias double").first()
     return ToxicityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"])
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.runtime import cut_lineage, ship_by_value
@@ -44,11 +44,13 @@ def _matrix(rows: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def search_blocks(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best rows of ``vectors`` for each query, best first.
+def search_blocks(
+    ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, block: int = BLOCK
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best of ``vectors`` for each query, best first.
 
-    Rows with the query's ``own`` id are left out, ties go to the smaller id, and places that stay
-    empty have the score -inf. Consecutive rows form the blocks.
+    ``rows`` numbers the vectors; the query's ``own`` number is left out. Ties go to the smaller id,
+    and places that stay empty have the score -inf. Consecutive vectors form the blocks.
     """
     limit = int(np.abs(vectors).max(initial=0)) * int(np.abs(queries).max(initial=0)) * max(vectors.shape[1], 1)
     kind = np.float64 if limit < 1 << 53 else np.longdouble
@@ -70,9 +72,9 @@ def search_blocks(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own
             asking = active[following == number]
             part = slice(starts[number], starts[number] + block)
             by_id = np.argsort(ids[part], kind="stable")
-            part_ids = ids[part][by_id]
+            part_ids, part_rows = ids[part][by_id], rows[part][by_id]
             scores = queries[asking] @ vectors[part][by_id].T
-            scores[own[asking][:, None] == part_ids] = -np.inf
+            scores[own[asking][:, None] == part_rows] = -np.inf
             top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             all_scores = np.hstack([best[asking], np.take_along_axis(scores, top, 1)])
             all_ids = np.hstack([best_ids[asking], part_ids[top]])
@@ -82,46 +84,50 @@ def search_blocks(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own
     return best_ids, best
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` rows of ``vectors`` with the greatest inner product for each row of ``queries``.
+def nearest(vectors: DataFrame, asking: Column, k: int = 5) -> DataFrame:
+    """The ``k`` other rows with the greatest inner product for each row for which ``asking`` holds.
 
-    Both have vec_id and vector, an array of whole numbers; missing components count as 0. A query
-    never finds rows with its own id, and a repeated query id counts once. Returns query_id, rank from
-    1, vec_id and score.
+    ``vectors`` has vec_id and vector, an array of whole numbers; missing components count as 0. Rows
+    may repeat an id: each is a query and a candidate of its own, and a query leaves out only its own
+    row. Returns query_id, rank from 1, vec_id and score.
     """
-    vectors = cut_lineage(vectors)
-    queries = cut_lineage(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    vectors = cut_lineage(vectors.withColumn("row", F.monotonically_increasing_id()))
+    queries = vectors.where(asking)
     total, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     asked = queries.count()
     width = max(width or 0, queries.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
     groups, query_groups = max(1, -(-total // (BLOCK * GROUP))), max(1, -(-asked // QUERIES))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()
+    sample = vectors.orderBy(F.xxhash64("row"), "row").limit(PIVOTS).toPandas()
     pivots = _matrix(sample["vector"], width).astype(np.float64)
     pivots /= np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1)
 
     def searched(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        matrix, ids = _matrix(left["vector"], width), left["vec_id"].to_numpy()
+            return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []}).astype("int64")
+        matrix, ids, rows = _matrix(left["vector"], width), left["vec_id"].to_numpy(), left["row"].to_numpy()
         order = np.lexsort((ids, (matrix @ pivots.T).argmax(axis=1)))
-        own = right["vec_id"].to_numpy()
-        found, scores = search_blocks(ids[order], matrix[order], _matrix(right["vector"], width), own, k)
+        own = right["row"].to_numpy()
+        found, scores = search_blocks(ids[order], rows[order], matrix[order], _matrix(right["vector"], width), own, k)
         real = np.isfinite(scores)
-        return pd.DataFrame({"query_id": np.repeat(own, k)[real.ravel()], "vec_id": found[real], "score": scores[real].astype(np.int64)})
+        asked_by = np.repeat(np.arange(len(own)), k)[real.ravel()]
+        return pd.DataFrame({"query": own[asked_by], "query_id": right["vec_id"].to_numpy()[asked_by], "vec_id": found[real], "score": scores[real].astype(np.int64)})
 
     spread = lambda name, n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
-    left = vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("part"), spread("asking", query_groups))
-    right = queries.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(query_groups)).cast("int").alias("asking"), spread("part", groups))
+    left = vectors.select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int").alias("part"), spread("asking", query_groups))
+    right = queries.select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(query_groups)).cast("int").alias("asking"), spread("part", groups))
     cells = left.groupBy("part", "asking").cogroup(right.groupBy("part", "asking"))
-    found = cells.applyInPandas(searched, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = cells.applyInPandas(searched, "query long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best matches, among all embeddings, of every embedding whose id is divisible by 50."""
-    vectors = quantised(read_table(spark, data_dir, "embeddings"))
-    return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+    """The five best matches, among all other embeddings, of every embedding whose id is divisible by 50.
+
+    Embeddings that are null or hold a null or non-finite component take no part. Ties go to the
+    smaller id. Rows that repeat an id are searched and found each.
+    """
+    return nearest(quantised(read_table(spark, data_dir, "embeddings")), F.col("vec_id") % 50 == 0)
 
 
 ship_by_value(__name__)

@@ -10,6 +10,7 @@ from array import array
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from statloom.llm import fingerprints, html_text, language_id, licences, mixing, near_duplicates, packing, token_counts, toxicity, vector_search
@@ -136,7 +137,7 @@ def test_vector_search_equals_brute_force(spark):
     vectors = pick.integers(-3, 4, (700, 8))
     rows = [(i, [float(x) / 256 for x in v]) for i, v in enumerate(vectors)] + [(1000, None), (1050, [float("nan")] * 8), (1100, [None] * 8)]
     table = vector_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
-    found = vector_search.nearest(table, table.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect()
+    found = vector_search.nearest(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
     expected = []
     for q in range(0, 700, 50):
         ranked = sorted((-int(vectors[q] @ vectors[i]), i) for i in range(700) if i != q)[:5]
@@ -144,6 +145,15 @@ def test_vector_search_equals_brute_force(spark):
     assert [tuple(row) for row in found] == expected
 
 
+def test_repeated_ids_are_searched_and_found_each(spark):
+    rows = [(50, [1.0, 0.0]), (50, [0.0, 1.0]), (7, [0.5, 0.25]), (7, [0.5, 0.25])]
+    table = vector_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    found = sorted(tuple(row) for row in vector_search.nearest(table, F.col("vec_id") == 50).collect())
+    one, other = 128 * 256, 64 * 256
+    assert found == sorted([(50, 1, 7, one), (50, 2, 7, one), (50, 3, 50, 0), (50, 1, 7, other), (50, 2, 7, other), (50, 3, 50, 0)])
+    assert vector_search.nearest(table.limit(0), F.col("vec_id") == 50).count() == 0
+
+
 MADE_UP = ["a", "the", "'s", " ", "  ", "\n", "é", "▁", "12", "<|endoftext|>", "</s>", " ", "中文"]
 
 
@@ -190,6 +200,37 @@ def test_fingerprints(spark, data_dir):
         assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and rows[i]["n_chars"] == len(text)
 
 
+def test_repeated_documents_have_a_fingerprint_each(spark, data_dir):
+    """Equal rows, an id with two texts, and a row without an id."""
+    rows = [(1, "one two three")] * 4 + [(2, "four five"), (2, "six"), (None, None)]
+    table = spark.createDataFrame([(i, text, None, None, "x") for i, text in rows], DOCUMENTS)
+    found = fingerprints.fingerprint_documents(spark, data_dir(table)).collect()
+    assert sorted((row["doc_id"] or 0, row["n_chars"]) for row in found) == sorted((i or 0, len(text or "")) for i, text in rows)
+    assert len({row["fingerprint"] for row in found if row["doc_id"] == 1}) == 1
+    assert fingerprints.fingerprint_documents(spark, data_dir(table.limit(0))).count() == 0
+
+
+def test_fingerprint_bits_are_those_of_the_weighted_votes(spark):
+    texts = ["one two two, three", "a", "", "É é " * 300]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["fingerprint"] for row in fingerprints.fingerprinted(rows, ["doc_id"], "text").collect()}
+    terms = rows.select("doc_id", F.explode(fingerprints.terms(F.col("text"))).alias("t"))
+    terms = terms.select("doc_id", "t.a", "t.b", F.xxhash64("t.a", "t.b").alias("hash")).collect()
+    for i in range(len(texts)):
+        weighted = [(row["hash"], len(row["a"]) + len(row["b"] or "") + 1) for row in terms if row["doc_id"] == i]
+        votes = [sum(weight if number >> bit & 1 else -weight for number, weight in weighted) for bit in range(64)]
+        assert found[i] % (1 << 64) == sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
+
+
+def test_the_unlabelled_sample_stands_for_the_whole_corpus(spark):
+    """Toxic documents are on both sides; ids that repeat count once."""
+    rows = documents(spark, [f"text {i}" for i in range(20)])
+    labels = spark.createDataFrame([(i, int(i < 5)) for i in range(10)] + [(1, 1)], "doc_id long, toxic int")
+    sample = toxicity.training_sample(rows.union(rows), labels).toPandas()
+    assert sorted(sample[sample["positive"]]["doc_id"]) == [0, 1, 2, 3, 4]
+    assert sorted(sample[~sample["positive"]]["doc_id"]) == list(range(20))
+
+
 def test_radius_search_equals_brute_force(spark):
     pick = random.Random(13)
     numbers = [pick.getrandbits(63) for _ in range(60)]
