@@ -118,6 +118,36 @@ def test_licences(spark):
     assert (rows[5]["first_word"], rows[5]["base_labels"], rows[3]["first_word"], rows[3]["labels"]) == (3, "gpl", None, "")
 
 
+def test_licence_phrases_must_stand_at_their_places(spark):
+    """Notices made up for the test, with words between the key phrases changed or missing."""
+    notice = "GNU General Public License as published by the Free Software Foundation, either version 3"
+    texts = [
+        "Python version 3 notes. The other tool is under the GNU General Public License",
+        "see version 2 of the report",
+        notice,
+        notice.replace("Free Software", "Open Source"),
+        "version 2 of the GNU General Public License. " * 2000,
+        notice.replace("as published", "published"),
+    ]
+    rows = licences.scan(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row["labels"] for row in rows] == ["gpl", "", "gpl,gpl-3.0", "gpl,gpl-3.0", "gpl,gpl-2.0", "gpl"]
+    assert [row["n_base"] for row in rows] == [1, 0, 1, 1, 2000, 1] and rows[1]["score"] == 0
+    assert licences.scan(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_base_phrases_equal_brute_force(spark):
+    """Texts made up of licence words in any order, so that phrases overlap, repeat and break off."""
+    pick = random.Random(17)
+    texts = [" ".join(pick.choices(["mit", "license", "apache", "general", "public", "GNU", "x"], k=pick.randrange(40))) for _ in range(300)]
+    rows = {row["doc_id"]: row for row in licences.scan(documents(spark, texts + texts[:5])).collect()}
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        places = {label: [at for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()] for label, [phrase] in licences.BASE.items()}
+        every = sorted(sum(places.values(), []))
+        expected = (len(every), every[0] if every else None, every[-1] if every else None, ",".join(sorted(k for k in places if places[k])))
+        assert (rows[i]["n_base"], rows[i]["first_word"], rows[i]["last_word"], rows[i]["base_labels"]) == expected
+
+
 def test_mixing_meets_targets(spark, data_dir):
     pick = random.Random(5)
     rows = [(i, "w " * pick.randint(0, 40), None, pick.choice(["a", "b", "b", "c", None]), None) for i in range(400)] + [(400, None, None, "a", None)]
