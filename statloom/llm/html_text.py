@@ -9,8 +9,10 @@ cells of a table are aligned in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +21,18 @@ from pyspark.sql import functions as F
 from statloom.runtime import ship_by_value
 from statloom.sources.tables import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)", re.S)
+#: A quote opens a value only directly after an equals sign; elsewhere it is a character like others.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head script style template noscript iframe noembed noframes datalist object audio video canvas svg".split())
+UNSEEN = frozenset("head script style template noscript iframe noembed noframes datalist object audio video canvas title".split())
+#: Elements of drawings that describe or define something and show no text.
+UNDRAWN = frozenset("clippath defs desc marker mask metadata pattern symbol".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = PARAGRAPHS | frozenset("address article aside body caption center dd details dialog dir div dt fieldset figcaption footer form header hgroup html legend li main menu nav section summary tr".split())
 #: A start tag closes these open elements, unless one of the barriers lies between.
@@ -46,21 +52,38 @@ _SCOPES = frozenset("table td th caption button html template".split())
 DEEPEST = 250
 #: Table columns are padded to at most this width, so one long cell does not widen every row.
 WIDEST = 120
+#: Cells are moved to the right by at most this many characters.
+FARTHEST = 2000
+#: Columns and rows that one cell can span, as in browsers.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 class Node:
-    """An element with its attributes and children, which are elements and texts."""
+    """An element with its attributes and children, which are elements and texts.
 
-    __slots__ = ("tag", "attributes", "children")
+    An element that is not ``visible`` keeps no text of its own, but may hold visible elements.
+    """
 
-    def __init__(self, tag: str, attributes: dict[str, str] | None = None) -> None:
+    __slots__ = ("tag", "attributes", "children", "visible")
+
+    def __init__(self, tag: str, attributes: dict[str, str] | None = None, visible: bool = True) -> None:
         self.tag, self.attributes, self.children = tag, attributes or {}, []
+        stated = _VISIBILITY.findall(self.attributes.get("style", ""))
+        self.visible = stated[-1].lower() == "visible" if stated else visible
+
+    def add_text(self, text: str) -> None:
+        self.children.append(unescape(text) if self.visible else " ")
+
+    def span(self, name: str, most: int) -> int:
+        """How many columns or rows a cell takes."""
+        stated = self.attributes.get(name, "").strip()
+        return min(max(int(stated[:6]), 1), most) if stated.isascii() and stated.isdigit() else 1
 
     @property
     def hidden(self) -> bool:
         if self.tag in UNSEEN or "hidden" in self.attributes or self.attributes.get("type", "").lower() == "hidden":
             return True
-        return bool(_HIDDEN_STYLE.search(self.attributes.get("style", "")))
+        return bool(_NOT_DISPLAYED.search(self.attributes.get("style", "")))
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -80,14 +103,14 @@ def _close(stack: list[Node], tags: set[str], barriers: frozenset[str] | set[str
 
 
 def parse(html: str) -> Node:
-    """The element tree of ``html``; broken markup never fails and loses no text."""
+    """The element tree of ``html``; broken markup never fails and loses no visible text."""
     root = Node("html")
     stack, at = [root], 0
     while at < len(html):
         token = _TOKEN.search(html, at)
         text = html[at : token.start() if token else len(html)]
         if text:
-            stack[-1].children.append(unescape(text))
+            stack[-1].add_text(text)
         if not token:
             break
         at = token.end()
@@ -105,12 +128,17 @@ def parse(html: str) -> Node:
             _close(stack, *CLOSES[tag])
         if tag in BLOCKS:
             _close(stack, {"p"}, _SCOPES)
-        node = Node(tag, _attributes(token[3]) if token[3] else None)
         del stack[DEEPEST:]
+        node = Node(tag, _attributes(token[3]) if token[3] else None, stack[-1].visible)
+        closed = token[3].endswith("/") and tag not in VOID
+        if (closed or tag in UNDRAWN) and any(parent.tag == "svg" for parent in stack):
+            if closed:
+                continue
+            node.attributes["hidden"] = ""
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            node.children.append(unescape(html[at : end.start() if end else len(html)]))
+            node.add_text(html[at : end.start() if end else len(html)])
             at = end.end() if end else len(html)
         elif tag not in VOID:
             stack.append(node)
@@ -161,8 +189,10 @@ class Page:
 
 
 def _table(node: Node) -> str:
-    """The rows of a table with aligned cells; a cell with several lines keeps them."""
-    rows, captions, waiting = [], [], list(reversed(node.children))
+    """The rows of a table with cells aligned on a grid; a cell with several lines keeps them."""
+    rows: list[list[tuple[int, int, list[str]]]] = []
+    captions, waiting = [], list(reversed(node.children))
+    free_from: dict[int, int] = {}  # the first row in which a column is free of a cell from above
     while waiting:
         child = waiting.pop()
         if isinstance(child, str):
@@ -171,18 +201,52 @@ def _table(node: Node) -> str:
         elif child.hidden:
             continue
         elif child.tag == "tr":
-            rows.append([render(cell).split("\n") for cell in child.children if isinstance(cell, Node) and not cell.hidden or isinstance(cell, str) and cell.strip()])
+            row, at = [], 0
+            for cell in child.children:
+                if cell.hidden if isinstance(cell, Node) else not cell.strip():
+                    continue
+                across, down = (cell.span("colspan", MOST_COLUMNS), cell.span("rowspan", MOST_ROWS)) if isinstance(cell, Node) else (1, 1)
+                while free_from.get(at, 0) > len(rows):
+                    at += 1
+                row.append((at, at + across, render(cell).split("\n")))
+                if down > 1:
+                    free_from.update(dict.fromkeys(range(at, at + across), len(rows) + down))
+                at += across
+            rows.append(row)
         elif child.tag in ("thead", "tbody", "tfoot"):
+            free_from.clear()
             waiting.extend(reversed(child.children))
         else:
             captions.append(render(child))
-    widths = [min(WIDEST, max(len(line) for row in rows if len(row) > i for line in row[i])) for i in range(max(map(len, rows), default=0))]
-    lines = [caption for caption in captions if caption]
+    return "\n".join([caption for caption in captions if caption] + _aligned(rows))
+
+
+def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
+    """Lines of text for rows of cells, each with its first column, the column after it, and its lines."""
+    starts = sorted({start for row in rows for start, _, _ in row})
+    widths, spanning = [0] * len(starts), []
+    for row in rows:
+        for start, end, lines in row:
+            first, last, width = bisect_left(starts, start), bisect_left(starts, end) - 1, min(WIDEST, max(map(len, lines)))
+            if first == last:
+                widths[first] = max(widths[first], width)
+            else:
+                spanning.append((first, last, width))
+    for first, last, width in spanning:
+        widths[last] = max(widths[last], width - sum(widths[first:last]) - 2 * (last - first))
+    edges = dict(zip(starts, accumulate((width + 2 for width in widths), initial=0)))
+    out = []
     for row in rows:
-        for number in range(max(map(len, row), default=0)):
-            cells = [(cell[number] if number < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip())
-    return "\n".join(lines)
+        for number in range(max((len(lines) for _, _, lines in row), default=0)):
+            parts, length = [], 0
+            for start, _, lines in row:
+                if edges[start]:
+                    parts.append(" " * max(min(edges[start], FARTHEST) - length, 2))
+                    length += len(parts[-1])
+                parts.append(lines[number] if number < len(lines) else "")
+                length += len(parts[-1])
+            out.append("".join(parts).rstrip())
+    return out
 
 
 def render(node: Node | str) -> str:
@@ -216,9 +280,10 @@ def render(node: Node | str) -> str:
         if tag == "br":
             page.feed()
         elif tag == "img" and item.attributes.get("alt"):
-            page.text(item.attributes["alt"])
+            page.text(item.attributes["alt"] if item.visible else " ")
         elif tag == "input":
-            page.text(f" {item.attributes.get('value') or item.attributes.get('placeholder') or ''} ")
+            shown = item.visible and (item.attributes.get("value") or item.attributes.get("placeholder"))
+            page.text(f" {shown or ''} ")
         elif tag == "table":
             page.block(1)
             page.lines += _table(item).split("\n")
@@ -229,8 +294,9 @@ def render(node: Node | str) -> str:
             if tag == "li":
                 depth, kind = max(len(lists) - 1, 0), lists[-1] if lists else ["ul", 0]
                 kind[1] += 1
-                page.line = "  " * depth + (f"{kind[1]}. " if kind[0] == "ol" else "- ")
-            elif tag in ("td", "th") and item is not node or tag == "option":
+                if item.visible:
+                    page.line = "  " * depth + (f"{kind[1]}. " if kind[0] == "ol" else "- ")
+            elif tag in ("td", "th") and item is not node or tag in ("option", "text"):
                 page.text(" ")
             if tag in ("ul", "ol", "menu"):
                 start = item.attributes.get("start", "1")

@@ -109,6 +109,25 @@ def test_html_text():
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p class=it's>don't stop <b>now</b>", "don't stop now"),
+        ("<p title=it's>hello</p>", "hello"),
+        ("<p title='a > b' lang = \"x>y\">hello</p>", "hello"),
+        ('<svg><title>no</title><defs><text>no</text></defs><path d="M0 0"/><text>one</text><text>two</text></svg> three', "one two three"),
+        ('<div style="visibility: hidden">no <b style="visibility:visible">yes</b> no</div>', "yes"),
+        ("<table><tr><td colspan=2>a<td>b<tr><td>c<td>d<td>e</table>", "a     b\nc  d  e"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+        ("<table><tr><td colspan=1000>a<td>b<tr><td colspan=x>c</table>", "a  b\nc"),
+        ("<table></table><table><tr></table>", ""),
+    ],
+)
+def test_pages_with_odd_markup(page, text):
+    """Markup made up for the test."""
+    assert html_text.visible_text(page) == text
+
+
 def test_licences(spark):
     texts = ["An MIT licence; the MIT-License. mit license", "Apache License, Version 2.0", "apache", None, "", "public license GNU General Public License"]
     rows = {row["doc_id"]: row for row in licences.scan(documents(spark, texts)).collect()}
