@@ -117,3 +117,20 @@ def test_stanza_records_keep_repeated_tags_and_drop_comments(spark):
     assert set(rows) == {"Term", "Typedef"}
     assert rows["Term"]["is_a"] == ["T:0", "T:9"]
     assert rows["Term"]["name"] == ["first term"] and rows["Typedef"]["id"] == ["part_of"]
+
+
+def test_dialects_of_files_read_in_many_parts(spark):
+    folder = tempfile.mkdtemp(prefix="statloom-files-")
+    rows = "".join(f'{i};"a, b{i}\nc; d, e";{i / 2}\n' for i in range(300))
+    _write(folder, "a.txt", "id;name;value\n" + rows)
+    _write(folder, "b.csv", "id,name,value\n" + "".join(f"{i},n;{i},1\n" for i in range(300)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "701")
+    try:
+        profile = files.profile_dialects(spark, folder)
+        found = {os.path.basename(r["file"]): (r["delimiter"], r["lines"], r["multi_line"]) for r in profile.collect()}
+        plan = profile._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {"a.txt": (";", 601, True), "b.csv": (",", 301, False)}
+    assert "Window" not in plan  # no task puts all lines of a file in order
