@@ -1,11 +1,12 @@
 """Similarity joins that are exact without comparing all pairs of a block.
 
 Name pairs are compared with ``difflib``'s ratio (2 * matched characters / total length). The matched
-characters never exceed the overlap of the two character multisets, so a ratio of at least ``t``
-needs a multiset Dice overlap of at least ``t``. Prefix filtering on that overlap is exact: with the
-character tokens of every name ordered rarest first, two names that can reach the threshold share a
-token within their first ``|x| - ceil(t * |x| / (2 - t)) + 1`` tokens. Only pairs sharing such a
-token (inside the same block) are scored, by an Arrow-batched pandas UDF.
+characters are a common subsequence, so a ratio of at least ``t`` bounds how many characters of each name
+are left over, and these bound how many of its character pairs the other name can lack. With the pairs of
+every name ordered rarest first, the first one that two names share comes early in both. Names that
+share such an early pair (inside the same block) are checked by their edit distance where they meet, and
+only those that pass are scored, by an Arrow-batched pandas UDF. What is shuffled so grows with the names
+and the similar pairs, not with the pairs that are looked at.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import difflib
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -27,11 +28,35 @@ def sequence_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([difflib.SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype=float)
 
 
-def char_tokens(df: DataFrame, text: str) -> DataFrame:
-    """One (id, token) row per character occurrence: ``c#k`` is the k-th occurrence of ``c``."""
-    chars = df.select("id", "block", F.posexplode(F.split(F.col(text), "")).alias("pos", "ch")).filter(F.col("ch") != "")
-    w = Window.partitionBy("block", "id", "ch").orderBy("pos")
-    return chars.select("id", "block", F.concat(F.col("ch"), F.lit("#"), F.row_number().over(w).cast("string")).alias("token"))
+def _matched(total: Column, threshold: float) -> Column:
+    """The fewest matched characters of two names with ``total`` characters that reach ``threshold``."""
+    return F.ceil(F.lit(threshold / 2) * total - F.lit(1e-9)).cast("int")
+
+
+def _lacking(n: Column, other: Column, threshold: float) -> Column:
+    """How many character pairs of a name with ``n`` characters a similar one with ``other`` can lack.
+
+    A character left over breaks two pairs of its own name and one of the other.
+    """
+    return 2 * n + other - 3 * _matched(n + other, threshold)
+
+
+def _early_pairs(names: DataFrame, threshold: float) -> DataFrame:
+    """``names`` (id, block, text) once for each of their rarest character ``pair``s, with its ``place``.
+
+    Every name ends with an empty pair, for short ones that can be similar without a common pair.
+    """
+    n = F.length("text")
+    padded = F.concat(F.lit("^"), "text", F.lit("$"))
+    pairs = F.array_distinct(F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.substring(padded, i, F.lit(2))))
+    exploded = names.where(n > 0).select("id", "block", "text", F.explode(pairs).alias("pair"))
+    counts = exploded.groupBy("pair").agg(F.count(F.lit(1)).alias("names"))
+    ordered = exploded.join(counts, "pair").groupBy("block", "id", "text").agg(F.sort_array(F.collect_list(F.struct("names", "pair"))).alias("pairs"))
+    shortest = F.ceil(F.lit(threshold / (2 - threshold)) * n - F.lit(1e-9)).cast("int")
+    longest = F.floor(F.lit((2 - threshold) / threshold) * n + F.lit(1e-9)).cast("int")
+    most = F.array_max(F.transform(F.sequence(shortest, longest), lambda other: _lacking(n, other, threshold)))
+    early = F.slice(F.concat("pairs.pair", F.array(F.lit(""))), F.lit(1), most + 1)
+    return ordered.select("id", "block", "text", n.alias("n"), F.posexplode(early).alias("place", "pair"))
 
 
 def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
@@ -41,25 +66,18 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
     on the texts in that order, since difflib's ratio is not symmetric.
     """
     t = float(threshold)
-    base = names.select("id", "block", "text").withColumn("n", F.length("text"))
-    toks = char_tokens(base, "text")
-    freq = toks.groupBy("token").agg(F.count(F.lit(1)).alias("f"))
-    ranked = toks.join(freq, "token").join(base.select("block", "id", "n"), ["block", "id"])
-    w = Window.partitionBy("block", "id").orderBy("f", "token")
-    prefix_len = F.col("n") - F.ceil(F.lit(t) * F.col("n") / F.lit(2 - t)) + 1
-    prefixes = ranked.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= prefix_len).select("id", "block", "token")
-    a = prefixes.select(F.col("id").alias("id_a"), "block", "token")
-    b = prefixes.select(F.col("id").alias("id_b"), "block", "token")
-    cands = a.join(b, ["block", "token"]).filter(F.col("id_a") < F.col("id_b")).select("block", "id_a", "id_b").distinct()
-    ta = base.select("block", F.col("id").alias("id_a"), F.col("text").alias("text_a"), F.col("n").alias("n_a"))
-    tb = base.select("block", F.col("id").alias("id_b"), F.col("text").alias("text_b"), F.col("n").alias("n_b"))
-    sized = (
-        cands.join(ta, ["block", "id_a"])
-        .join(tb, ["block", "id_b"])
-        .filter(
-            (F.col("n_b") * F.lit(2 - t) >= F.lit(t) * F.col("n_a") - F.lit(1e-9))
-            & (F.col("n_a") * F.lit(2 - t) >= F.lit(t) * F.col("n_b") - F.lit(1e-9))
-        )
+    early = _early_pairs(names.where("block is not null"), t)
+    a, b = (early.select("block", "pair", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "text", "n", "place")]) for side in "ab")
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    matched = _matched(n_a + n_b, t)
+    left_over = n_a + n_b - 2 * matched
+    met = a.join(b, ["block", "pair"]).where(
+        (F.col("id_a") < F.col("id_b"))
+        & (matched <= F.least(n_a, n_b))
+        & (F.col("place_a") <= _lacking(n_a, n_b, t))
+        & (F.col("place_b") <= _lacking(n_b, n_a, t))
+        & (F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), left_over) >= 0)
     )
-    scored = sized.withColumn("ratio", sequence_ratio("text_a", "text_b"))
+    met = met.select("block", "id_a", "id_b", "text_a", "text_b").distinct()
+    scored = met.withColumn("ratio", sequence_ratio("text_a", "text_b"))
     return scored.filter(F.col("ratio") >= F.lit(t)).select("block", "id_a", "id_b", "ratio")

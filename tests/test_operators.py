@@ -228,6 +228,22 @@ def test_similar_pairs_of_ids_in_several_blocks(spark):
     assert [(r["block"], r["id_a"], r["id_b"]) for r in found.collect()] == [("y", "a", "b")]
 
 
+def test_closest_names_compare_each_text_of_a_state_once(spark, tmp_path, monkeypatch):
+    from statloom.operators import similarity
+    from statloom.plans import places
+
+    compared = []
+    pairs = similarity.similar_pairs
+    monkeypatch.setattr(similarity, "similar_pairs", lambda names, threshold: compared.append(names.count()) or pairs(names, threshold))
+    place = lambda i, name: {"place_id": f"p{i:03d}", "name": name, "place_type": "County", "contained_in": "s", "alt_names": []}
+    rows = [place(i, "Alder County") for i in range(50)] + [place(50, "Elder County"), place(51, "Quite Another")]
+    spark.createDataFrame(rows, SCHEMAS["places"]).write.parquet(str(tmp_path / "places.parquet"))
+    found = {r["place_id"]: (r["match_place_id"], r["similarity"]) for r in places.closest_name_match(spark, str(tmp_path)).collect()}
+    assert compared == [3]
+    assert found["p000"] == found["p048"] == ("p049", 1.0) and found["p049"] == ("p048", 1.0)
+    assert found["p050"][0] == "p049" and 0.9 < found["p050"][1] < 1 and found["p051"] == (None, None)
+
+
 def test_long_hierarchies_and_cell_ids(spark):
     edges = spark.createDataFrame([(str(i), str(i + 1)) for i in range(70)], "child string, parent string")
     assert transitive_closure(edges).agg(F.max("depth")).first()[0] == 70
