@@ -67,6 +67,14 @@ def test_wrapped_records_do_not_depend_on_splits(spark, tmp_path):
     assert found == [expected, expected]
 
 
+def test_wrapped_lines_are_joined_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.txt").write_text(" above\n1 a\n b\n2 c\n3 d\n e\n f\n")
+    found = wrapped.read_wrapped_lines(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row["lines"] for row in found.collect()) == [[" above"], ["1 a", " b"], ["2 c"], ["3 d", " e", " f"]]
+    assert plan.count("Exchange") == 1 and "MapInArrow" in plan[plan.index("Exchange") :]  # only the ends of splits are shuffled
+
+
 def test_references_are_typed_and_checked(spark):
     rows = [("geo/1", "country/XA, geo/2,,geo/1"), ("geo/1", "geo/2 "), ("geo/3", "wiki/Q1,plain,geo/a/b"), ("country/XA", None), ("geo/4", "Geo/1")]
     found = places.typed_references(spark.createDataFrame(rows, "place_id string, contained_in string"))
