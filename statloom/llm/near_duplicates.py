@@ -44,6 +44,8 @@ GROWTH, HUB_ROUNDS = 8, 2
 HELD = 8 << 20
 #: Document frequencies are counted in 2 ** BITS buckets of shingles.
 BITS = 20
+#: Tasks that add up the count tables of all others.
+TABLE_SUMS = 16
 #: In how many of the texts still to be compared a rare shingle may be.
 RARE = 8
 #: Steps by which classes grow together between two rounds; the last round connects them fully.
@@ -65,18 +67,21 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(hashes ^ (hashes >> np.uint64(31)), return_counts=True)
 
 
-def _add_counts(a: bytes, b: bytes) -> bytes:
-    """The sum of two packed count tables; an empty one counts as all zeros."""
-    if not a or not b:
-        return a or b
-    total = np.frombuffer(zlib.decompress(a), np.int64) + np.frombuffer(zlib.decompress(b), np.int64)
-    return zlib.compress(total.tobytes(), 1)
+def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sum of all packed count tables in ``batches``, as one table."""
+    total = None
+    for batch in batches:
+        for packed in batch["table"]:
+            counts = np.frombuffer(zlib.decompress(packed), np.int64)
+            total = counts.copy() if total is None else np.add(total, counts, out=total)
+    if total is not None:
+        yield pd.DataFrame({"table": [zlib.compress(total.tobytes(), 1)]})
 
 
 def inverse_frequencies(documents: DataFrame) -> np.ndarray:
     """The IDF of each shingle bucket over every text of ``documents``.
 
-    Each task counts into one table of fixed size and the tables are added up tree-wise. Rare shingles
+    Each task counts into one table of fixed size and the tables are added up in two steps. Rare shingles
     share buckets when the corpus is large; the usual load of a bucket is taken off for this reason.
     The square root damps the frequencies, so that the shared text of a large group of edited copies
     still outweighs the edits of each.
@@ -91,11 +96,12 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
             rows += len(batch)
         yield pd.DataFrame({"table": [zlib.compress(np.append(table, rows).tobytes(), 1)]})
 
-    tables = documents.select("text").mapInPandas(counted, "table binary").rdd.map(lambda row: bytes(row[0]))
-    packed = tables.treeAggregate(b"", _add_counts, _add_counts, depth=3)
+    tables = documents.select("text").mapInPandas(counted, "table binary")
+    some = tables.repartition(TABLE_SUMS).mapInPandas(_added, "table binary")
+    packed = some.repartition(1).mapInPandas(_added, "table binary").first()
     if not packed:
         return np.ones(1 << BITS, np.float32)
-    *_, rows = counts = np.frombuffer(zlib.decompress(packed), np.int64)
+    *_, rows = counts = np.frombuffer(zlib.decompress(packed["table"]), np.int64)
     frequency = np.maximum(counts[:-1] - np.median(counts[:-1]), 1)
     return np.sqrt(1 + np.log(np.maximum(rows, 1) / np.minimum(frequency, max(rows, 1)))).astype(np.float32)
 

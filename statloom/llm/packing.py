@@ -13,7 +13,7 @@ import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -91,8 +91,8 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, capacity) for start in range(first, length, capacity)]
 
 
-def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
-    """The pieces of every (doc_id, text), tokenised whole and closed by ``end_id``; null is empty."""
+def _tokenising(tokenizer: str, capacity: int, end_id: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function from batches of (doc_id, text) to their pieces."""
 
     def tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = ByteTokens(tokenizer)
@@ -105,7 +105,12 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_i
                     rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(tokenised, PIECE_SCHEMA)
+    return tokenised
+
+
+def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+    """The pieces of every (doc_id, text), tokenised whole and closed by ``end_id``; null is empty."""
+    return documents.select("doc_id", "text").mapInPandas(_tokenising(tokenizer, capacity, end_id), PIECE_SCHEMA)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -144,9 +149,9 @@ def _pack(rows: pd.DataFrame, capacity: int, first_id: int) -> pd.DataFrame:
     return rows.iloc[order].assign(sequence_id=bins + first_id, offset=offset, filled=np.bincount(bins, weights=lengths).astype(np.int64)[bins])
 
 
-def _pack_partitions(rows: DataFrame, capacity: int, level: int) -> DataFrame:
+def _pack_partitions(rows: DataFrame, capacity: int, level: int, prepare: Callable = iter) -> DataFrame:
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [batch for batch in batches if len(batch)]
+        held = [batch for batch in prepare(batches) if len(batch)]
         if held:
             first_id = (level << 56) + (TaskContext.get().partitionId() << 32)
             rows = pd.concat(held, ignore_index=True)
@@ -164,8 +169,19 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Adds sequence_id, the offset in the sequence, gapless from 0, and how far the sequence is filled.
     An empty table gives an empty result.
     """
-    with small_batches(items.sparkSession):
-        packed = cut_lineage(_pack_partitions(items, capacity, 0))
+    return _merged(_pack_partitions(items, capacity, 0), capacity)
+
+
+def pack_texts(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+    """``pack`` of the ``pieces`` of ``documents``; one Python worker a task does both."""
+    tokenised = _tokenising(tokenizer, capacity, end_id)
+    return _merged(_pack_partitions(documents.select("doc_id", "text"), capacity, 0, tokenised), capacity)
+
+
+def _merged(packed: DataFrame, capacity: int) -> DataFrame:
+    """Sequences packed by partition, with the underfull ones packed again over ever fewer partitions."""
+    with small_batches(packed.sparkSession):
+        packed = cut_lineage(packed)
     partitions = max(1, packed.rdd.getNumPartitions())
     nearly_full = F.col("filled") >= int(capacity * (1 - SLACK))
     final, level, before = [], 0, None
@@ -191,12 +207,12 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset and
     filled. A null or empty text is a piece with only the end token; repeated rows are packed each.
     """
-    return pack(pieces(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_path)))
+    return pack_texts(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_path))
 
 
 def pack_rows(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Pack the documents of ``docs`` into sequences, as ``pack_documents`` does for a whole table."""
-    return pack(pieces(docs, _tokenizer(tokenizer_path)))
+    return pack_texts(docs, _tokenizer(tokenizer_path))
 
 
 for _module in (__name__, "statloom.llm.texts"):

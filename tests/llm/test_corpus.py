@@ -90,6 +90,13 @@ def test_edited_copies_stay_with_their_original(spark):
     assert {row["class_id"] for row in near_duplicates.classes(documents(spark, texts)).collect()} == {0}
 
 
+def test_shingle_frequencies_are_summed_over_all_partitions(spark):
+    texts = documents(spark, [f"one two three four five w{i}" for i in range(40)])
+    by_parts = [near_duplicates.inverse_frequencies(texts.repartition(n)) for n in (1, 40)]
+    assert (by_parts[0] == by_parts[1]).all() and by_parts[0].min() == 1 < by_parts[0].max()
+    assert (near_duplicates.inverse_frequencies(texts.limit(0)) == 1).all()
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity():
     pick, sampler, agreed, expected = np.random.default_rng(3), near_duplicates.WeightedSampler(), [], []
     for _ in range(200):
@@ -236,6 +243,8 @@ def test_packing(spark):
     for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 32
     assert packed["sequence_id"].nunique() <= 1.02 * packed["length"].sum() / 32 + 2
+    at_once = packing.pack_texts(documents(spark, texts), definition, 32).toPandas()
+    assert at_once.sort_values(["doc_id", "piece"]).reset_index(drop=True).equals(packed.sort_values(["doc_id", "piece"]).reset_index(drop=True))
 
 
 def test_fingerprints(spark, data_dir):
