@@ -106,15 +106,17 @@ def nearest(vectors: DataFrame, asking: Column, k: int = 5) -> DataFrame:
             return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []}).astype("int64")
         matrix, ids, rows = _matrix(left["vector"], width), left["vec_id"].to_numpy(), left["row"].to_numpy()
         order = np.lexsort((ids, (matrix @ pivots.T).argmax(axis=1)))
-        own = right["row"].to_numpy()
-        found, scores = search_blocks(ids[order], rows[order], matrix[order], _matrix(right["vector"], width), own, k)
+        own = right["query"].to_numpy()
+        found, scores = search_blocks(ids[order], rows[order], matrix[order], _matrix(right["query_vector"], width), own, k)
         real = np.isfinite(scores)
         asked_by = np.repeat(np.arange(len(own)), k)[real.ravel()]
-        return pd.DataFrame({"query": own[asked_by], "query_id": right["vec_id"].to_numpy()[asked_by], "vec_id": found[real], "score": scores[real].astype(np.int64)})
+        return pd.DataFrame({"query": own[asked_by], "query_id": right["query_id"].to_numpy()[asked_by], "vec_id": found[real], "score": scores[real].astype(np.int64)})
 
     spread = lambda name, n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
     left = vectors.select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int").alias("part"), spread("asking", query_groups))
-    right = queries.select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(query_groups)).cast("int").alias("asking"), spread("part", groups))
+    # Columns of their own: Spark drops those that both sides share when a later step needs few of the results.
+    asked_for = [F.col(c).alias(name) for c, name in (("row", "query"), ("vec_id", "query_id"), ("vector", "query_vector"))]
+    right = queries.select(*asked_for, F.pmod(F.xxhash64("row"), F.lit(query_groups)).cast("int").alias("asking"), spread("part", groups))
     cells = left.groupBy("part", "asking").cogroup(right.groupBy("part", "asking"))
     found = cells.applyInPandas(searched, "query long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))

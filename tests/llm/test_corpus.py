@@ -210,6 +210,13 @@ def test_repeated_ids_are_searched_and_found_each(spark):
     assert vector_search.nearest(table.limit(0), F.col("vec_id") == 50).count() == 0
 
 
+def test_matches_can_be_counted_without_their_columns(spark):
+    table = vector_search.quantised(spark.createDataFrame([(i, [i / 4, 1.0]) for i in range(4)], "vec_id long, embedding array<float>"))
+    found = vector_search.nearest(table, F.col("vec_id") == 0, 2)
+    assert found.count() == 2
+    assert [row["score"] for row in found.select("score").orderBy("score").collect()] == [256 * 256] * 2
+
+
 MADE_UP = ["a", "the", "'s", " ", "  ", "\n", "é", "▁", "12", "<|endoftext|>", "</s>", " ", "中文"]
 
 
